@@ -314,3 +314,22 @@ def demand_table(prepared: DataFrame, k: int = 20) -> DataFrame:
 def demand_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Ranked top-20 titles, specializations and skills of the prepared postings."""
     return demand_table(prepared_postings(spark, root), k)
+
+
+def taxonomy_dimension(spark: SparkSession, root: str, limit_to_used: bool = True) -> DataFrame:
+    """Specialization dimension with an integer key, limited to the codes the skill facts use."""
+    from marketlens.operators.reshape import taxonomy_dimension as dimension
+
+    used = skill_facts(spark, root).select("specializations_id") if limit_to_used else None
+    return dimension(read_table(spark, root, "taxonomy"), used)
+
+
+def specialization_code_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Integer codes of every specialization id of the taxonomy and of the decoded postings."""
+    tax = read_table(spark, root, "taxonomy").filter(F.col("kind") == "specialization")
+    ids = tax.select(F.col("id").alias("spec_id")).unionByName(
+        tax.select(F.explode("children.id").alias("spec_id")))
+    m = P.decode_nested(master_postings(spark, root).select("specializations"), ["specializations"])
+    ids = ids.unionByName(m.select(F.explode("specializations.id").alias("spec_id")))
+    ids = ids.filter(F.col("spec_id").isNotNull()).distinct()
+    return ids.select("spec_id", encode_code("spec_id").alias("code"), category_number("spec_id").alias("category_id"))
