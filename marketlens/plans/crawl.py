@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, StringType
 
@@ -196,3 +196,63 @@ def posting_upsert(spark: SparkSession, root: str, only_incomplete: bool = False
     store = work_dir(spark, root, f"master_upsert_{'stubs' if only_incomplete else 'all'}")
     write_version(merged, store)
     return read_version(spark, store).select(*_MERGE_COLUMNS)
+
+
+def date_buckets(postings: DataFrame, key: str, date: str, facet: str, end, days: int = presets.QUERY_WINDOW_DAYS,
+                 cap: int = presets.POSTINGS_PER_QUERY_CAP) -> DataFrame:
+    """Cut each key's postings into date buckets of at most ``cap`` rows.
+
+    Windows of ``days`` days run back from ``end``; a window above the cap is
+    halved, earlier and later, while it exceeds the cap and spans two days or
+    more.  Halving aligned windows nests them, so every candidate bucket is
+    (width, index) with index ``(end - date) // width``: one grouped count
+    over the seven widths gives all bucket sizes, and a bucket is final when
+    it fits and its parent does not.  A single day above the cap is split by
+    ``facet``.  Empty buckets never appear.
+    """
+    widths = []
+    w = days
+    while w >= 1:
+        widths.append(w)
+        if w == 1:
+            break
+        w //= 2
+    end = end if isinstance(end, Column) else F.lit(end)
+    daily = postings.groupBy(key, date).agg(F.count(F.lit(1)).alias("_n"))
+    back = F.datediff(end, F.col(date))
+    levels = daily.select(key, "_n", F.explode(F.array(*[
+        F.struct(F.lit(w).alias("w"), F.floor(back / w).cast("bigint").alias("k")) for w in widths
+    ])).alias("b")).select(key, "_n", "b.w", "b.k")
+    sizes = levels.groupBy(key, "w", "k").agg(F.sum("_n").alias("postings"))
+    parents = sizes.select(key, (F.col("w") / 2).cast("int").alias("w"), F.col("k").alias("_pk"),
+                           F.col("postings").alias("_parent"))
+    with_parent = sizes.withColumn("_pk", F.floor(F.col("k") / 2)).join(parents, [key, "w", "_pk"], "left")
+    top = F.col("w") == days
+    final = with_parent.filter((F.col("postings") <= cap) & (top | (F.col("_parent") > cap)))
+    overflow = with_parent.filter((F.col("w") == 1) & (F.col("postings") > cap) & (top | (F.col("_parent") > cap)))
+
+    def bounds(df: DataFrame) -> DataFrame:
+        return df.withColumn("date_from", F.date_sub(end, ((F.col("k") + 1) * F.col("w") - 1).cast("int"))) \
+                 .withColumn("date_to", F.date_sub(end, (F.col("k") * F.col("w")).cast("int")))
+
+    plain = bounds(final).select(key, "date_from", "date_to", F.lit(None).cast("string").alias(facet), "postings")
+    days_over = bounds(overflow).select(key, F.col("date_from").alias(date))
+    split = postings.join(days_over, [key, date], "left_semi").groupBy(key, date, facet).agg(
+        F.count(F.lit(1)).alias("postings"))
+    split = split.select(key, F.col(date).alias("date_from"), F.col(date).alias("date_to"), facet, "postings")
+    return plain.unionByName(split)
+
+
+def adaptive_date_buckets(spark: SparkSession, root: str, days: int = presets.QUERY_WINDOW_DAYS,
+                          cap: int = presets.POSTINGS_PER_QUERY_CAP) -> DataFrame:
+    """Each employer's postings cut into date buckets of at most ``cap`` postings."""
+    from marketlens.plans.postings import prepared_postings
+
+    emp = P.decode_nested(master_postings(spark, root).select("id", "employer"), ["employer"]).select(
+        "id", whole_number(F.col("employer.id")).alias("employer_id"))
+    prepared = prepared_postings(spark, root).select("id", F.to_date("published_at").alias("pub_date"),
+                                                     "experience_name")
+    rows = prepared.join(emp, "id").filter(F.col("employer_id").isNotNull())
+    end = rows.agg(F.max("pub_date")).scalar()
+    out = date_buckets(rows, "employer_id", "pub_date", "experience_name", end, days, cap)
+    return out.select("employer_id", "date_from", "date_to", "experience_name", "postings")
