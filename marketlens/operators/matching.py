@@ -167,3 +167,51 @@ def blocked_similarity_join(left: DataFrame, right: DataFrame, left_col: str, ri
 def keep_best(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+
+
+# ----------------------------------------------------------------- one-pass scoring
+
+
+def _words(s: str | None) -> list[str]:
+    cleaned = "".join(ch if ch.isalnum() else " " for ch in (s or "").lower())
+    return sorted(set(cleaned.split()))
+
+
+def token_set_score(pattern: str | None, text: str | None) -> float:
+    """Token-set similarity of two texts, 0 to 100 (the Python form of :func:`score_pairs`)."""
+    a, b = _words(pattern), _words(text)
+    if not a or not b:
+        return 0.0
+    sa, sb = set(a), set(b)
+    inter = " ".join(sorted(sa & sb))
+    left = " ".join([inter] + sorted(sa - sb)).strip()
+    right = " ".join([inter] + sorted(sb - sa)).strip()
+    best = max(ratio(inter, left), ratio(inter, right), ratio(left, right))
+    if best == 100.0 and len((text or "").split()) == 1 and len((pattern or "").split()) > 1:
+        best = best / 2
+    return best
+
+
+def score_upper_bound(left: str, right: str) -> Column:
+    """A native upper bound of the similarity of two columns (0 when a side has no words)."""
+    tl, tr = sim_tokens(left), sim_tokens(right)
+    inter = F.array_join(F.array_sort(F.array_intersect(tl, tr)), " ")
+    a = F.trim(F.concat_ws(" ", inter, F.array_join(F.array_sort(F.array_except(tl, tr)), " ")))
+    b = F.trim(F.concat_ws(" ", inter, F.array_join(F.array_sort(F.array_except(tr, tl)), " ")))
+    li, la, lb = F.length(inter), F.length(a), F.length(b)
+    ub = F.greatest(_native_ratio(li, la, li), _native_ratio(li, lb, li), _native_ratio(la, lb, F.least(la, lb)))
+    return F.when((F.size(tl) == 0) | (F.size(tr) == 0), F.lit(0.0)).otherwise(ub)
+
+
+def multi_score_udf(n: int):
+    """A pandas UDF scoring ``n`` (pattern, text) column pairs at once into a struct ``s0..s{n-1}``."""
+    schema = ", ".join(f"s{i} double" for i in range(n))
+
+    @F.pandas_udf(schema)
+    def scores(*cols: pd.Series) -> pd.DataFrame:
+        out = {}
+        for i in range(n):
+            out[f"s{i}"] = [token_set_score(p, t) for p, t in zip(cols[2 * i], cols[2 * i + 1])]
+        return pd.DataFrame(out, dtype="float64")
+
+    return scores

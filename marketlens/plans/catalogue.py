@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens import presets
 from marketlens.functions.columns import decimal_comma, digits_to_long, strip_ws, url_slug, whole_number
 from marketlens.operators import extract as X
-from marketlens.sources.store import work_dir
+from marketlens.sources.store import materialize, work_dir
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
 
@@ -116,7 +116,15 @@ def filtered_courses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flagged_courses(spark: SparkSession, root: str) -> DataFrame:
-    return flag_top_schools(filtered_courses(spark, root)).select(*COURSE_COLUMNS, "top_school")
+    """The clean, filtered course table with top schools marked (stored stage).
+
+    Stored because matching reads it from several branches and each fresh
+    read would parse every page again.
+    """
+    return materialize(
+        spark, work_dir(spark, root, "stages/courses"),
+        lambda: flag_top_schools(filtered_courses(spark, root)).select(*COURSE_COLUMNS, "top_school"),
+    )
 
 
 def course_cleaning(spark: SparkSession, root: str) -> DataFrame:

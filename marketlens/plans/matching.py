@@ -20,6 +20,7 @@ from marketlens.operators import matching as M
 from marketlens.operators import reshape as R
 from marketlens.plans import catalogue, postings
 from marketlens.sources.store import materialize, work_dir
+from marketlens.session import ship_package
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
 
@@ -33,7 +34,7 @@ def demand(spark: SparkSession, root: str) -> DataFrame:
 
 def texts(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct demand term and course section and title."""
-    courses = catalogue.filtered_courses(spark, root)
+    courses = catalogue.flagged_courses(spark, root)
     names = demand(spark, root).select(F.col("name").alias("text"))
     return names.unionByName(courses.select(F.col("partition").alias("text"))).unionByName(
         courses.select(F.col("course_title").alias("text"))).distinct()
@@ -75,36 +76,17 @@ def normalized_texts(spark: SparkSession, root: str) -> DataFrame:
 def similarity_join(spark: SparkSession, root: str, threshold: float = 90.0) -> DataFrame:
     """Demand terms paired with course titles of similarity at least ``threshold``."""
     patterns = demand(spark, root).select(F.col("name").alias("pattern"))
-    titles = catalogue.filtered_courses(spark, root).select(F.col("course_title").alias("text"))
+    titles = catalogue.flagged_courses(spark, root).select(F.col("course_title").alias("text"))
     return M.similarity_join(patterns, titles.filter(F.col("text").isNotNull()), "pattern", "text", threshold)
 
 
 def similarity_join_blocked(spark: SparkSession, root: str, threshold: float = 90.0) -> DataFrame:
     """Approximate pairing of terms and course titles that share a word."""
     patterns = demand(spark, root).select(F.col("name").alias("pattern"))
-    titles = catalogue.filtered_courses(spark, root).select(F.col("course_title").alias("text"))
+    titles = catalogue.flagged_courses(spark, root).select(F.col("course_title").alias("text"))
     return M.blocked_similarity_join(patterns, titles.filter(F.col("text").isNotNull()), "pattern", "text", threshold)
 
 
-def _field_matches(terms: DataFrame, fields: DataFrame, field: str, threshold: float) -> DataFrame:
-    """(term, field value) pairs whose stem and lemma scores average at least ``threshold``.
-
-    A mean of 95 needs both scores to be at least 90, so both similarity
-    joins prune at ``2 * threshold - 100``.
-    """
-    floor = 2 * threshold - 100
-    s = M.similarity_join(terms.select(F.col("t_stem").alias("l")), fields.select(F.col(f"{field}_stem").alias("r")),
-                          "l", "r", floor, "s1")
-    lm = M.similarity_join(terms.select(F.col("t_lemma").alias("l")),
-                           fields.select(F.col(f"{field}_lemma").alias("r")), "l", "r", floor, "s2")
-    pairs = terms.select("name", "t_stem", "t_lemma").join(
-        s.withColumnRenamed("l", "t_stem").withColumnRenamed("r", f"{field}_stem"), "t_stem")
-    pairs = pairs.join(fields.select(field, f"{field}_stem", f"{field}_lemma"), f"{field}_stem")
-    pairs = pairs.join(lm.withColumnRenamed("l", "t_lemma").withColumnRenamed("r", f"{field}_lemma"),
-                       ["t_lemma", f"{field}_lemma"])
-    return pairs.filter((F.col("s1") + F.col("s2")) / 2 >= threshold).select("name", field).distinct()
-
-
 def _normalized(df: DataFrame, norm: DataFrame, col: str, prefix: str) -> DataFrame:
     n = norm.select(F.col("text").alias(col), F.col("stem").alias(f"{prefix}_stem"),
                     F.col("lemma").alias(f"{prefix}_lemma"))
@@ -113,6 +95,35 @@ def _normalized(df: DataFrame, norm: DataFrame, col: str, prefix: str) -> DataFr
         f"{prefix}_lemma", F.coalesce(f"{prefix}_lemma", F.lit("")))
 
 
+_SCORES = (("t_stem", "p_stem", "sp"), ("t_stem", "c_stem", "st"), ("t_lemma", "p_lemma", "lp"),
+           ("t_lemma", "c_lemma", "lt"))
+
+
+def score_terms_against_courses(terms: DataFrame, fields: DataFrame, threshold: float = 95.0) -> DataFrame:
+    """Four similarity scores of every (term, section and title) pair that can reach ``threshold``.
+
+    ``terms`` holds the top-k demand terms (at most three times k rows by
+    construction) and is broadcast against the distinct (section, title)
+    pairs.  A field mean of ``threshold`` needs both of its scores to reach
+    ``2 * threshold - 100``, so pairs whose native upper bounds miss that for
+    both fields are dropped before one Arrow UDF computes all four scores.
+    """
+    ship_package(terms.sparkSession)
+    floor = 2 * threshold - 100 - 0.5
+    pairs = F.broadcast(terms).crossJoin(fields)
+    ub = {out: M.score_upper_bound(left, right) for left, right, out in _SCORES}
+    can_match = ((ub["sp"] >= floor) & (ub["lp"] >= floor)) | ((ub["st"] >= floor) & (ub["lt"] >= floor))
+    pairs = pairs.filter(can_match)
+    args = [F.col(c) for left, right, _ in _SCORES for c in (left, right)]
+    scored = pairs.withColumn("_s", M.multi_score_udf(len(_SCORES))(*args))
+    for i, (_, _, out) in enumerate(_SCORES):
+        scored = scored.withColumn(out, F.col(f"_s.s{i}"))
+    scored = scored.drop("_s")
+    scored = scored.withColumn("partition_ratio", (F.col("sp") + F.col("lp")) / 2).withColumn(
+        "title_ratio", (F.col("st") + F.col("lt")) / 2)
+    return scored.filter((F.col("partition_ratio") >= threshold) | (F.col("title_ratio") >= threshold))
+
+
 def matching_pairs(spark: SparkSession, root: str, threshold: float = 95.0) -> DataFrame:
     """All matching (term, course row) pairs with their four scores and price-band flags (stored stage)."""
 
@@ -120,24 +131,18 @@ def matching_pairs(spark: SparkSession, root: str, threshold: float = 95.0) -> D
         norm = normalized_texts(spark, root)
         terms = _normalized(demand(spark, root), norm, "name", "t")
         courses = catalogue.flagged_courses(spark, root)
-        courses = _normalized(courses, norm, "partition", "partition")
-        courses = _normalized(courses, norm, "course_title", "course_title")
-        by_part = _field_matches(terms, courses.select("partition", "partition_stem", "partition_lemma").distinct(),
-                                 "partition", threshold)
-        by_title = _field_matches(terms, courses.select("course_title", "course_title_stem",
-                                                        "course_title_lemma").distinct(), "course_title", threshold)
-        hit_p = courses.join(by_part, "partition").select("name", *courses.columns)
-        hit_t = courses.join(by_title, "course_title").select("name", *courses.columns)
-        hits = hit_p.unionByName(hit_t).distinct().join(terms, "name")
-        scored = hits
-        for left, right, out in (("t_stem", "partition_stem", "sp"), ("t_stem", "course_title_stem", "st"),
-                                 ("t_lemma", "partition_lemma", "lp"), ("t_lemma", "course_title_lemma", "lt")):
-            scored = M.score_pairs(scored, left, right, out)
-        scored = scored.withColumn("partition_ratio", (F.col("sp") + F.col("lp")) / 2).withColumn(
-            "title_ratio", (F.col("st") + F.col("lt")) / 2)
-        scored = scored.filter((F.col("partition_ratio") >= threshold) | (F.col("title_ratio") >= threshold))
-        scored = scored.withColumn("all_ratio", F.bround((F.col("sp") + F.col("st") + F.col("lp") + F.col("lt")) / 4, 1))
-        return with_price_bands(scored)
+        fields = courses.select("partition", "course_title").distinct()
+        fields = _normalized(fields, norm, "partition", "p")
+        fields = _normalized(fields, norm, "course_title", "c")
+        scored = score_terms_against_courses(terms, fields, threshold)
+        scored = scored.withColumn(
+            "all_ratio", F.bround((F.col("sp") + F.col("st") + F.col("lp") + F.col("lt")) / 4, 1))
+        keys = scored.select(*TERM, F.col("partition").alias("_kp"), F.col("course_title").alias("_kt"),
+                             "partition_ratio", "title_ratio", "all_ratio")
+        cond = F.col("partition").eqNullSafe(F.col("_kp")) & F.col("course_title").eqNullSafe(F.col("_kt"))
+        rows = keys.join(courses, cond).select(
+            *TERM, *courses.columns, "partition_ratio", "title_ratio", "all_ratio")
+        return with_price_bands(rows)
 
     return materialize(spark, work_dir(spark, root, "stages/matching_pairs"), build)
 

@@ -47,7 +47,8 @@ def posting_stream_consolidation(spark: SparkSession, root: str) -> DataFrame:
                                              "url", "counters", "shard", "fetched_at")
 
 
-_SNAPSHOT_ORDER = [F.col("taken_at").desc(), F.col("counts").desc_nulls_last(), F.col("file_name").desc()]
+def _snapshot_order() -> list:
+    return [F.col("taken_at").desc(), F.col("counts").desc_nulls_last(), F.col("file_name").desc()]
 
 
 def _merge_daily(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def _merge_daily(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
                                                                   "file_name")
     if previous is not None:
         rows = previous.unionByName(rows)
-    return K.keep_latest(rows, [*T.SERIES, "date"], _SNAPSHOT_ORDER)
+    return K.keep_latest(rows, [*T.SERIES, "date"], _snapshot_order())
 
 
 def snapshot_stream_daily(spark: SparkSession, root: str) -> DataFrame:
