@@ -74,15 +74,21 @@ def _card_rows(url, fetched_at, html, link_marker: str) -> list[dict]:
     return rows
 
 
+_PANDAS_TYPES = {"string": "string", "bigint": "Int64", "boolean": "boolean", "timestamp_ntz": "datetime64[ns]"}
+
+
 def _map_pages(pages: DataFrame, fn, schema: str) -> DataFrame:
-    cols = [c.split()[0] for c in schema.split(", ")]
+    fields = [tuple(c.split()) for c in schema.split(", ")]
+    cols = [name for name, _ in fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for url, fetched_at, html in zip(pdf["url"], pdf["fetched_at"], pdf["html"]):
                 out.extend(fn(url, fetched_at, html))
-            yield pd.DataFrame(out, columns=cols)
+            frame = pd.DataFrame(out, columns=cols)
+            # Explicit nullable types, so all-NULL batches convert to Arrow cleanly.
+            yield frame.astype({name: _PANDAS_TYPES[t] for name, t in fields})
 
     ship_package(pages.sparkSession)
     return pages.select("url", "fetched_at", "html").mapInPandas(run, schema)

@@ -18,10 +18,11 @@ from marketlens.sources.tables import read_table
 from marketlens.streaming import incremental as S
 
 
-def posting_stream_new_keys(spark: SparkSession, root: str, known: DataFrame | None = None) -> DataFrame:
+def posting_stream_new_keys(spark: SparkSession, root: str, known: DataFrame | None = None,
+                            max_files: int | None = None) -> DataFrame:
     """Each valid posting id emitted once, the first time it arrives, across restarts."""
     base = work_dir(spark, root, "streams/new_keys")
-    rows = S.read_table_stream(spark, root, "postings_raw")
+    rows = S.read_table_stream(spark, root, "postings_raw", max_files)
     ids = rows.select(P.whole_number("id").alias("id"), "shard", "fetched_at").filter(F.col("id").isNotNull())
     S.first_seen(ids, "id", known, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
@@ -37,10 +38,10 @@ def _merge_postings(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     return P.consolidate_postings(rows)
 
 
-def posting_stream_consolidation(spark: SparkSession, root: str) -> DataFrame:
+def posting_stream_consolidation(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """The master posting table maintained batch by batch, one version per batch."""
     base = work_dir(spark, root, "streams/master")
-    S.merge_versions(S.read_table_stream(spark, root, "postings_raw"), f"{base}/versions", f"{base}/checkpoint",
+    S.merge_versions(S.read_table_stream(spark, root, "postings_raw", max_files), f"{base}/versions", f"{base}/checkpoint",
                      _merge_postings)
     latest = S.latest_version(spark, f"{base}/versions")
     return spark.read.parquet(latest).select("id", "name", "salary", "key_skills", "specializations", "description",
@@ -59,16 +60,16 @@ def _merge_daily(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     return K.keep_latest(rows, [*T.SERIES, "date"], _snapshot_order())
 
 
-def snapshot_stream_daily(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_stream_daily(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Latest daily count per series while snapshot rows arrive, late re-exports included."""
     base = work_dir(spark, root, "streams/daily")
-    S.merge_versions(S.read_table_stream(spark, root, "count_snapshots"), f"{base}/versions", f"{base}/checkpoint",
+    S.merge_versions(S.read_table_stream(spark, root, "count_snapshots", max_files), f"{base}/versions", f"{base}/checkpoint",
                      _merge_daily)
     latest = S.latest_version(spark, f"{base}/versions")
     return spark.read.parquet(latest).select(*T.SERIES, "date", "label", "counts")
 
 
-def catalogue_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+def catalogue_incremental_ingest(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Catalogue section pages ingested as they are saved, each section handled once.
 
     Sections in the input ``sections_done`` ledger are skipped.  Each batch
@@ -105,7 +106,7 @@ def catalogue_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
             "overwrite").parquet(f"{cards_root}/batch={batch_id}")
         sections.write.mode("overwrite").parquet(f"{handled_root}/batch={batch_id}")
 
-    stream = S.read_table_stream(spark, root, "web_pages")
+    stream = S.read_table_stream(spark, root, "web_pages", max_files)
     S.run_to_completion(stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint"))
     parts = [f"{cards_root}/batch={b}" for b in _batch_ids(spark, cards_root)]
     parts = [p for p in parts if is_complete(spark, p)]
