@@ -194,7 +194,11 @@ def token_set_score(pattern: str | None, text: str | None) -> float:
 
 def score_upper_bound(left: str, right: str) -> Column:
     """A native upper bound of the similarity of two columns (0 when a side has no words)."""
-    tl, tr = sim_tokens(left), sim_tokens(right)
+    return score_upper_bound_tokens(sim_tokens(left), sim_tokens(right))
+
+
+def score_upper_bound_tokens(tl: Column, tr: Column) -> Column:
+    """:func:`score_upper_bound` from the two sides' sorted word arrays (see :func:`sim_tokens`)."""
     inter = F.array_join(F.array_sort(F.array_intersect(tl, tr)), " ")
     a = F.trim(F.concat_ws(" ", inter, F.array_join(F.array_sort(F.array_except(tl, tr)), " ")))
     b = F.trim(F.concat_ws(" ", inter, F.array_join(F.array_sort(F.array_except(tr, tl)), " ")))

@@ -108,12 +108,19 @@ def score_terms_against_courses(terms: DataFrame, fields: DataFrame, threshold:
     ``2 * threshold - 100``, so pairs whose native upper bounds miss that for
     both fields are dropped before one Arrow UDF computes all four scores.
     """
-    ship_package(terms.sparkSession)
+    spark = terms.sparkSession
+    ship_package(spark)
     floor = 2 * threshold - 100 - 0.5
+    # Words of each distinct text are computed once, on its own side.
+    for c in ("t_stem", "t_lemma"):
+        terms = terms.withColumn(f"_w_{c}", M.sim_tokens(c))
+    for c in ("p_stem", "p_lemma", "c_stem", "c_lemma"):
+        fields = fields.withColumn(f"_w_{c}", M.sim_tokens(c))
+    fields = fields.repartition(spark.sparkContext.defaultParallelism)
     pairs = F.broadcast(terms).crossJoin(fields)
-    ub = {out: M.score_upper_bound(left, right) for left, right, out in _SCORES}
+    ub = {out: M.score_upper_bound_tokens(F.col(f"_w_{left}"), F.col(f"_w_{right}")) for left, right, out in _SCORES}
     can_match = ((ub["sp"] >= floor) & (ub["lp"] >= floor)) | ((ub["st"] >= floor) & (ub["lt"] >= floor))
-    pairs = pairs.filter(can_match)
+    pairs = pairs.filter(can_match).drop(*[c for c in pairs.columns if c.startswith("_w_")])
     args = [F.col(c) for left, right, _ in _SCORES for c in (left, right)]
     scored = pairs.withColumn("_s", M.multi_score_udf(len(_SCORES))(*args))
     for i, (_, _, out) in enumerate(_SCORES):
