@@ -256,3 +256,62 @@ def adaptive_date_buckets(spark: SparkSession, root: str, days: int = presets.QU
     end = rows.agg(F.max("pub_date")).scalar()
     out = date_buckets(rows, "employer_id", "pub_date", "experience_name", end, days, cap)
     return out.select("employer_id", "date_from", "date_to", "experience_name", "postings")
+
+
+# SQL statements of the results above, over the input tables as views (DuckDB dialect).
+
+RESPONSE_TRIAGE_SQL = """
+SELECT posting_id, fetched_at,
+       CASE WHEN TRY_CAST(body AS JSON) IS NULL OR json_type(TRY_CAST(body AS JSON)) <> 'OBJECT' THEN 'invalid'
+            WHEN coalesce(json_type(TRY_CAST(body AS JSON), '$.errors'), 'NULL') = 'NULL' THEN 'ok'
+            WHEN coalesce(json_type(TRY_CAST(body AS JSON), '$.description'), 'NULL') <> 'NULL' THEN 'not_found'
+            ELSE 'blocked' END AS label
+FROM posting_responses
+"""
+
+SHARD_AUDIT_SQL = """
+SELECT shard, max(shard_bytes) AS shard_bytes, count(*) AS rows, max(shard_bytes) <= 200 AS undersized,
+       bool_or(id IS NULL OR id = '' OR name IS NULL OR name = '') AS doubtful,
+       bool_or(employment IS NULL OR experience IS NULL OR key_skills IS NULL OR specializations IS NULL
+               OR professional_roles IS NULL OR languages IS NULL OR description IS NULL) AS incomplete
+FROM postings_raw GROUP BY shard
+"""
+
+_WHOLE_ID = ("CASE WHEN TRY_CAST(trim(id) AS DECIMAL(38,10)) = floor(TRY_CAST(trim(id) AS DECIMAL(38,10))) "
+             "THEN CAST(TRY_CAST(trim(id) AS DECIMAL(38,10)) AS BIGINT) END")
+_WHOLE_ITEM = ("CASE WHEN TRY_CAST(trim(item) AS DECIMAL(38,10)) = floor(TRY_CAST(trim(item) AS DECIMAL(38,10))) "
+               "THEN CAST(TRY_CAST(trim(item) AS DECIMAL(38,10)) AS BIGINT) END")
+
+SHARD_ROW_RECONCILIATION_SQL = f"""
+WITH expected AS (
+  SELECT {_WHOLE_ITEM} AS employer_id, max(count) AS expected FROM fetch_log
+  WHERE log = 'employers_done' AND count IS NOT NULL AND {_WHOLE_ITEM} IS NOT NULL GROUP BY 1),
+stored AS (
+  SELECT CAST(regexp_extract(shard, '^employer_([0-9]+)_vacancies\\.csv$', 1) AS BIGINT) AS employer_id,
+         count(DISTINCT {_WHOLE_ID}) AS stored
+  FROM postings_raw WHERE regexp_matches(shard, '^employer_[0-9]+_vacancies\\.csv$') GROUP BY 1)
+SELECT e.employer_id, e.expected, coalesce(s.stored, 0) AS stored
+FROM expected e LEFT JOIN stored s USING (employer_id) WHERE coalesce(s.stored, 0) <> e.expected
+"""
+
+MASTER_POSTINGS_SQL = f"""
+SELECT * EXCLUDE (r) FROM (
+  SELECT {_WHOLE_ID} AS id, name, salary, employment, schedule, experience, key_skills, specializations,
+         professional_roles, languages, description, area, employer, address, created_at, published_at, snippet,
+         coalesce(url, '') AS url, coalesce(counters, 0) AS counters, shard, fetched_at,
+         row_number() OVER (PARTITION BY {_WHOLE_ID}
+                            ORDER BY key_skills IS NOT NULL DESC, key_skills DESC NULLS LAST,
+                                     specializations DESC NULLS LAST, fetched_at DESC NULLS LAST,
+                                     shard DESC NULLS LAST) AS r
+  FROM postings_raw
+  WHERE shard_bytes > 200 AND {_WHOLE_ID} IS NOT NULL AND name IS NOT NULL AND length(name) > 0)
+WHERE r = 1
+"""
+
+BACKFILL_CANDIDATES_SQL = f"""
+SELECT id, url FROM ({MASTER_POSTINGS_SQL})
+WHERE employment IS NULL AND experience IS NULL AND key_skills IS NULL AND specializations IS NULL
+  AND professional_roles IS NULL AND languages IS NULL AND description IS NULL
+  AND id NOT IN (SELECT {_WHOLE_ITEM} FROM fetch_log WHERE log IN ('postings_backfilled', 'postings_gone')
+                 AND {_WHOLE_ITEM} IS NOT NULL)
+"""

@@ -143,3 +143,51 @@ def series_stationarity(spark: SparkSession, root: str) -> DataFrame:
 def search_pattern_build(spark: SparkSession, root: str, only_flagged: bool = False) -> DataFrame:
     """Text-search patterns from up to three alternative names."""
     return R.build_patterns(read_table(spark, root, "search_patterns"), only_flagged)
+
+
+# SQL statements of the results above, over the input tables as views (DuckDB dialect).
+
+SNAPSHOT_LOAD_SQL = """
+SELECT kind, search, area_id, term, date, label,
+       CASE WHEN search = 'text' THEN coalesce(lower(trim(label)) IN ('true', '1'), false) END AS is_it, counts
+FROM (SELECT *, CAST(taken_at AS DATE) AS date,
+             row_number() OVER (PARTITION BY kind, search, area_id, term, CAST(taken_at AS DATE)
+                                ORDER BY taken_at DESC, counts DESC NULLS LAST, file_name DESC) AS r
+      FROM count_snapshots) WHERE r = 1
+"""
+
+MISSING_SNAPSHOT_DAYS_SQL = f"""
+WITH d AS (SELECT DISTINCT kind, search, area_id, term, date FROM ({SNAPSHOT_LOAD_SQL})),
+span AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS day FROM d),
+gaps AS (SELECT CAST(day AS DATE) AS date FROM span WHERE CAST(day AS DATE) NOT IN (SELECT date FROM d))
+SELECT s.kind, s.search, s.area_id, s.term, g.date
+FROM (SELECT DISTINCT kind, search, area_id, term FROM d) s, gaps g
+"""
+
+AREA_FLATTEN_SQL = """
+SELECT coalesce(c.id, r.id) AS area_id, coalesce(c.name, r.name) AS area_name, r.id AS region_id
+FROM areas r LEFT JOIN (SELECT id AS rid, unnest(areas) AS c FROM areas) k ON k.rid = r.id
+"""
+
+TAXONOMY_FLATTEN_SQL = """
+SELECT DISTINCT kind, id, name, id AS category_id, printf('%02d-%s', CAST(id AS INTEGER), name) AS category,
+       true AS is_category FROM taxonomy
+UNION ALL
+SELECT kind, id, min_by(name, category_id), min(category_id),
+       min_by(category, category_id), false
+FROM (SELECT t.kind, c.id, c.name, t.id AS category_id,
+             printf('%02d-%s', CAST(t.id AS INTEGER), t.name) AS category
+      FROM (SELECT kind, id, name, unnest(children) AS c FROM taxonomy) t)
+GROUP BY kind, id
+"""
+
+SEARCH_PATTERN_BUILD_SQL = """
+WITH p AS (SELECT NULLIF(trim(name1), '') AS a, NULLIF(trim(name2), '') AS b, NULLIF(trim(name3), '') AS c,
+                  coalesce(lower(trim(is_it)) IN ('true', '1'), false) AS is_it FROM search_patterns)
+SELECT CASE WHEN b IS NOT NULL AND c IS NOT NULL THEN '(' || a || ') OR (' || b || ') OR (' || c || ')'
+            WHEN b IS NOT NULL THEN '(' || a || ') OR (' || b || ')'
+            WHEN c IS NOT NULL THEN a || ' OR (' || c || ')'
+            ELSE a END AS pattern,
+       list_filter([a, b, c], lambda x: x IS NOT NULL) AS alternatives, is_it
+FROM p
+"""

@@ -333,3 +333,45 @@ def specialization_code_encoding(spark: SparkSession, root: str) -> DataFrame:
     ids = ids.unionByName(m.select(F.explode("specializations.id").alias("spec_id")))
     ids = ids.filter(F.col("spec_id").isNotNull()).distinct()
     return ids.select("spec_id", encode_code("spec_id").alias("code"), category_number("spec_id").alias("category_id"))
+
+
+# SQL statements of the results above, over the input tables as views (DuckDB dialect).
+
+_WHOLE_ID = ("CASE WHEN TRY_CAST(trim(id) AS DECIMAL(38,10)) = floor(TRY_CAST(trim(id) AS DECIMAL(38,10))) "
+             "THEN CAST(TRY_CAST(trim(id) AS DECIMAL(38,10)) AS BIGINT) END")
+
+POSTING_CONSOLIDATION_SQL = f"""
+SELECT * EXCLUDE (r) FROM (
+  SELECT {_WHOLE_ID} AS id, name, salary, employment, schedule, experience, key_skills, specializations,
+         professional_roles, languages, description, area, employer, address, created_at, published_at, snippet,
+         coalesce(url, '') AS url, coalesce(counters, 0) AS counters, shard, fetched_at,
+         row_number() OVER (PARTITION BY {_WHOLE_ID}
+                            ORDER BY key_skills IS NOT NULL DESC, key_skills DESC NULLS LAST,
+                                     specializations DESC NULLS LAST, fetched_at DESC NULLS LAST,
+                                     shard DESC NULLS LAST) AS r
+  FROM postings_raw
+  WHERE shard_bytes > 200 AND {_WHOLE_ID} IS NOT NULL AND name IS NOT NULL AND length(name) > 0)
+WHERE r = 1
+"""
+
+INCOMPLETE_POSTINGS_SQL = f"""
+SELECT id, 7 AS missing FROM ({POSTING_CONSOLIDATION_SQL})
+WHERE employment IS NULL AND experience IS NULL AND key_skills IS NULL AND specializations IS NULL
+  AND professional_roles IS NULL AND languages IS NULL AND description IS NULL
+"""
+
+POSTING_ID_REPAIR_SQL = f"""
+SELECT shard, id AS raw_id, url,
+       coalesce({_WHOLE_ID},
+                TRY_CAST(NULLIF(regexp_extract(split_part(url, '?', 1), '/([0-9]+)$', 1), '') AS BIGINT))
+         AS repaired_id
+FROM postings_raw
+"""
+
+POSTING_TITLE_SPLIT_SQL = f"""
+SELECT id, trim(split_part(t, '(', 1)) AS name_part1,
+       CASE WHEN strpos(t, '(') > 0 THEN regexp_replace(split_part(t, '(', 2), '^\\)+|\\)+$', '', 'g') END
+         AS name_part2
+FROM (SELECT id, replace(replace(lower(name), '1c', '1с'), 'тестировщик (асессор)', 'асессор-тестировщик') AS t
+      FROM ({POSTING_CONSOLIDATION_SQL}))
+"""
