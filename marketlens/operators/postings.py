@@ -183,7 +183,9 @@ def prepare_postings(master: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
 
     One narrow projection per posting; only rows without parseable times are dropped.
     """
-    decoded = decode_nested(blank_cells_to_null(master))
+    needed = ("salary", "experience", "key_skills", "specializations", "professional_roles", "languages", "area",
+              "employer")
+    decoded = decode_nested(blank_cells_to_null(master), needed)
     out = (
         decoded.transform(split_title)
         .transform(gross_salary)

@@ -252,8 +252,8 @@ def adaptive_date_buckets(spark: SparkSession, root: str, days: int = presets.QU
         "id", whole_number(F.col("employer.id")).alias("employer_id"))
     prepared = prepared_postings(spark, root).select("id", F.to_date("published_at").alias("pub_date"),
                                                      "experience_name")
+    end = prepared.agg(F.max("pub_date")).scalar()
     rows = prepared.join(emp, "id").filter(F.col("employer_id").isNotNull())
-    end = rows.agg(F.max("pub_date")).scalar()
     out = date_buckets(rows, "employer_id", "pub_date", "experience_name", end, days, cap)
     return out.select("employer_id", "date_from", "date_to", "experience_name", "postings")
 

@@ -99,30 +99,56 @@ _SCORES = (("t_stem", "p_stem", "sp"), ("t_stem", "c_stem", "st"), ("t_lemma", "
            ("t_lemma", "c_lemma", "lt"))
 
 
-def score_terms_against_courses(terms: DataFrame, fields: DataFrame, threshold: float = 95.0) -> DataFrame:
-    """Four similarity scores of every (term, section and title) pair that can reach ``threshold``.
+def _with_words(df: DataFrame, cols) -> DataFrame:
+    for c in cols:
+        df = df.withColumn(f"_w_{c}", M.sim_tokens(c))
+    return df
 
-    ``terms`` holds the top-k demand terms (at most three times k rows by
-    construction) and is broadcast against the distinct (section, title)
-    pairs.  A field mean of ``threshold`` needs both of its scores to reach
-    ``2 * threshold - 100``, so pairs whose native upper bounds miss that for
-    both fields are dropped before one Arrow UDF computes all four scores.
+
+def _field_matches(terms: DataFrame, values: DataFrame, field: str, prefix: str, threshold: float) -> DataFrame:
+    """(term, field value) pairs whose stem and lemma scores average at least ``threshold``.
+
+    Distinct field values are scored, not course rows.  A mean of
+    ``threshold`` needs both scores to reach ``2 * threshold - 100``; pairs
+    whose native upper bounds miss that are dropped before the Arrow UDF.
     """
     spark = terms.sparkSession
     ship_package(spark)
     floor = 2 * threshold - 100 - 0.5
-    # Words of each distinct text are computed once, on its own side.
-    for c in ("t_stem", "t_lemma"):
-        terms = terms.withColumn(f"_w_{c}", M.sim_tokens(c))
-    for c in ("p_stem", "p_lemma", "c_stem", "c_lemma"):
-        fields = fields.withColumn(f"_w_{c}", M.sim_tokens(c))
-    fields = fields.repartition(spark.sparkContext.defaultParallelism)
-    pairs = F.broadcast(terms).crossJoin(fields)
-    ub = {out: M.score_upper_bound_tokens(F.col(f"_w_{left}"), F.col(f"_w_{right}")) for left, right, out in _SCORES}
-    can_match = ((ub["sp"] >= floor) & (ub["lp"] >= floor)) | ((ub["st"] >= floor) & (ub["lt"] >= floor))
-    pairs = pairs.filter(can_match).drop(*[c for c in pairs.columns if c.startswith("_w_")])
+    values = _with_words(values, [f"{prefix}_stem", f"{prefix}_lemma"]).repartition(
+        spark.sparkContext.defaultParallelism)
+    pairs = F.broadcast(terms).crossJoin(values)
+    ub_s = M.score_upper_bound_tokens(F.col("_w_t_stem"), F.col(f"_w_{prefix}_stem"))
+    ub_l = M.score_upper_bound_tokens(F.col("_w_t_lemma"), F.col(f"_w_{prefix}_lemma"))
+    pairs = pairs.filter((ub_s >= floor) & (ub_l >= floor))
+    scored = pairs.withColumn("_s", M.multi_score_udf(2)(F.col("t_stem"), F.col(f"{prefix}_stem"),
+                                                           F.col("t_lemma"), F.col(f"{prefix}_lemma")))
+    mean = (F.col("_s.s0") + F.col("_s.s1")) / 2
+    return scored.filter(mean >= threshold).select("name", field)
+
+
+def score_terms_against_courses(terms: DataFrame, courses: DataFrame, norm: DataFrame,
+                                threshold: float = 95.0) -> DataFrame:
+    """The four similarity scores of every (term, section, title) that matches by section or title.
+
+    ``terms`` holds the top-k demand terms (at most three times k rows by
+    construction) and is broadcast.  Candidates are found on distinct
+    sections and distinct titles separately; only the matched
+    (term, section, title) combinations get all four scores.
+    """
+    ship_package(terms.sparkSession)
+    terms = _with_words(terms, ["t_stem", "t_lemma"])
+    parts = _normalized(courses.select("partition").distinct(), norm, "partition", "p")
+    titles = _normalized(courses.select("course_title").distinct(), norm, "course_title", "c")
+    by_part = _field_matches(terms, parts, "partition", "p", threshold)
+    by_title = _field_matches(terms, titles, "course_title", "c", threshold)
+    combos = courses.select("partition", "course_title").distinct()
+    hits = combos.join(by_part, "partition").select("name", "partition", "course_title").unionByName(
+        combos.join(by_title, "course_title").select("name", "partition", "course_title")).distinct()
+    hits = hits.join(terms.drop("_w_t_stem", "_w_t_lemma"), "name")
+    hits = _normalized(_normalized(hits, norm, "partition", "p"), norm, "course_title", "c")
     args = [F.col(c) for left, right, _ in _SCORES for c in (left, right)]
-    scored = pairs.withColumn("_s", M.multi_score_udf(len(_SCORES))(*args))
+    scored = hits.withColumn("_s", M.multi_score_udf(len(_SCORES))(*args))
     for i, (_, _, out) in enumerate(_SCORES):
         scored = scored.withColumn(out, F.col(f"_s.s{i}"))
     scored = scored.drop("_s")
@@ -138,10 +164,7 @@ def matching_pairs(spark: SparkSession, root: str, threshold: float = 95.0) -> D
         norm = normalized_texts(spark, root)
         terms = _normalized(demand(spark, root), norm, "name", "t")
         courses = catalogue.flagged_courses(spark, root)
-        fields = courses.select("partition", "course_title").distinct()
-        fields = _normalized(fields, norm, "partition", "p")
-        fields = _normalized(fields, norm, "course_title", "c")
-        scored = score_terms_against_courses(terms, fields, threshold)
+        scored = score_terms_against_courses(terms, courses, norm, threshold)
         scored = scored.withColumn(
             "all_ratio", F.bround((F.col("sp") + F.col("st") + F.col("lp") + F.col("lt")) / 4, 1))
         keys = scored.select(*TERM, F.col("partition").alias("_kp"), F.col("course_title").alias("_kt"),
