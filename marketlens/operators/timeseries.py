@@ -46,11 +46,16 @@ def table_missing_days(daily: DataFrame) -> Column:
 
     Returned as a scalar subquery: the array is bounded by the calendar span.
     """
-    span = daily.agg(F.min("date").alias("d0"), F.max("date").alias("d1"))
-    present = daily.agg(F.collect_set("date").alias("p"))
-    all_days = span.select(F.sequence("d0", "d1").alias("days"))
-    missing = all_days.crossJoin(present).select(F.array_sort(F.array_except("days", "p")))
-    return missing.scalar()
+    stats = daily.agg(F.min("date").alias("d0"), F.max("date").alias("d1"), F.collect_set("date").alias("p"))
+    return stats.select(F.array_sort(F.array_except(F.sequence("d0", "d1"), "p"))).scalar()
+
+
+def series_days(rows: DataFrame) -> DataFrame:
+    """The (series, date) pairs that snapshot rows cover, without choosing a snapshot per day.
+
+    Enough to find missing days: the daily table covers exactly these pairs.
+    """
+    return rows.select(*SERIES, F.to_date("taken_at").alias("date")).distinct()
 
 
 def missing_dates(daily: DataFrame, scope: str = "table") -> DataFrame:

@@ -31,12 +31,12 @@ def snapshot_load(spark: SparkSession, root: str, terms: list[str] | None = None
 
 def missing_snapshot_days(spark: SparkSession, root: str, scope: str = "table") -> DataFrame:
     """Days without any snapshot, crossed with every series: the gap-filling work list."""
-    return T.missing_dates(daily_counts(spark, root), scope)
+    return T.missing_dates(T.series_days(read_table(spark, root, "count_snapshots")), scope)
 
 
 def _gap_rows(spark: SparkSession, root: str) -> DataFrame:
-    daily = daily_counts(spark, root)
-    return T.with_missing_rows(daily, T.missing_dates(daily))
+    missing = missing_snapshot_days(spark, root)
+    return T.with_missing_rows(daily_counts(spark, root), missing)
 
 
 def filled_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +44,7 @@ def filled_daily(spark: SparkSession, root: str) -> DataFrame:
 
     def build() -> DataFrame:
         daily = daily_counts(spark, root)
-        filled = T.fill_gaps(T.with_missing_rows(daily, T.missing_dates(daily)))
+        filled = T.fill_gaps(T.with_missing_rows(daily, missing_snapshot_days(spark, root)))
         labels = daily.groupBy(*T.SERIES).agg(F.max_by("label", "date").alias("_series_label"))
         day_labels = daily.select(*T.SERIES, "date", F.col("label").alias("_day_label"))
         out = filled.join(day_labels, [*T.SERIES, "date"], "left").join(labels, T.SERIES, "left")
