@@ -130,7 +130,7 @@ def score_pairs(pairs: DataFrame, left: str, right: str, out: str = "score") ->
 
 
 def similarity_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
-                    threshold: float = 90.0, out: str = "score") -> DataFrame:
+                    threshold: float = 90.0, out: str = "score", max_left: int = 10000) -> DataFrame:
     """Pairs of ``left`` and ``right`` values whose similarity reaches ``threshold``.
 
     ``left`` is the small side (demand terms, at most a few dozen rows by
@@ -139,7 +139,12 @@ def similarity_join(left: DataFrame, right: DataFrame, left_col: str, right_col:
     the UDF itself runs only under a filter on those survivors.
     """
     ship_package(left.sparkSession)
-    pairs = F.broadcast(left.select(left_col).distinct()).crossJoin(right.select(right_col).distinct())
+    small = left.select(left_col).distinct()
+    if small.limit(max_left + 1).count() > max_left:
+        raise ValueError(f"similarity_join broadcasts the left side; it has more than {max_left} values, "
+                         "use blocked_similarity_join")
+    pairs = F.broadcast(small).crossJoin(right.select(right_col).distinct().repartition(
+        left.sparkSession.sparkContext.defaultParallelism))
     p = with_similarity_parts(pairs, left_col, right_col)
     cut = threshold - 0.5
     native_ok = F.greatest("_rIA", "_rIB") >= cut

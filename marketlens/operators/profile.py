@@ -149,8 +149,8 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
         .withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
         .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     )
-    # One row per group, so the join back to the values is a broadcast.
-    joined = df.select(by, x.alias("_x")).join(F.broadcast(q), by)
+    # One row per group: Spark broadcasts it when its measured size allows.
+    joined = df.select(by, x.alias("_x")).join(q, by)
     whiskers = joined.groupBy(by).agg(
         F.min(F.when(F.col("_x") >= F.col("_lo"), F.col("_x"))).alias("lower_whisker"),
         F.max(F.when(F.col("_x") <= F.col("_hi"), F.col("_x"))).alias("upper_whisker"),

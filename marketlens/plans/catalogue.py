@@ -222,16 +222,28 @@ def asset_manifest(spark: SparkSession, root: str) -> DataFrame:
 def rewrite_links(pages: DataFrame, manifest: DataFrame, prefix: str = "files/") -> DataFrame:
     """Replace every manifest URL in each page with its local path, longer URLs first.
 
-    Candidate URLs are the ``http`` runs of each page; a manifest URL matches
-    a run it starts.  The join is blocked on the scheme and host, so only
-    URLs of the same host are compared.
+    A manifest URL occurs in a page exactly when some ``http`` run of the page
+    (starting at any ``http``) begins with it.  Each run is cut at the lengths
+    that manifest URLs have (a small set, passed as a scalar subquery) and the
+    cuts are matched by an equality join, so the work is linear in the runs
+    and no host or page ever pairs all its links with all its assets.
     """
-    runs = pages.select("url", "fetched_at", F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)https?://[^\s"'<>]+"""), 0)).alias("run")).distinct()
     m = manifest.select(F.col("url").alias("asset"), "local_name")
-    hits = runs.join(m, (F.lower(F.substring_index("run", "/", 3)) == F.lower(F.substring_index("asset", "/", 3)))
-                     & F.col("run").startswith(F.col("asset")))
-    per_page = hits.select("url", "fetched_at", "asset", "local_name").distinct().groupBy("url", "fetched_at").agg(
-        F.sort_array(F.collect_list(F.struct(F.length("asset").alias("len"), "asset", "local_name")), asc=False)
+    lengths = m.agg(F.collect_set(F.length("asset")).alias("l")).select("l").scalar()
+    runs = pages.select(
+        "url", "fetched_at",
+        F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)(?=(https?://[^\s"'<>]+))"""), 1)).alias("run"),
+    ).distinct()
+    # The lengths become a column first: subqueries may not sit inside lambdas.
+    runs = runs.withColumn("_lengths", lengths)
+    cuts = runs.select(
+        "url", "fetched_at",
+        F.explode(F.transform(F.filter("_lengths", lambda n: n <= F.length("run")),
+                              lambda n: F.substring("run", 1, n))).alias("asset"),
+    ).distinct()
+    hits = cuts.join(m, "asset")
+    per_page = hits.groupBy("url", "fetched_at").agg(
+        F.sort_array(F.collect_set(F.struct(F.length("asset").alias("len"), "asset", "local_name")), asc=False)
         .alias("subs")
     )
     joined = pages.join(per_page, ["url", "fetched_at"], "left")
