@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import postings as P
 
+# Shard rows below are made up for the tests.
 RAW = ("shard string, shard_bytes bigint, fetched_at timestamp_ntz, id string, name string, salary string, "
        "employment string, schedule string, experience string, key_skills string, specializations string, "
        "professional_roles string, languages string, description string, area string, employer string, "
