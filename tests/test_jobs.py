@@ -71,3 +71,38 @@ def test_raw_rows_are_not_lost_by_decoding(spark, root):
     raw = read_table(spark, root, "postings_raw")
     assert postings.decode_nested_fields(spark, root).count() == raw.count()
     assert postings.blank_cells_to_null(spark, root).count() == raw.count()
+
+
+def _literal(text):
+    import ast
+
+    if text is None:
+        return None
+    t = text.strip()
+    if not ((t.startswith("{") and t.endswith("}")) or (t.startswith("[") and t.endswith("]"))):
+        return None
+    try:
+        return ast.literal_eval(t)
+    except (ValueError, SyntaxError):
+        return None
+
+
+def test_decoder_agrees_with_python_literals(spark, root):
+    raw = read_table(spark, root, "postings_raw").select("salary", "key_skills", "employer").withColumn(
+        "rid", F.monotonically_increasing_id())
+    pairs = P.decode_nested(raw, ["salary", "key_skills", "employer"]).join(
+        raw.select("rid", *[F.col(c).alias(f"src_{c}") for c in ("salary", "key_skills", "employer")]), "rid")
+    for row in pairs.collect():
+        got = row
+        src = {c: row[f"src_{c}"] for c in ("salary", "key_skills", "employer")}
+        sal = _literal(src["salary"])
+        if sal is None:
+            assert got["salary"] is None
+        else:
+            assert (got["salary"]["from"], got["salary"]["to"], got["salary"]["gross"]) == (
+                sal.get("from"), sal.get("to"), sal.get("gross"))
+        skills = _literal(src["key_skills"])
+        assert (None if skills is None else [s.get("name") for s in skills]) == (
+            None if got["key_skills"] is None else [s["name"] for s in got["key_skills"]])
+        emp = _literal(src["employer"])
+        assert (None if emp is None else emp.get("name")) == (None if got["employer"] is None else got["employer"]["name"])
