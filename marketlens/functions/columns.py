@@ -114,3 +114,19 @@ def is_truthy_flag(c: str | Column) -> Column:
 
 def default_if_null(c: str | Column, value) -> Column:
     return F.coalesce(col_of(c), F.lit(value))
+
+
+WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+
+def date_parts(c: str | Column) -> Column:
+    """Day of month, weekday (Monday 0), weekday name, ``yyyy-MM-dd`` text and snapshot stamp of a time."""
+    c = col_of(c)
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    return F.struct(
+        F.dayofmonth(c).alias("day"),
+        F.weekday(c).alias("weekday"),
+        F.get(names, F.weekday(c)).alias("weekday_name"),
+        F.date_format(c, "yyyy-MM-dd").alias("date_text"),
+        F.date_format(c, "yyyy-MM-dd'T'HH_mm_ss").alias("stamp"),
+    )

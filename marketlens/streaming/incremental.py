@@ -116,3 +116,23 @@ def first_seen(stream: DataFrame, key: str, known: DataFrame | None, out_path: s
         deduped.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
+
+
+def ingest_new_files(spark: SparkSession, src: str, dst: str, checkpoint: str,
+                     transform: Callable[[DataFrame], DataFrame], glob: str = "*.html") -> None:
+    """Handle each new saved page file once and append its rows to ``dst``; resumes after a stop.
+
+    Files are read whole (one row per file, with its name) and passed to
+    ``transform``; the file sink and the checkpoint make every file count
+    exactly once, also when a batch is replayed.
+    """
+    pages = (
+        spark.readStream.text(src, wholetext=True, pathGlobFilter=glob)
+        .select(F.col("_metadata.file_name").alias("url"),
+                F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+                F.col("value").alias("html"))
+    )
+    run_to_completion(
+        transform(pages).writeStream.format("parquet").option("path", dst).option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )

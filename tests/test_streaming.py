@@ -54,3 +54,46 @@ def test_daily_stream_is_order_free(spark, data_dir):
     got = streams.snapshot_stream_daily(spark, root, max_files=1)
     want = T.load_snapshots(snaps).select(*got.columns)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_saved_page_files_are_ingested_once(spark):
+    import os
+
+    from marketlens.operators import extract as X
+    from marketlens.streaming.incremental import ingest_new_files
+
+    src = tempfile.mkdtemp(prefix="pages-src-")
+    out = tempfile.mkdtemp(prefix="pages-out-")
+    # Made-up section pages, each with one course card.
+    page = ('<div class="breadcrumbs"><span class="breadcrumb_last">S{0}</span></div>'
+            '<div class="tab-course-items-sticky"><div class="tab-course-item" data-course="{0}"></div></div>')
+
+    def cards(pages):
+        return X.page_cards(pages).filter("is_card").select("url", "course")
+
+    for i in range(2):
+        with open(os.path.join(src, f"sec{i}.html"), "w") as fh:
+            fh.write(page.format(i))
+    ingest_new_files(spark, src, f"{out}/rows", f"{out}/ckpt", cards)
+    with open(os.path.join(src, "sec2.html"), "w") as fh:
+        fh.write(page.format(2))
+    ingest_new_files(spark, src, f"{out}/rows", f"{out}/ckpt", cards)
+    ingest_new_files(spark, src, f"{out}/rows", f"{out}/ckpt", cards)
+    rows = sorted((r["url"], r["course"]) for r in spark.read.parquet(f"{out}/rows").collect())
+    assert rows == [("sec0.html", "0"), ("sec1.html", "1"), ("sec2.html", "2")]
+
+
+def test_date_parts_and_union_defaults(spark):
+    import datetime as dt
+
+    from marketlens.functions.columns import date_parts
+    from marketlens.operators.keys import union_all
+
+    df = spark.createDataFrame([(dt.datetime(2022, 8, 1, 9, 0, 0),)], "t timestamp_ntz")
+    p = df.select(date_parts("t").alias("p")).first()["p"]
+    assert (p["day"], p["weekday"], p["weekday_name"], p["date_text"], p["stamp"]) == (
+        1, 0, "Monday", "2022-08-01", "2022-08-01T09_00_00")
+    a = spark.createDataFrame([(1, "x", 5)], "id int, url string, counters bigint")
+    b = spark.createDataFrame([(2,)], "id int")
+    rows = sorted(union_all(a, b, defaults={"url": "", "counters": 0}).collect())
+    assert [tuple(r) for r in rows] == [(1, "x", 5), (2, "", 0)]
