@@ -106,3 +106,25 @@ def test_decoder_agrees_with_python_literals(spark, root):
             None if got["key_skills"] is None else [s["name"] for s in got["key_skills"]])
         emp = _literal(src["employer"])
         assert (None if emp is None else emp.get("name")) == (None if got["employer"] is None else got["employer"]["name"])
+
+
+def test_pruned_matching_equals_scoring_every_pair(spark, root):
+    """The pruned catalogue matching finds exactly the pairs that scoring all pairs finds."""
+    from marketlens.operators.matching import token_set_score
+
+    norm = {r["text"]: (r["stem"], r["lemma"]) for r in matching.normalized_texts(spark, root).collect()}
+    terms = matching.demand(spark, root).collect()
+    courses = matching.catalogue.flagged_courses(spark, root).select("partition", "course_title").distinct().collect()
+    want = set()
+    for t in terms:
+        ts, tl = norm.get(t["name"], ("", ""))
+        for c in courses:
+            ps, pl = norm.get(c["partition"], ("", "")) if c["partition"] is not None else ("", "")
+            cs, cl = norm.get(c["course_title"], ("", "")) if c["course_title"] is not None else ("", "")
+            part = (token_set_score(ts, ps) + token_set_score(tl, pl)) / 2
+            title = (token_set_score(ts, cs) + token_set_score(tl, cl)) / 2
+            if part >= 95 or title >= 95:
+                want.add((t["name_type"], t["position"], c["partition"], c["course_title"]))
+    got = {(r["name_type"], r["position"], r["partition"], r["course_title"])
+           for r in matching.matching_pairs(spark, root).collect()}
+    assert got == want
