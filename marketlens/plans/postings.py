@@ -375,3 +375,40 @@ SELECT id, trim(split_part(t, '(', 1)) AS name_part1,
 FROM (SELECT id, replace(replace(lower(name), '1c', '1с'), 'тестировщик (асессор)', 'асессор-тестировщик') AS t
       FROM ({POSTING_CONSOLIDATION_SQL}))
 """
+
+
+# ------------------------------------------------------------------ further chart tables
+
+
+def _top(prepared: DataFrame, col: str, k: int) -> DataFrame:
+    counts = A.value_counts(prepared, col, "_n")
+    return A.top_values(counts, col, "_n", k).select(col)
+
+
+def salary_box_by_title(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Box-plot numbers of the lower salary bound for each of the ``k`` most frequent titles."""
+    p = prepared_postings(spark, root).filter(F.col("salary_min").isNotNull())
+    p = p.join(F.broadcast(_top(prepared_postings(spark, root), "name_part1", k)), "name_part1", "left_semi")
+    return A.box_stats(p.withColumnRenamed("name_part1", "title"), "salary_min", "title")
+
+
+def salary_box_by_region(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Box-plot numbers of the lower salary bound for each of the ``k`` areas with most postings."""
+    p = prepared_postings(spark, root).filter(F.col("salary_min").isNotNull())
+    p = p.join(F.broadcast(_top(prepared_postings(spark, root), "area_name", k)), "area_name", "left_semi")
+    return A.box_stats(p, "salary_min", "area_name")
+
+
+def salary_box_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot numbers of the lower salary bound by publication weekday (Monday is 0)."""
+    p = prepared_postings(spark, root).filter(F.col("salary_min").isNotNull())
+    return A.box_stats(p.withColumn("weekday", F.weekday("published_at")), "salary_min", "weekday")
+
+
+def title_shares_by_region(spark: SparkSession, root: str, top_regions: int = 10, top_titles: int = 10) -> DataFrame:
+    """Share of each top title among the postings of each top area (only top titles counted)."""
+    p = prepared_postings(spark, root)
+    regions = _top(p, "area_name", top_regions)
+    titles = _top(p, "name_part1", top_titles)
+    rows = p.join(F.broadcast(regions), "area_name", "left_semi").join(F.broadcast(titles), "name_part1", "left_semi")
+    return A.group_shares(rows.withColumnRenamed("name_part1", "title"), "area_name", "title")

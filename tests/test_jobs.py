@@ -128,3 +128,33 @@ def test_pruned_matching_equals_scoring_every_pair(spark, root):
     got = {(r["name_type"], r["position"], r["partition"], r["course_title"])
            for r in matching.matching_pairs(spark, root).collect()}
     assert got == want
+
+
+def _box(values):
+    import numpy as np
+
+    q1, med, q3 = np.quantile(values, [0.25, 0.5, 0.75])
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    inside = [v for v in values if lo <= v <= hi]
+    return len(values), q1, med, q3, min(inside), max(inside), len(values) - len(inside)
+
+
+def test_chart_tables_match_pandas(spark, root):
+    pdf = postings.prepared_postings(spark, root).select(
+        "name_part1", "area_name", "salary_min", "published_at").toPandas()
+    top_titles = pdf["name_part1"].dropna().value_counts()
+    top_titles = sorted(top_titles.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    titles = {t for t, _ in top_titles}
+    got = {r["title"]: tuple(r)[1:] for r in postings.salary_box_by_title(spark, root).collect()}
+    sal = pdf[pdf["salary_min"].notna()]
+    for t in titles:
+        vals = list(sal[sal["name_part1"] == t]["salary_min"])
+        if vals:
+            want = _box(vals)
+            assert got[t][0] == want[0] and all(abs(a - b) < 1e-6 for a, b in zip(got[t][1:], want[1:]))
+    wd = {r["weekday"]: r["n"] for r in postings.salary_box_by_weekday(spark, root).collect()}
+    assert wd == sal.groupby(sal["published_at"].dt.weekday).size().to_dict()
+    shares = postings.title_shares_by_region(spark, root).toPandas()
+    if len(shares):
+        assert (shares.groupby("area_name")["share_pct"].sum() - 100).abs().max() < 1e-6
+        assert set(shares["title"]) <= titles
