@@ -192,7 +192,13 @@ _UNSAFE = r'[\\/:*?"<>|]'
 
 
 def build_manifest(assets: DataFrame) -> DataFrame:
-    """A unique local file name for every asset URL."""
+    """A unique local file name for every asset URL.
+
+    The smallest URL of a name keeps it; others get their size as a prefix,
+    or a URL hash where that still clashes.  Everything is an aggregate with
+    a map-side phase plus joins on the result, so a name shared by a large
+    share of all assets never lands in a single task.
+    """
     cd = F.col("content_disposition")
     from_cd = F.regexp_extract(cd, r"""filename\*?=\s*"?([^";]+)"?""", 1)
     name = F.when(cd.isNotNull() & (from_cd != ""), from_cd).otherwise(url_slug("url"))
@@ -200,17 +206,17 @@ def build_manifest(assets: DataFrame) -> DataFrame:
     name = F.when(~name.contains("."), F.concat(name, F.lit("."), subtype)).otherwise(name)
     decoded = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
     named = assets.withColumn("_name", F.regexp_replace(decoded, _UNSAFE, "_"))
-    rank = F.row_number().over(Window.partitionBy("_name").orderBy("url"))
-    named = named.withColumn("_rank", rank)
-    keepers = named.filter("_rank = 1").select(F.col("_name").alias("_kept"))
+    owners = named.groupBy("_name").agg(F.min("url").alias("_owner"))
+    named = named.join(owners, "_name").withColumn("_keeps", F.col("url") == F.col("_owner"))
     cand = named.withColumn(
-        "_cand", F.when(F.col("_rank") > 1, F.concat(F.col("content_length").cast("string"), F.lit("_"), "_name"))
+        "_cand", F.when(~F.col("_keeps"), F.concat(F.col("content_length").cast("string"), F.lit("_"), "_name"))
     )
-    cand = cand.withColumn("_dup", F.count(F.lit(1)).over(Window.partitionBy("_cand")))
-    cand = cand.join(keepers.withColumn("_hit", F.lit(True)), F.col("_cand") == F.col("_kept"), "left")
+    dup = cand.filter(F.col("_cand").isNotNull()).groupBy("_cand").agg(F.count(F.lit(1)).alias("_dup"))
+    kept = owners.select(F.col("_name").alias("_cand"), F.lit(True).alias("_hit"))
+    cand = cand.join(dup, "_cand", "left").join(kept, "_cand", "left")
     clash = F.col("_cand").isNull() | (F.col("_dup") > 1) | F.col("_hit").isNotNull()
     hashed = F.concat(F.substring(F.md5(F.col("url")), 1, 8), F.lit("_"), F.col("_name"))
-    local = F.when(F.col("_rank") == 1, F.col("_name")).when(clash, hashed).otherwise(F.col("_cand"))
+    local = F.when(F.col("_keeps"), F.col("_name")).when(clash, hashed).otherwise(F.col("_cand"))
     return cand.select("url", local.alias("local_name"))
 
 
