@@ -9,16 +9,24 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", encoding: str = "u
     """Write a delimited file set with a header, replacing an earlier export at ``path``.
 
     ``windows-1251`` needs ``spark.sql.legacy.javaCharsets=true``; it is set
-    on the session for that write.
+    on the session for that write only.
     """
     spark = df.sparkSession
+    key = "spark.sql.legacy.javaCharsets"
+    previous = spark.conf.get(key, None)
     if encoding.lower() not in ("utf-8", "utf8"):
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("escape", '"')
-        .csv(path)
-    )
+        spark.conf.set(key, "true")
+    try:
+        (
+            df.write.mode("overwrite")
+            .option("header", True)
+            .option("sep", sep)
+            .option("encoding", encoding)
+            .option("escape", '"')
+            .csv(path)
+        )
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

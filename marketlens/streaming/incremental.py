@@ -41,11 +41,18 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large keyed state off the JVM heap unless the session chose a store already."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
-        spark.conf.set(key, ROCKSDB)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> str | None:
+    """Keep large keyed state off the JVM heap unless the session chose a store already.
+
+    Returns the previous setting so the caller can restore it.
+    """
+    previous = spark.conf.get(STATE_STORE, None)
+    if not previous or "HDFSBackedStateStoreProvider" in previous:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    return previous
 
 
 def run_to_completion(stream_writer) -> None:
@@ -108,14 +115,21 @@ def first_seen(stream: DataFrame, key: str, known: DataFrame | None, out_path: s
     Keys of ``known`` are never emitted (a stream-static anti join); the set
     of seen keys is streaming state in the checkpoint.
     """
-    use_rocksdb_state(stream.sparkSession)
-    if known is not None:
-        stream = stream.join(known.select(key).distinct(), key, "left_anti")
-    deduped = stream.dropDuplicates([key])
-    run_to_completion(
-        deduped.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    spark = stream.sparkSession
+    previous = use_rocksdb_state(spark)
+    try:
+        if known is not None:
+            stream = stream.join(known.select(key).distinct(), key, "left_anti")
+        deduped = stream.dropDuplicates([key])
+        run_to_completion(
+            deduped.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+            .outputMode("append")
+        )
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, previous)
 
 
 def ingest_new_files(spark: SparkSession, src: str, dst: str, checkpoint: str,
