@@ -293,11 +293,13 @@ def _tree_members(taxonomy: DataFrame) -> DataFrame:
 def term_counts(prepared: DataFrame, taxonomy: DataFrame, patterns: DataFrame) -> DataFrame:
     """Postings per taxonomy code and per text pattern; terms without postings count 0."""
     members = _tree_members(taxonomy)
-    spec = prepared.select("id", F.lit("specialization").alias("search"),
-                           F.explode(F.array_distinct("specializations_id")).alias("member"))
-    role = prepared.select("id", F.lit("professional_role").alias("search"),
-                           F.col("professional_roles_id").cast("string").alias("member")).filter(F.col("member").isNotNull())
-    tags = spec.unionByName(role)
+    # Specialization and role tags of a posting in one pass over the table.
+    specs = F.transform(F.coalesce(F.array_distinct("specializations_id"), F.array().cast("array<string>")),
+                        lambda x: F.struct(F.lit("specialization").alias("search"), x.alias("member")))
+    role = F.col("professional_roles_id").cast("string")
+    roles = F.when(role.isNotNull(), F.array(F.struct(F.lit("professional_role").alias("search"),
+                                                      role.alias("member")))).otherwise(F.array())
+    tags = prepared.select("id", F.inline(F.concat(specs, roles)))
     tag_counts = tags.join(F.broadcast(members), ["search", "member"]).groupBy("search", "term").agg(
         F.count_distinct("id").alias("counts"))
     alts = patterns.select("pattern", F.posexplode("alternatives").alias("alt", "text"))
