@@ -304,7 +304,8 @@ def term_counts(prepared: DataFrame, taxonomy: DataFrame, patterns: DataFrame) -
         F.count_distinct("id").alias("counts"))
     alts = patterns.select("pattern", F.posexplode("alternatives").alias("alt", "text"))
     alts = alts.select("pattern", "alt", tokenize("text").alias("toks")).filter(F.size("toks") > 0)
-    alt_tokens = alts.select("pattern", "alt", F.size("toks").alias("n"), F.explode("toks").alias("token"))
+    # A pattern may be listed more than once; its tokens must count once.
+    alt_tokens = alts.select("pattern", "alt", F.size("toks").alias("n"), F.explode("toks").alias("token")).distinct()
     words = prepared.select("id", F.explode(tokenize("name")).alias("token"))
     hits = words.join(F.broadcast(alt_tokens), "token").groupBy("pattern", "alt", "id", "n").agg(
         F.count(F.lit(1)).alias("k")).filter(F.col("k") == F.col("n"))

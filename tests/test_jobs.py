@@ -158,3 +158,33 @@ def test_chart_tables_match_pandas(spark, root):
     if len(shares):
         assert (shares.groupby("area_name")["share_pct"].sum() - 100).abs().max() < 1e-6
         assert set(shares["title"]) <= titles
+
+
+def test_term_counts_match_a_direct_count(spark, root):
+    from marketlens.functions.text import tokenize
+
+    prepared = postings.prepared_postings(spark, root)
+    rows = prepared.select("id", "specializations_id", "professional_roles_id",
+                           tokenize("name").alias("words")).collect()
+    tax = read_table(spark, root, "taxonomy").collect()
+    pats = matching.R.build_patterns(read_table(spark, root, "search_patterns"))
+    pats = pats.select("pattern", F.transform("alternatives", lambda a: tokenize(a)).alias("alts")).collect()
+    want = {}
+    for t in tax:
+        kids = [c["id"] for c in (t["children"] or [])]
+        terms = [(t["id"], set(kids) | {t["id"]})] + [(k, {k}) for k in kids]
+        for term, members in terms:
+            ids = set()
+            for r in rows:
+                tags = set(r["specializations_id"] or []) if t["kind"] == "specialization" else (
+                    {str(r["professional_roles_id"])} if r["professional_roles_id"] is not None else set())
+                if tags & members:
+                    ids.add(r["id"])
+            want[(t["kind"], term)] = max(want.get((t["kind"], term), 0), len(ids))
+    for p in pats:
+        alts = [set(a) for a in p["alts"] if a]
+        want[("text", p["pattern"])] = sum(1 for r in rows if any(a <= set(r["words"] or []) for a in alts))
+    got = {(r["search"], r["term"]): r["counts"]
+           for r in matching.term_counts(prepared, read_table(spark, root, "taxonomy"),
+                                         matching.R.build_patterns(read_table(spark, root, "search_patterns"))).collect()}
+    assert got == want
