@@ -191,3 +191,45 @@ SELECT CASE WHEN b IS NOT NULL AND c IS NOT NULL THEN '(' || a || ') OR (' || b
        list_filter([a, b, c], lambda x: x IS NOT NULL) AS alternatives, is_it
 FROM p
 """
+
+_GAP_ROWS_SQL = f"""
+SELECT kind, search, area_id, term, date, counts FROM ({SNAPSHOT_LOAD_SQL})
+UNION ALL
+SELECT kind, search, area_id, term, date, NULL FROM ({MISSING_SNAPSHOT_DAYS_SQL})
+"""
+
+INTERPOLATE_LINEAR_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER w AS rn,
+         CASE WHEN counts IS NOT NULL THEN row_number() OVER w END AS krn
+  FROM ({_GAP_ROWS_SQL}) WINDOW w AS (PARTITION BY kind, search, area_id, term ORDER BY date)),
+n AS (
+  SELECT *,
+    last_value(counts IGNORE NULLS) OVER (PARTITION BY kind, search, area_id, term ORDER BY date
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
+    last_value(krn IGNORE NULLS) OVER (PARTITION BY kind, search, area_id, term ORDER BY date
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pr,
+    first_value(counts IGNORE NULLS) OVER (PARTITION BY kind, search, area_id, term ORDER BY date
+                                           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv,
+    first_value(krn IGNORE NULLS) OVER (PARTITION BY kind, search, area_id, term ORDER BY date
+                                        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nr
+  FROM r)
+SELECT kind, search, area_id, term, date,
+       CAST(coalesce(counts, CASE WHEN pv IS NOT NULL AND nv IS NOT NULL
+                                  THEN pv + (nv - pv) * (rn - pr) / (nr - pr) END, pv, nv) AS DOUBLE) AS counts
+FROM n
+"""
+
+IMPUTE_NEAREST_SQL = f"""
+WITH gaps AS ({MISSING_SNAPSHOT_DAYS_SQL}),
+obs AS (SELECT kind, search, area_id, term, date AS d, counts FROM ({SNAPSHOT_LOAD_SQL}) WHERE counts IS NOT NULL),
+near AS (
+  SELECT g.kind, g.search, g.area_id, g.term, g.date, o.counts, abs(datediff('day', o.d, g.date)) AS dist,
+         row_number() OVER (PARTITION BY g.kind, g.search, g.area_id, g.term, g.date
+                            ORDER BY abs(datediff('day', o.d, g.date)), o.d) AS k
+  FROM gaps g LEFT JOIN obs o
+    ON o.kind = g.kind AND o.search = g.search AND o.area_id = g.area_id AND o.term = g.term)
+SELECT kind, search, area_id, term, date,
+       sum(counts / dist) FILTER (WHERE k <= 4) / sum(1.0 / dist) FILTER (WHERE k <= 4) AS counts
+FROM near GROUP BY kind, search, area_id, term, date
+"""

@@ -412,3 +412,34 @@ def title_shares_by_region(spark: SparkSession, root: str, top_regions: int = 10
     titles = _top(p, "name_part1", top_titles)
     rows = p.join(F.broadcast(regions), "area_name", "left_semi").join(F.broadcast(titles), "name_part1", "left_semi")
     return A.group_shares(rows.withColumnRenamed("name_part1", "title"), "area_name", "title")
+
+POSTING_SALARY_GROSS_SQL = f"""
+WITH s AS (
+  SELECT id, CASE WHEN regexp_matches(trim(salary), '^\\{{.*\\}}$') THEN salary END AS sal
+  FROM ({POSTING_CONSOLIDATION_SQL})),
+p AS (
+  SELECT id, TRY_CAST(regexp_extract(sal, '[''"]from[''"]: (-?[0-9]+)', 1) AS DOUBLE) AS lo,
+         TRY_CAST(regexp_extract(sal, '[''"]to[''"]: (-?[0-9]+)', 1) AS DOUBLE) AS hi,
+         regexp_extract(sal, '[''"]gross[''"]: (True|False|None)', 1) = 'True' AS gross
+  FROM s)
+SELECT id, CASE WHEN gross THEN lo ELSE round_even(lo * 1.13::DOUBLE, 0) END AS salary_min,
+       CASE WHEN gross THEN hi ELSE round_even(hi * 1.13::DOUBLE, 0) END AS salary_max
+FROM p
+"""
+
+SPECIALIZATION_CODE_ENCODING_SQL = f"""
+WITH ids AS (
+  SELECT id AS spec_id FROM taxonomy WHERE kind = 'specialization'
+  UNION SELECT c.id FROM (SELECT unnest(children) AS c FROM taxonomy WHERE kind = 'specialization')
+  UNION SELECT unnest(regexp_extract_all(specializations, '[''"]id[''"]: [''"]([^''"]*)[''"]', 1))
+        FROM ({POSTING_CONSOLIDATION_SQL}))
+SELECT spec_id,
+       CASE WHEN regexp_matches(spec_id, '^[0-9]+(\\.[0-9]+)?$') THEN CAST(
+         split_part(spec_id, '.', 1) ||
+         CASE WHEN strpos(spec_id, '.') = 0 THEN '000'
+              WHEN length(split_part(spec_id, '.', 2)) >= 3 THEN split_part(spec_id, '.', 2)
+              ELSE lpad(split_part(spec_id, '.', 2), 3, '0') END AS BIGINT) END AS code,
+       CASE WHEN regexp_matches(spec_id, '^[0-9]+(\\.[0-9]+)?$') THEN CAST(split_part(spec_id, '.', 1) AS BIGINT)
+            END AS category_id
+FROM ids WHERE spec_id IS NOT NULL
+"""
