@@ -10,14 +10,14 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens import presets, schemas
 from marketlens.functions.columns import collapse_ws, whole_number
 from marketlens.operators import keys as K
 from marketlens.operators import postings as P
 from marketlens.plans.postings import master_postings, shard_rows
-from marketlens.sources.store import append_ledger, read_ledger, read_version, work_dir, write_version
+from marketlens.sources.store import append_ledger, read_version, work_dir, write_version
 from marketlens.sources.tables import read_table
 
 DETAIL = list(presets.DETAIL_COLUMNS)

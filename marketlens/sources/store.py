@@ -13,10 +13,10 @@ import hashlib
 import os
 import tempfile
 import time
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _CODE_FINGERPRINT: str | None = None
 
@@ -76,6 +76,26 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def _publish(spark: SparkSession, df: DataFrame, target: str) -> bool:
+    """Write ``df`` to a fresh folder and rename it to ``target``.
+
+    Returns False when another writer published ``target`` first; the fresh
+    folder, made by this call, is then removed.  Readers never see a
+    half-written ``target``.
+    """
+    staging = f"{target}.staging-{uuid.uuid4().hex}"
+    df.write.parquet(staging)
+    fs, src = _fs(spark, staging)
+    _, dst = _fs(spark, target)
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.exists(dst) and fs.rename(src, dst):
+        return True
+    fs.delete(src, True)
+    return False
+
+
 def materialize(spark: SparkSession, path: str, build) -> DataFrame:
     """Read a stored stage if it is complete; otherwise build, store and read it.
 
@@ -84,7 +104,7 @@ def materialize(spark: SparkSession, path: str, build) -> DataFrame:
     """
     full = f"{path}-{code_fingerprint()}"
     if not is_complete(spark, full):
-        build().write.mode("overwrite").parquet(full)
+        _publish(spark, build(), full)
     return spark.read.parquet(full)
 
 
@@ -107,19 +127,25 @@ def version_numbers(spark: SparkSession, root: str, complete_only: bool = True)
 def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
     """Save ``df`` as a new immutable version under ``root`` and return its number.
 
-    Earlier versions are never touched.  A version is complete once its
-    ``_SUCCESS`` marker exists; an incomplete folder left by a failed write is
-    skipped by readers and overwritten by the next attempt at that number.
+    Earlier versions are never touched.  The data is written to a staging
+    folder first and renamed to the next free version number, so concurrent
+    writers never share a number and readers never see a partial version.
     """
     spark = df.sparkSession
-    if version is None:
+    if version is not None:
+        path = f"{root}/{_version_name(version)}"
+        if not is_complete(spark, path):
+            _publish(spark, df, path)
+        return version
+    staged = f"{root}/.staging-{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    fs, src = _fs(spark, staged)
+    while True:
         existing = version_numbers(spark, root, complete_only=False)
         version = (existing[-1] + 1) if existing else 1
-    path = f"{root}/{_version_name(version)}"
-    if is_complete(spark, path):
-        return version
-    df.write.mode("overwrite").parquet(path)
-    return version
+        _, dst = _fs(spark, f"{root}/{_version_name(version)}")
+        if not fs.exists(dst) and fs.rename(src, dst):
+            return version
 
 
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
