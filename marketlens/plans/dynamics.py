@@ -233,3 +233,87 @@ SELECT kind, search, area_id, term, date,
        sum(counts / dist) FILTER (WHERE k <= 4) / sum(1.0 / dist) FILTER (WHERE k <= 4) AS counts
 FROM near GROUP BY kind, search, area_id, term, date
 """
+
+# The gap-filling recurrence as a recursive query: each step fills the next
+# missing day of every series from the points known so far (observed and
+# already filled), kept as a list per series.
+DAILY_COUNT_GAP_FILL_SQL = f"""
+WITH RECURSIVE
+daily AS ({SNAPSHOT_LOAD_SQL}),
+gaps AS ({MISSING_SNAPSHOT_DAYS_SQL}),
+init AS (
+  SELECT s.kind, s.search, s.area_id, s.term,
+         coalesce((SELECT list({{'d': datediff('day', DATE '1970-01-01', o.date), 'v': CAST(o.counts AS DOUBLE)}})
+                   FROM daily o WHERE o.kind = s.kind AND o.search = s.search AND o.area_id = s.area_id
+                     AND o.term = s.term AND o.counts IS NOT NULL), []) AS known,
+         (SELECT list(datediff('day', DATE '1970-01-01', g.date) ORDER BY g.date) FROM gaps g
+          WHERE g.kind = s.kind AND g.search = s.search AND g.area_id = s.area_id AND g.term = s.term) AS gap_days
+  FROM (SELECT DISTINCT kind, search, area_id, term FROM daily) s),
+rec AS (
+  SELECT kind, search, area_id, term, 1 AS i, known, gap_days, CAST(NULL AS DOUBLE) AS val, NULL::INTEGER AS day
+  FROM init
+  UNION ALL
+  SELECT kind, search, area_id, term, i + 1,
+         CASE WHEN nv IS NULL THEN known ELSE list_append(known, {{'d': g, 'v': nv}}) END, gap_days, nv, g
+  FROM (
+    SELECT *, round_even(round((lin + knn) / 2, 9), 0) AS nv FROM (
+      SELECT r.*, r.gap_days[r.i] AS g,
+        (CASE WHEN list_last(list_filter(list_sort(r.known), lambda x: x.d < r.gap_days[r.i])) IS NULL
+              THEN list_first(list_filter(list_sort(r.known), lambda x: x.d > r.gap_days[r.i])).v
+              WHEN list_first(list_filter(list_sort(r.known), lambda x: x.d > r.gap_days[r.i])) IS NULL
+              THEN list_last(list_filter(list_sort(r.known), lambda x: x.d < r.gap_days[r.i])).v
+              ELSE (list_last(list_filter(list_sort(r.known), lambda x: x.d < r.gap_days[r.i])).v
+                    + list_first(list_filter(list_sort(r.known), lambda x: x.d > r.gap_days[r.i])).v) / 2 END) AS lin,
+        list_sum(list_transform(list_slice(list_sort(list_transform(r.known, lambda x: {{'dist': abs(x.d - r.gap_days[r.i]), 'd': x.d, 'v': x.v}})), 1, 4), lambda y: y.v / y.dist))
+          / list_sum(list_transform(list_slice(list_sort(list_transform(r.known, lambda x: {{'dist': abs(x.d - r.gap_days[r.i]), 'd': x.d, 'v': x.v}})), 1, 4), lambda y: 1.0 / y.dist)) AS knn
+      FROM rec r WHERE r.i <= len(r.gap_days)))
+)
+SELECT kind, search, area_id, term, date, counts, false AS filled FROM daily
+UNION ALL
+SELECT kind, search, area_id, term, DATE '1970-01-01' + day, CAST(val AS BIGINT), true FROM rec WHERE i > 1
+"""
+
+_FILLED_WITH_LABELS_SQL = f"""
+WITH f AS ({DAILY_COUNT_GAP_FILL_SQL}),
+d AS ({SNAPSHOT_LOAD_SQL}),
+s AS (SELECT kind, search, area_id, term, max_by(label, date) AS series_label FROM d
+      GROUP BY kind, search, area_id, term)
+SELECT f.kind, f.search, f.area_id, f.term, f.date, coalesce(d.label, s.series_label) AS label, f.counts, f.filled
+FROM f LEFT JOIN d USING (kind, search, area_id, term, date) LEFT JOIN s USING (kind, search, area_id, term)
+"""
+
+MEAN_DAILY_COUNTS_SQL = f"""
+SELECT search, area_id, term, label,
+       CAST(round_even(avg(counts) FILTER (WHERE kind = 'vacancy'), 0) AS BIGINT) AS vacancy_mean,
+       CAST(round_even(avg(counts) FILTER (WHERE kind = 'resume'), 0) AS BIGINT) AS resume_mean
+FROM ({_FILLED_WITH_LABELS_SQL}) GROUP BY search, area_id, term, label
+"""
+
+VACANCY_RESUME_ALIGNMENT_SQL = f"""
+WITH f AS ({_FILLED_WITH_LABELS_SQL}),
+v AS (SELECT * FROM f WHERE kind = 'vacancy'), r AS (SELECT * FROM f WHERE kind = 'resume')
+SELECT coalesce(v.date, r.date) AS date, coalesce(v.search, r.search) AS search,
+       coalesce(v.area_id, r.area_id) AS area_id, coalesce(v.term, r.term) AS term,
+       coalesce(v.label, r.label) AS label, v.counts AS vacancy_counts, r.counts AS resume_counts
+FROM v FULL OUTER JOIN r
+  ON v.date IS NOT DISTINCT FROM r.date AND v.search IS NOT DISTINCT FROM r.search
+ AND v.area_id IS NOT DISTINCT FROM r.area_id AND v.term IS NOT DISTINCT FROM r.term
+ AND v.label IS NOT DISTINCT FROM r.label
+"""
+
+SERIES_DECOMPOSITION_SQL = f"""
+WITH f AS (SELECT * FROM ({DAILY_COUNT_GAP_FILL_SQL})),
+ok AS (SELECT kind, search, area_id, term FROM f GROUP BY ALL HAVING count(*) >= 14 AND count(counts) = count(*)),
+t AS (
+  SELECT f.kind, f.search, f.area_id, f.term, f.date, f.counts,
+         (row_number() OVER w - 1) % 7 AS phase,
+         CASE WHEN count(*) OVER m = 7 THEN avg(counts) OVER m END AS trend
+  FROM f JOIN ok USING (kind, search, area_id, term)
+  WINDOW w AS (PARTITION BY kind, search, area_id, term ORDER BY date),
+         m AS (PARTITION BY kind, search, area_id, term ORDER BY date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)),
+p AS (SELECT kind, search, area_id, term, phase, avg(counts - trend) AS m FROM t GROUP BY ALL),
+pm AS (SELECT kind, search, area_id, term, avg(m) AS mm FROM p GROUP BY ALL)
+SELECT t.kind, t.search, t.area_id, t.term, t.date, t.counts, t.trend, p.m - pm.mm AS seasonal,
+       CASE WHEN t.trend IS NOT NULL THEN t.counts - t.trend - (p.m - pm.mm) END AS resid
+FROM t JOIN p USING (kind, search, area_id, term, phase) JOIN pm USING (kind, search, area_id, term)
+"""
