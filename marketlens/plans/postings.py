@@ -443,3 +443,126 @@ SELECT spec_id,
             END AS category_id
 FROM ids WHERE spec_id IS NOT NULL
 """
+
+_BLANK_RE = "^[\\s\\p{Z}]*(\\[\\][\\s\\p{Z}]*)?$"
+_STAMP_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+_PREPARED_SALARY_SQL = f"""
+WITH m AS ({POSTING_CONSOLIDATION_SQL}),
+b AS (
+  SELECT id,
+         CASE WHEN regexp_matches(salary, '{_BLANK_RE}') THEN NULL ELSE salary END AS salary,
+         CASE WHEN regexp_matches(published_at, '{_BLANK_RE}') THEN NULL ELSE published_at END AS pub,
+         CASE WHEN regexp_matches(created_at, '{_BLANK_RE}') THEN NULL ELSE created_at END AS cre
+  FROM m),
+t AS (
+  SELECT id, salary,
+         TRY_CAST(replace(regexp_extract(coalesce(pub, cre), '{_STAMP_RE}'), 'T', ' ') AS TIMESTAMP) AS p_ts,
+         TRY_CAST(replace(regexp_extract(cre, '{_STAMP_RE}'), 'T', ' ') AS TIMESTAMP) AS c_ts
+  FROM b),
+s AS (
+  SELECT id, CASE WHEN regexp_matches(trim(salary), '^\\{{.*\\}}$') THEN salary END AS sal
+  FROM t WHERE p_ts IS NOT NULL AND c_ts IS NOT NULL),
+p AS (
+  SELECT id, TRY_CAST(regexp_extract(sal, '[''"]from[''"]: (-?[0-9]+)', 1) AS DOUBLE) AS lo,
+         TRY_CAST(regexp_extract(sal, '[''"]to[''"]: (-?[0-9]+)', 1) AS DOUBLE) AS hi,
+         regexp_extract(sal, '[''"]gross[''"]: (True|False|None)', 1) = 'True' AS gross
+  FROM s)
+SELECT id, CASE WHEN gross THEN lo ELSE round_even(lo * 1.13::DOUBLE, 0) END AS salary_min,
+       CASE WHEN gross THEN hi ELSE round_even(hi * 1.13::DOUBLE, 0) END AS salary_max
+FROM p
+"""
+
+SALARY_BOUNDS_LONG_SQL = f"""
+SELECT id, 'salary_min' AS bound, salary_min AS value FROM ({_PREPARED_SALARY_SQL})
+UNION ALL
+SELECT id, 'salary_max', salary_max FROM ({_PREPARED_SALARY_SQL})
+"""
+
+SALARY_DESCRIBE_SQL = f"""
+WITH l AS ({SALARY_BOUNDS_LONG_SQL})
+SELECT bound AS "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+       quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM l GROUP BY bound
+"""
+
+SALARY_OUTLIERS_NULLED_SQL = f"""
+WITH p AS ({_PREPARED_SALARY_SQL}),
+q AS (SELECT quantile_cont(salary_min, 0.005) AS a0, quantile_cont(salary_min, 0.995) AS a1,
+             quantile_cont(salary_max, 0.005) AS b0, quantile_cont(salary_max, 0.995) AS b1 FROM p)
+SELECT id, CASE WHEN salary_min < a0 OR salary_min > a1 THEN NULL ELSE salary_min END AS salary_min,
+       CASE WHEN salary_max < b0 OR salary_max > b1 THEN NULL ELSE salary_max END AS salary_max
+FROM p, q
+"""
+
+SALARY_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT salary_min AS x FROM ({_PREPARED_SALARY_SQL}) WHERE salary_min IS NOT NULL),
+r AS (SELECT min(x) AS m, max(x) AS big, (max(x) - min(x)) / 100.0 AS w FROM v),
+c AS (SELECT CASE WHEN r.w = 0 THEN 0 ELSE least(CAST(floor((v.x - r.m) / r.w) AS INTEGER), 99) END AS bin,
+             count(*) AS n
+      FROM v, r GROUP BY 1)
+SELECT b.bin, r.m + b.bin * r.w AS lower, r.m + (b.bin + 1) * r.w AS upper, coalesce(c.n, 0) AS count
+FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(100)) b CROSS JOIN r LEFT JOIN c USING (bin)
+"""
+
+_TRIM_RE = "^[\\s\\p{Z}]+|[\\s\\p{Z}]+$"
+
+_PREPARED_CORE_SQL = f"""
+WITH m AS ({POSTING_CONSOLIDATION_SQL}),
+b AS (
+  SELECT id,
+         CASE WHEN regexp_matches(name, '{_BLANK_RE}') THEN NULL ELSE name END AS name,
+         CASE WHEN regexp_matches(published_at, '{_BLANK_RE}') THEN NULL ELSE published_at END AS pub,
+         CASE WHEN regexp_matches(created_at, '{_BLANK_RE}') THEN NULL ELSE created_at END AS cre
+  FROM m),
+t AS (
+  SELECT id, name,
+         TRY_CAST(replace(regexp_extract(coalesce(pub, cre), '{_STAMP_RE}'), 'T', ' ') AS TIMESTAMP) AS published_at,
+         TRY_CAST(replace(regexp_extract(cre, '{_STAMP_RE}'), 'T', ' ') AS TIMESTAMP) AS created_at,
+         replace(replace(lower(name), '1c', '1с'), 'тестировщик (асессор)', 'асессор-тестировщик') AS norm
+  FROM b)
+SELECT id, name, published_at, created_at,
+       regexp_replace(split_part(norm, '(', 1), '{_TRIM_RE}', '', 'g') AS name_part1
+FROM t WHERE published_at IS NOT NULL AND created_at IS NOT NULL
+"""
+
+TITLE_VALUE_COUNTS_SQL = f"""
+SELECT name_part1 AS title, count(*) AS postings FROM ({_PREPARED_CORE_SQL})
+WHERE name_part1 IS NOT NULL GROUP BY name_part1
+"""
+
+TOP_TITLES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY postings DESC, title) AS INTEGER) AS rank, title, postings
+FROM ({TITLE_VALUE_COUNTS_SQL}) QUALIFY rank <= 10
+"""
+
+TOP_TITLE_POSTINGS_SQL = f"""
+SELECT c.id, c.name_part1, s.salary_min, s.salary_max
+FROM ({_PREPARED_CORE_SQL}) c JOIN ({_PREPARED_SALARY_SQL}) s USING (id)
+WHERE c.name_part1 IN (SELECT title FROM ({TOP_TITLES_SQL}))
+"""
+
+WEEKDAY_PROFILE_SQL = f"""
+WITH d AS (SELECT CAST(published_at AS DATE) AS day, count(*) AS n FROM ({_PREPARED_CORE_SQL})
+           WHERE name IS NOT NULL GROUP BY 1)
+SELECT CAST(isodow(day) - 1 AS INTEGER) AS weekday, count(*) AS days, avg(n) AS mean, stddev_samp(n) AS std
+FROM d GROUP BY 1
+"""
+
+POSTING_DATE_SPAN_SQL = f"""
+SELECT 'published_at' AS "column", CAST(min(published_at) AS DATE) AS first_date,
+       CAST(max(published_at) AS DATE) AS last_date FROM ({_PREPARED_CORE_SQL})
+UNION ALL
+SELECT 'created_at', CAST(min(created_at) AS DATE), CAST(max(created_at) AS DATE) FROM ({_PREPARED_CORE_SQL})
+"""
+
+POSTING_TIMES_SQL = f"""
+SELECT id, published_at, created_at FROM (
+  SELECT id,
+         TRY_CAST(replace(regexp_extract(coalesce(published_at, created_at), '{_STAMP_RE}'), 'T', ' ') AS TIMESTAMP)
+           AS published_at,
+         TRY_CAST(replace(regexp_extract(created_at, '{_STAMP_RE}'), 'T', ' ') AS TIMESTAMP) AS created_at
+  FROM ({POSTING_CONSOLIDATION_SQL}))
+WHERE published_at IS NOT NULL AND created_at IS NOT NULL
+"""
