@@ -566,3 +566,30 @@ SELECT id, published_at, created_at FROM (
   FROM ({POSTING_CONSOLIDATION_SQL}))
 WHERE published_at IS NOT NULL AND created_at IS NOT NULL
 """
+
+_EXPERIENCE_SQL = f"""
+SELECT id, coalesce(NULLIF(regexp_extract(
+         CASE WHEN regexp_matches(trim(experience), '^\\{{.*\\}}$') THEN experience END,
+         '[''"]name[''"]: [''"]([^''"]*)[''"]', 1), ''), 'Нет опыта') AS experience_name
+FROM ({POSTING_CONSOLIDATION_SQL})
+"""
+
+EXPERIENCE_SHARES_BY_TITLE_SQL = f"""
+WITH c AS (SELECT c.name_part1 AS title, e.experience_name FROM ({_PREPARED_CORE_SQL}) c
+           JOIN ({_EXPERIENCE_SQL}) e USING (id) WHERE c.name_part1 IS NOT NULL),
+g AS (SELECT title, experience_name, count(*) AS postings FROM c GROUP BY ALL)
+SELECT title, experience_name, postings, postings * 100.0 / sum(postings) OVER (PARTITION BY title) AS share_pct
+FROM g
+"""
+
+SALARY_BOX_BY_EXPERIENCE_SQL = f"""
+WITH v AS (SELECT e.experience_name, s.salary_min AS x FROM ({_PREPARED_SALARY_SQL}) s
+           JOIN ({_EXPERIENCE_SQL}) e USING (id) WHERE s.salary_min IS NOT NULL),
+q AS (SELECT experience_name, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY 1),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.experience_name, f.n, f.q1, f.median, f.q3,
+       min(v.x) FILTER (WHERE v.x >= f.lo) AS lower_whisker, max(v.x) FILTER (WHERE v.x <= f.hi) AS upper_whisker,
+       count(*) FILTER (WHERE v.x < f.lo OR v.x > f.hi) AS outliers
+FROM f JOIN v USING (experience_name) GROUP BY f.experience_name, f.n, f.q1, f.median, f.q3
+"""
