@@ -315,3 +315,33 @@ WHERE employment IS NULL AND experience IS NULL AND key_skills IS NULL AND speci
   AND id NOT IN (SELECT {_WHOLE_ITEM} FROM fetch_log WHERE log IN ('postings_backfilled', 'postings_gone')
                  AND {_WHOLE_ITEM} IS NOT NULL)
 """
+
+_MASTER_OVER = """
+SELECT * EXCLUDE (r) FROM (
+  SELECT {whole} AS id, name, key_skills, specializations, description, employment, experience, professional_roles,
+         languages, shard, fetched_at,
+         row_number() OVER (PARTITION BY {whole}
+                            ORDER BY key_skills IS NOT NULL DESC, key_skills DESC NULLS LAST,
+                                     specializations DESC NULLS LAST, fetched_at DESC NULLS LAST,
+                                     shard DESC NULLS LAST) AS r
+  FROM postings_raw
+  WHERE shard_bytes > 200 AND {whole} IS NOT NULL AND name IS NOT NULL AND length(name) > 0 AND {cond})
+WHERE r = 1
+"""
+
+_BASE_SQL = _MASTER_OVER.format(whole=_WHOLE_ID, cond="fetched_at < TIMESTAMP '2022-07-01 00:00:00'")
+_INCOMING_SQL = _MASTER_OVER.format(whole=_WHOLE_ID, cond="fetched_at >= TIMESTAMP '2022-07-01 00:00:00'")
+
+POSTING_APPEND_NEW_SQL = f"""
+SELECT id, name, key_skills, description, shard, fetched_at FROM ({_BASE_SQL})
+UNION ALL
+SELECT id, name, key_skills, description, shard, fetched_at FROM ({_INCOMING_SQL})
+WHERE id NOT IN (SELECT id FROM ({_BASE_SQL}))
+"""
+
+POSTING_UPSERT_SQL = f"""
+SELECT id, name, key_skills, description, shard, fetched_at FROM ({_INCOMING_SQL})
+UNION ALL
+SELECT id, name, key_skills, description, shard, fetched_at FROM ({_BASE_SQL})
+WHERE id NOT IN (SELECT id FROM ({_INCOMING_SQL}))
+"""
