@@ -16,7 +16,7 @@ from marketlens import presets, schemas
 from marketlens.functions.columns import collapse_ws, whole_number
 from marketlens.operators import keys as K
 from marketlens.operators import postings as P
-from marketlens.plans.postings import master_postings, shard_rows
+from marketlens.plans.postings import master_postings, prepared_postings, shard_rows
 from marketlens.sources.store import append_ledger, read_version, work_dir, write_version
 from marketlens.sources.tables import read_table
 
@@ -246,8 +246,6 @@ def date_buckets(postings: DataFrame, key: str, date: str, facet: str, end, days
 def adaptive_date_buckets(spark: SparkSession, root: str, days: int = presets.QUERY_WINDOW_DAYS,
                           cap: int = presets.POSTINGS_PER_QUERY_CAP) -> DataFrame:
     """Each employer's postings cut into date buckets of at most ``cap`` postings."""
-    from marketlens.plans.postings import prepared_postings
-
     emp = P.decode_nested(master_postings(spark, root).select("id", "employer"), ["employer"]).select(
         "id", whole_number(F.col("employer.id")).alias("employer_id"))
     prepared = prepared_postings(spark, root).select("id", F.to_date("published_at").alias("pub_date"),

@@ -7,13 +7,14 @@ instead of re-running the window and the decoding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens import presets
 from marketlens.functions.columns import category_number, default_if_null, encode_code, upper_first
 from marketlens.operators import postings as P
 from marketlens.operators import profile as A
+from marketlens.operators import reshape as R
 from marketlens.sources.store import materialize, read_version, work_dir, write_version
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
@@ -277,8 +278,6 @@ def title_skill_profile(spark: SparkSession, root: str, top_groups: int = 10, to
     counts = rows.join(F.broadcast(skills), "skill", "left_semi").groupBy("title", "skill").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("title")
     first = counts.withColumn("_share", F.col("occurrences") * 100.0 / F.sum("occurrences").over(w))
     kept = first.filter(F.col("_share") > min_pct)
@@ -318,10 +317,8 @@ def demand_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def taxonomy_dimension(spark: SparkSession, root: str, limit_to_used: bool = True) -> DataFrame:
     """Specialization dimension with an integer key, limited to the codes the skill facts use."""
-    from marketlens.operators.reshape import taxonomy_dimension as dimension
-
     used = skill_facts(spark, root).select("specializations_id") if limit_to_used else None
-    return dimension(read_table(spark, root, "taxonomy"), used)
+    return R.taxonomy_dimension(read_table(spark, root, "taxonomy"), used)
 
 
 def specialization_code_encoding(spark: SparkSession, root: str) -> DataFrame:
