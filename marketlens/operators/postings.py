@@ -265,3 +265,18 @@ def blocked_roles(spark, table: DataFrame | None = None) -> DataFrame:
     if table is not None:
         return table.filter(F.col("not_it") == 1).select(F.col("id").cast("bigint").alias("value"))
     return spark.createDataFrame([(r,) for r in presets.BLOCKED_ROLES], "value bigint")
+
+
+def prune_columns(df: DataFrame, drop=(), prefixes=("Unnamed",), rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Drop listed columns and columns starting with a prefix (absent names are ignored), then rename."""
+    gone = set(drop) | {c for c in df.columns if any(c.startswith(p) for p in prefixes)}
+    out = df.drop(*[c for c in df.columns if c in gone])
+    return out.withColumnsRenamed(dict(rename)) if rename else out
+
+
+def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """NULLs of the named columns replaced by their defaults (absent columns are ignored)."""
+    return df.fillna({k: v for k, v in defaults.items() if k in df.columns})
+
+
+EMPLOYER_DEFAULTS = {"open_vacancies": 0, "employer_name": "", "experience_name": presets.DEFAULT_EXPERIENCE}

@@ -21,6 +21,7 @@ from marketlens.operators import reshape as R
 from marketlens.plans import catalogue, postings
 from marketlens.sources.store import materialize, work_dir
 from marketlens.session import ship_package
+from marketlens.sources.files import append_snapshot
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
 
@@ -329,6 +330,5 @@ def posting_term_counts(spark: SparkSession, root: str, taken_at: dt.datetime |
     counts = term_counts(prepared, read_table(spark, root, "taxonomy"), pats)
     stamp = F.lit(taken_at).cast("timestamp_ntz") if taken_at else F.date_trunc("second", F.localtimestamp()).cast("timestamp_ntz")
     snap = counts.select(stamp.alias("taken_at"), "search", "term", "counts")
-    path = work_dir(spark, root, "snapshots/postings")
-    snap.orderBy(F.col("counts").desc(), F.col("term").desc()).write.mode("append").parquet(path)
+    append_snapshot(snap, work_dir(spark, root, "snapshots/postings"), [F.col("counts").desc(), F.col("term").desc()])
     return snap

@@ -101,3 +101,40 @@ def test_versions_are_immutable(spark):
     v2 = write_version(spark.createDataFrame([(1,), (2,)], "id int"), root)
     assert (v1, v2) == (1, 2)
     assert read_version(spark, root).count() == 2 and read_version(spark, root, 1).count() == 1
+
+
+def test_posting_search_pages(spark):
+    folder = tempfile.mkdtemp(prefix="search-")
+    # Made-up search-result page with one full item and one sparse item.
+    page = {"items": [
+        {"id": "45", "name": "Data Analyst", "salary": {"from": 1, "to": None, "gross": False},
+         "area": {"id": "1", "name": "A"}, "employer": {"id": "7", "name": "E"}, "published_at": "2022-05-02T10:00:00+0300",
+         "created_at": "2022-05-02T10:00:00+0300", "alternate_url": "https://jobs.example.test/vacancy/45",
+         "counters": {"responses": 3}, "snippet": {"requirement": "SQL", "responsibility": None}},
+        {"id": "46", "name": "QA"},
+    ]}
+    with open(f"{folder}/area0001_page0.json", "w") as fh:
+        json.dump(page, fh, ensure_ascii=False)
+    rows = {r["id"]: r for r in files.read_posting_pages(spark, folder).collect()}
+    assert rows["45"]["counters"] == 3 and rows["46"]["counters"] == 0 and rows["46"]["url"] == ""
+    assert rows["45"]["key_skills"] is None and rows["45"]["shard"] == "area0001_page0.json"
+    from marketlens.operators.postings import decode_nested, gross_salary
+
+    dec = gross_salary(decode_nested(files.read_posting_pages(spark, folder), ["salary", "employer"]))
+    got = {r["id"]: (r["salary_min"], r["employer"]["name"] if r["employer"] else None) for r in dec.collect()}
+    assert got == {"45": (1.0, "E"), "46": (None, None)}
+
+
+def test_prune_fill_and_wide_demand(spark):
+    from marketlens.operators.postings import fill_defaults, prune_columns
+    from marketlens.operators.reshape import demand_from_wide
+
+    df = spark.createDataFrame([(1, None, 5, None)], "id int, employer_name string, `Unnamed: 0` int, open_vacancies bigint")
+    out = fill_defaults(prune_columns(df, drop=["missing"], rename={"id": "employer_id"}),
+                        {"employer_name": "", "open_vacancies": 0})
+    assert out.columns == ["employer_id", "employer_name", "open_vacancies"] and tuple(out.first()) == (1, "", 0)
+    wide = spark.createDataFrame([(1, "Аналитик", 10, "Спец", 4, "Sql", 9), (2, "Dev", 3, None, None, "Git", 2)],
+                                 "position int, vacancy string, vacancy_counts bigint, specialization string, "
+                                 "specialization_counts bigint, key_skill string, key_skill_counts bigint")
+    long = sorted(tuple(r) for r in demand_from_wide(wide).collect())
+    assert ("specialization", 1, "Спец", 4) in long and len(long) == 5
