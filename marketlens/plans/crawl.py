@@ -104,7 +104,7 @@ def backfilled_master(spark: SparkSession, root: str) -> DataFrame:
         F.col("posting_id").alias("id"), F.col("label").alias("_label"), F.col("body").alias("_body")
     )
     m = master.join(resp, "id", "left").withColumn("_stub", P.is_stub())
-    m = m.withColumn("_gone", F.col("_stub") & (F.col("_label") == "not_found"))
+    m = m.withColumn("_gone", F.coalesce(F.col("_stub") & (F.col("_label") == "not_found"), F.lit(False)))
     m = m.withColumn("enriched", F.coalesce(F.col("_stub") & (F.col("_label") == "ok"), F.lit(False)))
     rec = F.from_json(F.col("_body"), _DETAIL_JSON)
     m = m.withColumn("_rec", F.when(F.col("enriched"), rec))
