@@ -202,3 +202,40 @@ def test_rating_arithmetic(spark, root):
                 assert g[col] is None
             else:
                 assert abs(g[col] - val) <= 0.05 + 1e-9
+
+
+@pytest.mark.parametrize("cap", [1, 3])
+def test_bucket_halving_with_small_caps(spark, cap):
+    # Made-up postings of two employers; the small caps force halving down to single days.
+    rows = spark.createDataFrame(
+        [(e, d, x) for e in (1, 2) for d, x in [
+            (dt.date(2022, 7, 31), "a"), (dt.date(2022, 7, 31), None), (dt.date(2022, 7, 31), "a"),
+            (dt.date(2022, 7, 30), "b"), (dt.date(2022, 7, 1), "a"), (dt.date(2022, 6, 2), None),
+            (dt.date(2022, 5, 20), "b"), (dt.date(2022, 5, 20), "b")][: 8 - e]],
+        "e int, d date, x string")
+    got = crawl.date_buckets(rows, "e", "d", "x", dt.date(2022, 7, 31), 64, cap).collect()
+    items = {}
+    for r in rows.collect():
+        items.setdefault(r["e"], []).append((r["d"], r["x"]))
+    want = []
+
+    def split(e, its, lo, hi):
+        inside = [x for x in its if lo <= x[0] <= hi]
+        if not inside:
+            return
+        if len(inside) <= cap:
+            want.append((e, lo, hi, None, len(inside)))
+        elif lo == hi:
+            for exp in {x[1] for x in inside}:
+                want.append((e, lo, hi, exp, sum(1 for x in inside if x[1] == exp)))
+        else:
+            half = (hi - lo).days // 2
+            split(e, inside, lo, lo + dt.timedelta(half))
+            split(e, inside, lo + dt.timedelta(half + 1), hi)
+
+    for e, its in items.items():
+        hi = dt.date(2022, 7, 31)
+        while hi >= min(x[0] for x in its):
+            split(e, its, hi - dt.timedelta(63), hi)
+            hi = hi - dt.timedelta(64)
+    assert sorted(repr(tuple(r)) for r in got) == sorted(repr(w) for w in want)
