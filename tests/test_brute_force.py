@@ -239,3 +239,74 @@ def test_bucket_halving_with_small_caps(spark, cap):
             split(e, its, hi - dt.timedelta(63), hi)
             hi = hi - dt.timedelta(64)
     assert sorted(repr(tuple(r)) for r in got) == sorted(repr(w) for w in want)
+
+
+def test_price_bands_and_summary(spark, root):
+    import math
+
+    import numpy as np
+
+    pairs = matching.matching_pairs(spark, root).collect()
+    by_term = {}
+    for r in pairs:
+        by_term.setdefault((r["name_type"], r["position"]), []).append(r)
+    for key, rows in by_term.items():
+        prices = [float(r["price"]) for r in rows]
+        for q, col in zip(presets.PRICE_BAND_QUANTILES, ("iqr_05", "iqr_10", "iqr_15", "iqr_20")):
+            lo, hi = np.quantile(prices, [q, 1 - q])
+            for r in rows:
+                assert r[col] == int(lo <= r["price"] <= hi)
+    m = matching.catalogue_matching(spark, root).collect()
+    got = {(r["name_type"], r["position"]): r for r in matching.match_summary(spark, root).collect()}
+    terms = {}
+    for r in m:
+        terms.setdefault((r["name_type"], r["position"]), []).append(r)
+
+    def measure(vals, kind, col):
+        if not vals:
+            return None
+        v = float(np.median(vals)) if kind == "median" else float(np.mean(vals))
+        return float(np.round(v, 1)) if col == "duration" else math.floor((v + 50) / 100) * 100.0
+
+    for key, rows in terms.items():
+        g = got[key]
+        assert g["course_ids"] == sorted({r["course_id"] for r in rows if r["course_id"] is not None})
+        for col in ("duration", "price"):
+            for top in (False, True):
+                vals = [r[col] for r in rows if r[col] is not None and r[col] > 0 and (r["top_school"] or not top)]
+                for kind in ("median", "mean"):
+                    want = measure(vals, kind, col)
+                    have = g[f"{'top' if top else 'all'}_{col}_{kind}"]
+                    assert (have is None and want is None) or abs(have - want) < 1e-9
+
+
+def test_title_skill_profile(spark, root):
+    rows = postings.prepared_postings(spark, root).select("name_part1", "key_skills_name").collect()
+    titles = {}
+    skills = {}
+    for r in rows:
+        if r["name_part1"] is not None:
+            titles[r["name_part1"]] = titles.get(r["name_part1"], 0) + 1
+        for s in r["key_skills_name"] or []:
+            if s is not None:
+                skills[s] = skills.get(s, 0) + 1
+    top_t = {t for t, _ in sorted(titles.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10]}
+    top_s = {s for s, _ in sorted(skills.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:20]}
+    want = {}
+    for t in top_t:
+        occ = {}
+        for r in rows:
+            if r["name_part1"] == t:
+                for s in r["key_skills_name"] or []:
+                    if s in top_s:
+                        occ[s] = occ.get(s, 0) + 1
+        total = sum(occ.values())
+        kept = {s: n for s, n in occ.items() if n * 100.0 / total > 1.5}
+        total2 = sum(kept.values())
+        for s, n in kept.items():
+            want[(t, s)] = (n, n * 100.0 / total2)
+    got = {(r["title"], r["skill"]): (r["occurrences"], r["share_pct"])
+           for r in postings.title_skill_profile(spark, root).collect()}
+    assert set(got) == set(want)
+    for k, (n, share) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - share) < 1e-9
