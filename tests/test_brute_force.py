@@ -310,3 +310,22 @@ def test_title_skill_profile(spark, root):
     assert set(got) == set(want)
     for k, (n, share) in want.items():
         assert got[k][0] == n and abs(got[k][1] - share) < 1e-9
+
+
+def test_one_row_per_matched_course(spark, root):
+    pairs = matching.matching_pairs(spark, root).collect()
+    best = {}
+    for r in pairs:
+        key = (r["name_type"], r["position"], r["course_id"])
+        rank = (-r["all_ratio"], -r["partition_ratio"], -r["title_ratio"],
+                (r["category"] is None, r["category"] or ""), (r["partition"] is None, r["partition"] or ""))
+        if key not in best or rank < best[key][0]:
+            best[key] = (rank, r)
+    want = {k: (v[1]["partition"], v[1]["all_ratio"]) for k, v in best.items()}
+    terms = {(r["name_type"], r["position"]) for r in matching.demand(spark, root).collect()}
+    matched = {(k[0], k[1]) for k in want}
+    for t in terms - matched:
+        want[(t[0], t[1], None)] = (None, None)
+    got = {(r["name_type"], r["position"], r["course_id"]): (r["partition"], r["all_ratio"])
+           for r in matching.catalogue_matching(spark, root).collect()}
+    assert got == want
