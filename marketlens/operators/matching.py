@@ -44,6 +44,25 @@ def normalize_tokens(texts: DataFrame, text: str, tokens: str, vocabulary: DataF
     return texts.select(text).join(normalized, text, "left").select(text, F.coalesce(out, F.lit("")).alias(out))
 
 
+def normalize_both(texts: DataFrame, text: str, tokens: str, stems: DataFrame, lemmas: DataFrame,
+                   stop: list[str]) -> DataFrame:
+    """Stem and lemma strings of every text in one pass over its tokens (see :func:`normalize_tokens`)."""
+    exploded = texts.select(text, F.posexplode(tokens).alias("_pos", "token"))
+    mapped = (
+        exploded.join(stems.withColumnRenamed("form", "_stem"), "token", "left")
+        .join(lemmas.withColumnRenamed("form", "_lemma"), "token", "left")
+        .select(text, "_pos", F.coalesce("_stem", "token").alias("_stem"), F.coalesce("_lemma", "token").alias("_lemma"))
+    )
+    ordered = mapped.groupBy(text).agg(F.sort_array(F.collect_list(F.struct("_pos", "_stem", "_lemma"))).alias("_f"))
+
+    def joined(field: str):
+        return F.array_join(F.array_distinct(drop_stop_tokens(F.transform("_f", lambda s: s[field]), stop)), " ")
+
+    normalized = ordered.select(text, joined("_stem").alias("stem"), joined("_lemma").alias("lemma"))
+    return texts.select(text).join(normalized, text, "left").select(
+        text, F.coalesce("stem", F.lit("")).alias("stem"), F.coalesce("lemma", F.lit("")).alias("lemma"))
+
+
 def stem_vocabulary(texts: DataFrame, tokens: str) -> DataFrame:
     """Distinct tokens with their Snowball stems."""
     ship_package(texts.sparkSession)

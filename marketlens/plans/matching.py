@@ -69,7 +69,9 @@ def normalized_texts(spark: SparkSession, root: str) -> DataFrame:
     """Text, stem and lemma of every demand term and course text (stored stage)."""
 
     def build() -> DataFrame:
-        return term_stems(spark, root).join(term_lemmas(spark, root), "text", "full")
+        tok = term_tokenize(spark, root)
+        lexicon = M.lemma_vocabulary(read_table(spark, root, "lemma_lexicon"))
+        return M.normalize_both(tok, "text", "tokens", M.stem_vocabulary(tok, "tokens"), lexicon, stop_words())
 
     return materialize(spark, work_dir(spark, root, "stages/normalized_texts"), build)
 
