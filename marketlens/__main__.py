@@ -18,6 +18,7 @@ import marketlens.plans
 
 
 def jobs() -> dict:
+    """Job name to function, for every public (spark, root) function of the plan modules."""
     found = {}
     for info in pkgutil.iter_modules(marketlens.plans.__path__):
         module = importlib.import_module(f"marketlens.plans.{info.name}")
@@ -31,6 +32,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="marketlens")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

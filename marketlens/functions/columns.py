@@ -16,6 +16,7 @@ _EDGE_SPACE = r"(?U)\A\s+|\s+\z"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -113,6 +114,7 @@ def is_truthy_flag(c: str | Column) -> Column:
 
 
 def default_if_null(c: str | Column, value) -> Column:
+    """The column, or ``value`` where it is NULL."""
     return F.coalesce(col_of(c), F.lit(value))
 
 

@@ -15,6 +15,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 
 
 class Node:
+    """An element: tag, attributes, children (elements and text) and parent."""
     __slots__ = ("tag", "attrs", "children", "parent")
 
     def __init__(self, tag: str, attrs: dict[str, str], parent: Node | None):
@@ -96,6 +97,7 @@ class _Builder(HTMLParser):
 
 
 def parse(html: str | None) -> Node:
+    """The document tree of one page (an empty tree for NULL or empty text)."""
     b = _Builder()
     if html:
         b.feed(html)

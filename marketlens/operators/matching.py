@@ -71,6 +71,7 @@ def stem_vocabulary(texts: DataFrame, tokens: str) -> DataFrame:
 
 
 def lemma_vocabulary(lexicon: DataFrame) -> DataFrame:
+    """The lexicon as a (token, form) vocabulary."""
     return lexicon.select("token", F.col("lemma").alias("form"))
 
 
@@ -135,6 +136,7 @@ def with_similarity_parts(pairs: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def finish_score(p: DataFrame, r_ab: Column) -> Column:
+    """Final score from the parts: the best ratio, 0 for an empty side, halved for the one-word case."""
     best = F.greatest(F.col("_rIA"), F.col("_rIB"), r_ab)
     best = F.when(F.col("_empty"), F.lit(0.0)).otherwise(best)
     return F.when(F.col("_penalty") & (best == 100.0), best / 2).otherwise(best)
@@ -189,6 +191,7 @@ def blocked_similarity_join(left: DataFrame, right: DataFrame, left_col: str, ri
 
 
 def keep_best(df: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """First row per key under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 

@@ -210,6 +210,7 @@ def incomplete_rows(df: DataFrame, how: str = "all", detail_cols=presets.DETAIL_
 
 
 def is_stub(detail_cols=presets.DETAIL_COLUMNS) -> Column:
+    """True when all detail fields are NULL."""
     return detail_nulls(detail_cols) == len(tuple(detail_cols))
 
 

@@ -14,11 +14,13 @@ from marketlens.sources.writers import write_delimited
 
 
 def site_pages(spark: SparkSession, root: str, site: str, latest: bool = True) -> DataFrame:
+    """Saved pages of one site, the latest fetch of each URL unless ``latest`` is false."""
     pages = read_table(spark, root, "web_pages").filter(F.col("site") == site)
     return X.latest_fetch(pages) if latest else pages
 
 
 def card_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Page rows and card rows of the latest catalogue pages."""
     return X.page_cards(site_pages(spark, root, "catalogue"))
 
 
@@ -108,10 +110,12 @@ COURSE_COLUMNS = ["category", "partition", "course_title", "course_id", "date_be
 
 
 def cleaned_courses(spark: SparkSession, root: str) -> DataFrame:
+    """Typed and cleaned course cards."""
     return clean_courses(course_card_extraction(spark, root))
 
 
 def filtered_courses(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned courses without excluded categories and with plausible prices."""
     return filter_courses(cleaned_courses(spark, root))
 
 

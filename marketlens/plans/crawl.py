@@ -67,6 +67,7 @@ def shard_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_path(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of one of this job's own ledgers."""
     return work_dir(spark, root, f"ledgers/{name}")
 
 

@@ -21,6 +21,7 @@ KEYS = ["date", "search", "area_id", "term", "label"]
 
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One count per series and day (latest snapshot of the day)."""
     return T.load_snapshots(read_table(spark, root, "count_snapshots"))
 
 
@@ -96,6 +97,7 @@ def area_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_long_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Long daily counts with category label, level and category code."""
     long = vacancy_resume_long(spark, root)
     flat = taxonomy_flatten(spark, root).select(
         F.col("kind").alias("_tree"), F.col("id").alias("_id"), F.col("category").alias("_category"),

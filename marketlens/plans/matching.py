@@ -30,6 +30,7 @@ BAND_COLUMNS = ["iqr_05", "iqr_10", "iqr_15", "iqr_20"]
 
 
 def demand(spark: SparkSession, root: str) -> DataFrame:
+    """The ranked demand terms."""
     return postings.demand_terms(spark, root)
 
 
@@ -197,6 +198,7 @@ MATCH_COLUMNS = [*TERM, "course_id", "category", "partition", "course_title", "d
 
 
 def matches(spark: SparkSession, root: str) -> DataFrame:
+    """One row per matched (term, course), plus one NULL row per unmatched term."""
     pairs = matching_pairs(spark, root)
     best = M.keep_best(pairs, ["name_type", "position", "course_id"], [
         F.col("all_ratio").desc(), F.col("partition_ratio").desc(), F.col("title_ratio").desc(),

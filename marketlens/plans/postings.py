@@ -43,6 +43,7 @@ def prepared_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def it_members(spark: SparkSession, root: str) -> DataFrame:
+    """The IT specialization ids of the taxonomy."""
     return P.it_members(read_table(spark, root, "taxonomy"))
 
 
@@ -170,6 +171,7 @@ def skill_fact_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flat_postings(spark: SparkSession, root: str, block_list: DataFrame | None = None) -> DataFrame:
+    """Prepared postings without blocked roles, list columns joined with ``|``."""
     recoded = recoded_postings(spark, root)
     kept = P.exclude_values(recoded, "professional_roles_id", P.blocked_roles(spark, block_list))
     joined = {c: F.array_join(c, "|") for c in ("key_skills_name", "specializations_id", "specializations_name",

@@ -61,11 +61,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists (any Hadoop file system)."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of a folder, sorted; none when it is absent."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -73,6 +75,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a written folder has its success marker."""
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
@@ -116,6 +119,7 @@ def _version_name(number: int) -> str:
 
 
 def version_numbers(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
+    """Version numbers under a versioned root, complete ones only by default."""
     out = []
     for name in list_dirs(spark, root):
         if name.startswith("v") and name[1:].isdigit():

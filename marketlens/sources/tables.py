@@ -8,6 +8,7 @@ from marketlens.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one input table under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -64,6 +64,7 @@ def run_to_completion(stream_writer) -> None:
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of one version of a stream-maintained table."""
     return f"{root}/v{version:06d}"
 
 
