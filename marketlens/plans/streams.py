@@ -31,11 +31,15 @@ def posting_stream_new_keys(spark: SparkSession, root: str, known: DataFrame | N
 def _merge_postings(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = P.with_posting_id(P.valid_shards(batch))
     rows = rows.select("id", *[c for c in P.POSTING_FIELDS], "shard", "fetched_at")
-    if previous is not None:
-        rows = previous.unionByName(rows)
+    if previous is None:
+        return P.consolidate_postings(rows)
     # The kept row is the maximum of a total order, so folding batch by batch
-    # keeps the same row as consolidating all rows at once.
-    return P.consolidate_postings(rows)
+    # keeps the same row as consolidating all rows at once.  Only ids that
+    # arrive in this batch are consolidated again; the rest pass through.
+    ids = rows.select("id").distinct()
+    untouched = previous.join(ids, "id", "left_anti")
+    touched = previous.join(ids, "id", "left_semi")
+    return untouched.unionByName(P.consolidate_postings(touched.unionByName(rows)))
 
 
 def posting_stream_consolidation(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -55,9 +59,14 @@ def _snapshot_order() -> list:
 def _merge_daily(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = batch.withColumn("date", F.to_date("taken_at")).select(*T.SERIES, "date", "label", "counts", "taken_at",
                                                                   "file_name")
-    if previous is not None:
-        rows = previous.unionByName(rows)
-    return K.keep_latest(rows, [*T.SERIES, "date"], _snapshot_order())
+    keys = [*T.SERIES, "date"]
+    if previous is None:
+        return K.keep_latest(rows, keys, _snapshot_order())
+    # Only the (series, day) keys of this batch can change; the rest pass through.
+    touched_keys = rows.select(*keys).distinct()
+    untouched = previous.join(touched_keys, keys, "left_anti")
+    touched = previous.join(touched_keys, keys, "left_semi")
+    return untouched.unionByName(K.keep_latest(touched.unionByName(rows), keys, _snapshot_order()))
 
 
 def snapshot_stream_daily(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
