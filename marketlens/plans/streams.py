@@ -6,7 +6,7 @@ its checkpoint) and returns the table the stream maintains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import extract as X
@@ -81,42 +81,36 @@ def snapshot_stream_daily(spark: SparkSession, root: str, max_files: int | None
 def catalogue_incremental_ingest(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Catalogue section pages ingested as they are saved, each section handled once.
 
-    Sections in the input ``sections_done`` ledger are skipped.  Each batch
-    writes its card rows and its handled URLs under its batch id, so a
-    replayed batch rewrites the same folders and a later batch skips every
-    URL an earlier batch handled.
+    URLs in the input ``sections_done`` ledger (as it was when the job first
+    ran) are removed by a stream-static anti join; every other URL passes
+    once, kept by the stream's de-duplication state in the checkpoint.  Each
+    batch writes its card rows and its handled sections under its batch id,
+    so a replayed batch rewrites the same folders.
     """
     base = work_dir(spark, root, "streams/catalogue")
     cards_root, handled_root = f"{base}/cards", f"{base}/sections_done"
-    done_at_start = K.ledger_keys(read_table(spark, root, "fetch_log"), ["sections_done"], numeric=False, out="url")
     done_path = f"{base}/ledger_at_start"
     if not is_complete(spark, done_path):
-        done_at_start.write.mode("overwrite").parquet(done_path)
-
-    def handled_before(batch_id: int) -> DataFrame:
-        parts = [f"{handled_root}/batch={b}" for b in _batch_ids(spark, handled_root) if b < batch_id]
-        parts = [p for p in parts if is_complete(spark, p)]
-        if not parts:
-            return spark.createDataFrame([], "url string")
-        return spark.read.parquet(*parts).select("url")
+        done = K.ledger_keys(read_table(spark, root, "fetch_log"), ["sections_done"], numeric=False, out="url")
+        done.write.mode("overwrite").parquet(done_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.filter(F.col("site") == "catalogue")
-        pages = pages.join(spark.read.parquet(done_path), "url", "left_anti")
-        pages = pages.join(handled_before(batch_id), "url", "left_anti")
-        w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("html").desc())
-        pages = pages.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-        rows = X.page_cards(pages)
+        rows = X.page_cards(batch)
         rows.write.mode("overwrite").parquet(f"{base}/staging/batch={batch_id}")
         staged = spark.read.parquet(f"{base}/staging/batch={batch_id}")
         sections = staged.groupBy("url").agg(F.bool_or("is_card").alias("c"), F.bool_or("has_breadcrumbs").alias("b"))
-        sections = sections.filter(F.col("c") | F.col("b")).select("url")
+        sections.filter(F.col("c") | F.col("b")).select("url").write.mode("overwrite").parquet(
+            f"{handled_root}/batch={batch_id}")
         staged.filter("is_card").select("url", "course", "course_title", "price", "school").write.mode(
             "overwrite").parquet(f"{cards_root}/batch={batch_id}")
-        sections.write.mode("overwrite").parquet(f"{handled_root}/batch={batch_id}")
 
-    stream = S.read_table_stream(spark, root, "web_pages", max_files)
-    S.run_to_completion(stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint"))
+    pages = S.read_table_stream(spark, root, "web_pages", max_files).filter(F.col("site") == "catalogue")
+    pages = pages.join(spark.read.parquet(done_path), "url", "left_anti").dropDuplicates(["url"])
+    previous = S.use_rocksdb_state(spark)
+    try:
+        S.run_to_completion(pages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint"))
+    finally:
+        S.restore_state_store(spark, previous)
     parts = [f"{cards_root}/batch={b}" for b in _batch_ids(spark, cards_root)]
     parts = [p for p in parts if is_complete(spark, p)]
     if not parts:

@@ -55,6 +55,14 @@ def use_rocksdb_state(spark: SparkSession) -> str | None:
     return previous
 
 
+def restore_state_store(spark: SparkSession, previous: str | None) -> None:
+    """Put back the state-store setting returned by :func:`use_rocksdb_state`."""
+    if previous is None:
+        spark.conf.unset(STATE_STORE)
+    else:
+        spark.conf.set(STATE_STORE, previous)
+
+
 def run_to_completion(stream_writer) -> None:
     """Process all available input, then stop."""
     query = stream_writer.trigger(availableNow=True).start()
@@ -127,10 +135,7 @@ def first_seen(stream: DataFrame, key: str, known: DataFrame | None, out_path: s
             .outputMode("append")
         )
     finally:
-        if previous is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, previous)
+        restore_state_store(spark, previous)
 
 
 def ingest_new_files(spark: SparkSession, src: str, dst: str, checkpoint: str,

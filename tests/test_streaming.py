@@ -97,3 +97,30 @@ def test_date_parts_and_union_defaults(spark):
     b = spark.createDataFrame([(2,)], "id int")
     rows = sorted(union_all(a, b, defaults={"url": "", "counters": 0}).collect())
     assert [tuple(r) for r in rows] == [(1, "x", 5), (2, "", 0)]
+
+
+def test_catalogue_ingest_handles_each_section_once(spark, data_dir):
+    from marketlens.plans import catalogue
+
+    pages = spark.read.schema(TABLES["web_pages"]).parquet(f"{data_dir}/sf0.01/web_pages.parquet")
+    log = spark.read.schema(TABLES["fetch_log"]).parquet(f"{data_dir}/sf0.01/fetch_log.parquet")
+    parts = split(pages, 3)
+    root = write_batches(spark, pages, "web_pages", parts[:2])
+    log.coalesce(1).write.parquet(f"{root}/fetch_log.parquet")
+    streams.catalogue_incremental_ingest(spark, root, max_files=1)
+    parts[2].coalesce(1).write.mode("append").parquet(f"{root}/web_pages.parquet")
+    streams.catalogue_incremental_ingest(spark, root, max_files=1)
+    got = streams.catalogue_incremental_ingest(spark, root, max_files=1)
+    done = {r["item"].strip() for r in log.filter("log = 'sections_done'").collect()}
+    batch = catalogue.card_rows(spark, f"{data_dir}/sf0.01").filter("is_card")
+    want_urls = {r["url"] for r in batch.collect()} - done
+    got_rows = got.collect()
+    assert {r["url"] for r in got_rows} == want_urls
+    per_url = {}
+    for r in got_rows:
+        per_url.setdefault(r["url"], []).append(r["course"])
+    latest = {}
+    for r in batch.collect():
+        latest.setdefault(r["url"], []).append(r["course"])
+    for url, courses in per_url.items():
+        assert len(courses) == len(latest[url])
