@@ -161,19 +161,6 @@ def fill_series(pdf: pd.DataFrame) -> pd.DataFrame:
     return res
 
 
-def impute_series(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Nearest-days estimate of each missing day of one series from observed days only."""
-    pdf = pdf.sort_values("date").reset_index(drop=True)
-    days = _day_numbers(pdf["date"])
-    observed = pdf["observed"].to_numpy(dtype=bool)
-    has = observed & pdf["counts"].notna().to_numpy()
-    kd = days[has]
-    kv = pdf["counts"].to_numpy()[has].astype(float)
-    rows = pdf.loc[~observed, [*SERIES, "date"]].copy()
-    rows["counts"] = [_nearest_estimate(kd, kv, int(d)) for d in days[~observed]]
-    return rows
-
-
 _KEY_SCHEMA = "kind string, search string, area_id bigint, term string, date date"
 
 
@@ -186,10 +173,28 @@ def fill_gaps(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SERIES).applyInPandas(fill_series, f"{_KEY_SCHEMA}, counts bigint, filled boolean")
 
 
-def impute_nearest(rows: DataFrame) -> DataFrame:
-    """Inverse-distance estimate from the four nearest observed days, per missing day."""
-    ship_package(rows.sparkSession)
-    return rows.groupBy(*SERIES).applyInPandas(impute_series, f"{_KEY_SCHEMA}, counts double")
+def impute_nearest(rows: DataFrame, k: int = 4) -> DataFrame:
+    """Inverse-distance estimate from the ``k`` nearest observed days, per missing day.
+
+    Known days are numbered in date order per series.  The ``k`` nearest to a
+    missing day are among the ``k`` known days before it and the ``k`` after
+    it, so each missing row proposes those ``2k`` numbers and an equality
+    join fetches them: the work is linear in the rows, never all pairs of a
+    series.  Ties in distance go to the earlier day.
+    """
+    known = F.col("observed") & F.col("counts").isNotNull()
+    upto = Window.partitionBy(*SERIES).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    r = rows.withColumn("_k", F.sum(known.cast("int")).over(upto))
+    points = r.filter(known).select(*SERIES, F.col("_k").alias("_idx"), F.col("date").alias("_d"),
+                                    F.col("counts").cast("double").alias("_v"))
+    gaps = r.filter(~F.col("observed")).select(*SERIES, "date", "_k")
+    cands = gaps.select(*SERIES, "date", F.explode(F.sequence(F.col("_k") - (k - 1), F.col("_k") + k)).alias("_idx"))
+    near = cands.join(points, [*SERIES, "_idx"]).withColumn("_dist", F.abs(F.datediff("date", "_d")).cast("double"))
+    w = Window.partitionBy(*SERIES, "date").orderBy("_dist", "_d")
+    near = near.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+    est = near.groupBy(*SERIES, "date").agg(
+        (F.sum(F.col("_v") / F.col("_dist")) / F.sum(1.0 / F.col("_dist"))).alias("counts"))
+    return gaps.select(*SERIES, "date").join(est, [*SERIES, "date"], "left")
 
 
 # ----------------------------------------------------------------- alignment
