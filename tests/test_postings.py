@@ -99,3 +99,11 @@ def test_incomplete_rows(spark):
     df = spark.createDataFrame([(1, None, None), (2, "x", None), (3, "x", "y")], "id int, a string, b string")
     assert [r["id"] for r in P.incomplete_rows(df, "all", ["a", "b"]).collect()] == [1]
     assert sorted(r["id"] for r in P.incomplete_rows(df, "any", ["a", "b"]).collect()) == [1, 2]
+
+
+def test_classification_with_a_large_member_set(spark):
+    members = spark.createDataFrame([(str(i),) for i in range(10001)] + [("1.110",)], "member string")
+    df = spark.createDataFrame([(1, ["1.110", "x", "y"]), (2, ["x", "y", "z", "w"]), (3, None), (4, [])],
+                               "id int, specializations_id array<string>")
+    out = {r["id"]: r["is_it"] for r in P.classify_by_tags(df, members).collect()}
+    assert out == {1: True, 2: False, 3: False, 4: True}
