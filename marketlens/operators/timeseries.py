@@ -3,9 +3,9 @@
 A series is identified by ``SERIES`` columns.  Everything runs over all series
 at once.  Window operators are partitioned by series, so a series' days stay
 in one task; a series holds one row per day, so its size is bounded by the
-calendar span, not by the data volume.  Only the recurrences that feed filled
-values into later days (and the regressions of the stationarity test) run as
-per-series pandas functions.
+calendar span, not by the data volume.  Gap filling, whose estimates feed
+later days, is a fold over each series' missing days; only the regressions of
+the stationarity test run as per-series pandas functions.
 """
 
 from __future__ import annotations
@@ -104,73 +104,71 @@ def interpolate_linear(rows: DataFrame) -> DataFrame:
     return r.select(*SERIES, "date", value.alias("counts"))
 
 
-# ----------------------------------------------------------------- per-series recurrences
-
-
-def _nearest_estimate(known_days: np.ndarray, known_vals: np.ndarray, day: int, k: int = 4) -> float | None:
-    """Inverse-distance mean of the ``k`` known days nearest to ``day`` (ties to the earlier day)."""
-    if len(known_days) == 0:
-        return None
-    dist = np.abs(known_days - day)
-    order = np.lexsort((known_days, dist))[:k]
-    d = dist[order].astype(float)
-    v = known_vals[order].astype(float)
-    return float(np.sum(v / d) / np.sum(1.0 / d))
-
-
-def _linear_estimate(known_days: np.ndarray, known_vals: np.ndarray, day: int) -> float | None:
-    """Mean of the nearest known values before and after ``day``, or the only one at an end."""
-    if len(known_days) == 0:
-        return None
-    pos = np.searchsorted(known_days, day)
-    prev_v = known_vals[pos - 1] if pos > 0 else None
-    next_v = known_vals[pos] if pos < len(known_days) else None
-    if prev_v is None:
-        return float(next_v)
-    if next_v is None:
-        return float(prev_v)
-    return (float(prev_v) + float(next_v)) / 2.0
-
-
-def _day_numbers(dates: pd.Series) -> np.ndarray:
-    return (pd.to_datetime(dates).values.astype("datetime64[D]").astype(np.int64))
-
-
-def fill_series(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Gap filling of one series: missing days in date order, each fill known for later days."""
-    pdf = pdf.sort_values("date").reset_index(drop=True)
-    days = _day_numbers(pdf["date"])
-    observed = pdf["observed"].to_numpy(dtype=bool)
-    counts = pdf["counts"].to_numpy(dtype=object)
-    known = {int(d): float(c) for d, c, o in zip(days, counts, observed) if o and c is not None and not pd.isna(c)}
-    out = counts.copy()
-    for i in np.flatnonzero(~observed):
-        kd = np.array(sorted(known), dtype=np.int64)
-        kv = np.array([known[d] for d in kd], dtype=float)
-        lin = _linear_estimate(kd, kv, int(days[i]))
-        knn = _nearest_estimate(kd, kv, int(days[i]))
-        if lin is None or knn is None:
-            out[i] = None
-            continue
-        value = int(round(round((lin + knn) / 2.0, 9)))
-        out[i] = value
-        known[int(days[i])] = float(value)
-    res = pdf[[*SERIES, "date"]].copy()
-    res["counts"] = pd.array([None if v is None or pd.isna(v) else int(v) for v in out], dtype="Int64")
-    res["filled"] = ~observed
-    return res
+# ----------------------------------------------------------------- gap filling
+
 
+_EPOCH = "1970-01-01"
+_POINT = "array<struct<_d:int,_v:double>>"
 
-_KEY_SCHEMA = "kind string, search string, area_id bigint, term string, date date"
+
+def _neighbours(rows: DataFrame, k: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Missing rows with the ``k`` known observations on each side (an equality join on positions)."""
+    known = F.col("observed") & F.col("counts").isNotNull()
+    upto = Window.partitionBy(*SERIES).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    r = rows.withColumn("_k", F.sum(known.cast("int")).over(upto))
+    day = F.datediff(F.col("date"), F.lit(_EPOCH).cast("date"))
+    points = r.filter(known).select(*SERIES, F.col("_k").alias("_idx"), day.alias("_d"),
+                                    F.col("counts").cast("double").alias("_v"))
+    gaps = r.filter(~F.col("observed")).select(*SERIES, "date", day.alias("_g"), "_k")
+    cands = gaps.select(*SERIES, "_g", F.explode(F.sequence(F.col("_k") - (k - 1), F.col("_k") + k)).alias("_idx"))
+    near = cands.join(points, [*SERIES, "_idx"]).groupBy(*SERIES, "_g").agg(
+        F.collect_list(F.struct("_d", "_v")).alias("_pts"))
+    return gaps.select(*SERIES, "date", "_g").join(near, [*SERIES, "_g"], "left"), points
+
+
+def _fill_step(acc, gap):
+    """One day of the recurrence: estimate ``gap`` from observations and earlier fills, then remember it."""
+    pts = F.coalesce(gap["_pts"], F.array().cast(_POINT))
+    g = gap["_g"]
+    before = F.concat(F.filter(pts, lambda p: p["_d"] < g), acc)
+    after = F.filter(pts, lambda p: p["_d"] > g)
+    prev, nxt = F.array_max(before), F.array_min(after)
+    linear = (
+        F.when(prev.isNotNull() & nxt.isNotNull(), (prev["_v"] + nxt["_v"]) / 2)
+        .when(prev.isNotNull(), prev["_v"])
+        .otherwise(nxt["_v"])
+    )
+    # The nearest earlier points are among the last four fills and the observations.
+    recent = F.slice(acc, F.greatest(F.size(acc) - 3, F.lit(1)), 4)
+    scored = F.transform(F.concat(pts, recent),
+                         lambda p: F.struct(F.abs(p["_d"] - g).alias("dist"), p["_d"].alias("d"), p["_v"].alias("v")))
+    top = F.slice(F.array_sort(scored), 1, 4)
+    num = F.aggregate(top, F.lit(0.0), lambda t, p: t + p["v"] / p["dist"])
+    den = F.aggregate(top, F.lit(0.0), lambda t, p: t + 1.0 / p["dist"])
+    nearest = F.when(F.size(top) > 0, num / den)
+    value = F.bround(F.round((linear + nearest) / 2, 9), 0)
+    return F.when(value.isNull(), acc).otherwise(
+        F.concat(acc, F.array(F.struct(g.alias("_d"), value.alias("_v")))))
 
 
 def fill_gaps(rows: DataFrame) -> DataFrame:
     """Fill the NULL rows of :func:`with_missing_rows` by the mean of a linear and a nearest-days estimate.
 
-    Observed rows come back unchanged (``filled`` false), NULL counts included.
+    Days are filled in date order and each fill is known to later days, so
+    the missing days of a series (bounded by the calendar) are folded in
+    order with ``aggregate``; each carries its four nearest observations on
+    either side.  Observed rows come back unchanged (``filled`` false), NULL
+    counts included.
     """
-    ship_package(rows.sparkSession)
-    return rows.groupBy(*SERIES).applyInPandas(fill_series, f"{_KEY_SCHEMA}, counts bigint, filled boolean")
+    gaps, _ = _neighbours(rows)
+    per_series = gaps.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct("_g", "_pts"))).alias("_gaps"))
+    folded = per_series.select(*SERIES, F.aggregate("_gaps", F.array().cast(_POINT), _fill_step).alias("_fills"))
+    fills = folded.select(*SERIES, F.inline("_fills")).select(
+        *SERIES, F.date_add(F.lit(_EPOCH).cast("date"), F.col("_d")).alias("date"), F.col("_v").alias("_fill"))
+    missing = rows.filter(~F.col("observed")).select(*SERIES, "date").join(fills, [*SERIES, "date"], "left")
+    observed = rows.filter("observed").select(*SERIES, "date", "counts", F.lit(False).alias("filled"))
+    return observed.unionByName(
+        missing.select(*SERIES, "date", F.col("_fill").cast("bigint").alias("counts"), F.lit(True).alias("filled")))
 
 
 def impute_nearest(rows: DataFrame, k: int = 4) -> DataFrame:

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 
 from marketlens.operators import timeseries as T
 
@@ -93,10 +92,3 @@ def test_adf_lag_zero_matches_least_squares():
 def test_adf_status_for_short_and_constant_series():
     assert T.adf_test(np.arange(5.0))["status"] == "short"
     assert T.adf_test(np.full(30, 4.0))["status"] == "constant"
-
-
-def test_fill_series_is_plain_pandas():
-    pdf = pd.DataFrame({"kind": "v", "search": "s", "area_id": 1, "term": "a",
-                        "date": pd.to_datetime(["2022-01-01", "2022-01-02", "2022-01-03"]).date,
-                        "counts": [1, None, 3], "observed": [True, False, True]})
-    assert list(T.fill_series(pdf)["counts"]) == [1, 2, 3]
