@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run a job and store its result")
     run.add_argument("job")
     run.add_argument("root", help="folder holding the input tables")
-    run.add_argument("out", help="folder for the result")
+    run.add_argument("out", help="folder for the result; it must not exist yet")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     args = parser.parse_args(argv)
     found = jobs()
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
 
         write_delimited(result, args.out)
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens import presets
 from marketlens.functions.columns import decimal_comma, digits_to_long, strip_ws, url_slug, whole_number
 from marketlens.operators import extract as X
-from marketlens.sources.store import materialize, work_dir
+from marketlens.sources.store import fresh_path, materialize, work_dir
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
 
@@ -152,8 +152,8 @@ def course_catalogue_extraction(spark: SparkSession, root: str) -> DataFrame:
     Writes the course table and the distinct (course_id, course_url) file.
     """
     courses = flagged_courses(spark, root)
-    base = work_dir(spark, root, "exports/courses")
-    courses.write.mode("overwrite").parquet(f"{base}/table")
+    base = fresh_path(spark, root, "exports/courses")
+    courses.write.parquet(f"{base}/table")
     stored = spark.read.parquet(f"{base}/table")
     write_delimited(stored.select("course_id", "course_url").distinct(), f"{base}/course_urls")
     return stored

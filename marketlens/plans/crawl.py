@@ -17,7 +17,7 @@ from marketlens.functions.columns import collapse_ws, whole_number
 from marketlens.operators import keys as K
 from marketlens.operators import postings as P
 from marketlens.plans.postings import master_postings, prepared_postings, shard_rows
-from marketlens.sources.store import append_ledger, read_version, work_dir, write_version
+from marketlens.sources.store import append_ledger, fresh_path, read_version, work_dir, write_version
 from marketlens.sources.tables import read_table
 
 DETAIL = list(presets.DETAIL_COLUMNS)
@@ -126,8 +126,8 @@ def posting_backfill(spark: SparkSession, root: str) -> DataFrame:
     master as a new version.
     """
     updated = backfilled_master(spark, root)
-    staged = work_dir(spark, root, "stages/backfill")
-    updated.write.mode("overwrite").parquet(staged)
+    staged = fresh_path(spark, root, "stages/backfill")
+    updated.write.parquet(staged)
     updated = spark.read.parquet(staged)
     append_ledger(updated.filter("enriched").select(F.col("id").cast("string").alias("item")),
                   ledger_path(spark, root, "postings_backfilled"), "item")

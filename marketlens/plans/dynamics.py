@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import category_number, encode_code
 from marketlens.operators import reshape as R
 from marketlens.operators import timeseries as T
-from marketlens.sources.store import materialize, work_dir
+from marketlens.sources.store import fresh_path, materialize, work_dir
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
 
@@ -120,8 +120,8 @@ def daily_counts_export(spark: SparkSession, root: str) -> DataFrame:
     with integer codes and ``id_cat``) and the mean daily counts file.
     """
     out = labelled_long_counts(spark, root)
-    base = work_dir(spark, root, "exports/daily_counts")
-    out.write.mode("overwrite").parquet(f"{base}/daily")
+    base = fresh_path(spark, root, "exports/daily_counts")
+    out.write.parquet(f"{base}/daily")
     stored = spark.read.parquet(f"{base}/daily")
     write_delimited(stored.filter(F.col("level") == "category").drop("category_id"), f"{base}/category_series")
     leaf_code = F.when(F.col("search") == "specialization", encode_code("term")).otherwise(F.col("term").try_cast("bigint"))

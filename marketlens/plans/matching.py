@@ -19,7 +19,7 @@ from marketlens.functions.text import drop_stop_tokens, stop_words, tokenize
 from marketlens.operators import matching as M
 from marketlens.operators import reshape as R
 from marketlens.plans import catalogue, postings
-from marketlens.sources.store import materialize, work_dir
+from marketlens.sources.store import fresh_path, materialize, work_dir
 from marketlens.session import ship_package
 from marketlens.sources.files import append_snapshot
 from marketlens.sources.tables import read_table
@@ -244,7 +244,7 @@ def match_summary(spark: SparkSession, root: str) -> DataFrame:
     """Matched course ids and duration and price measures per demand term."""
     summary = summarize_matches(matches(spark, root))
     write_delimited(summary.withColumn("course_ids", F.array_join(F.col("course_ids").cast("array<string>"), ",")),
-                    work_dir(spark, root, "exports/match_summary"))
+                    fresh_path(spark, root, "exports/match_summary"))
     return summary
 
 
@@ -272,7 +272,7 @@ def gap_rating(spark: SparkSession, root: str) -> DataFrame:
     Writes the match table, the summary and the rating as ``;``-separated files.
     """
     m = matches(spark, root)
-    base = work_dir(spark, root, "exports/gap_rating")
+    base = fresh_path(spark, root, "exports/gap_rating")
     write_delimited(m, f"{base}/matches")
     write_delimited(summarize_matches(m).withColumn("course_ids", F.array_join(F.col("course_ids").cast("array<string>"), ",")),
                     f"{base}/summary")

@@ -15,7 +15,7 @@ from marketlens.functions.columns import category_number, default_if_null, encod
 from marketlens.operators import postings as P
 from marketlens.operators import profile as A
 from marketlens.operators import reshape as R
-from marketlens.sources.store import materialize, read_version, work_dir, write_version
+from marketlens.sources.store import fresh_path, materialize, read_version, work_dir, write_version
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
 
@@ -165,7 +165,7 @@ def skill_facts(spark: SparkSession, root: str) -> DataFrame:
 def skill_fact_export(spark: SparkSession, root: str) -> DataFrame:
     """Skill facts for the dashboard, also written as a semicolon-separated UTF-8 file."""
     facts = skill_facts(spark, root)
-    path = work_dir(spark, root, "exports/skill_facts")
+    path = fresh_path(spark, root, "exports/skill_facts")
     write_delimited(facts, path)
     return spark.read.schema(facts.schema).csv(path, sep=";", header=True)
 
@@ -188,7 +188,7 @@ def flat_postings(spark: SparkSession, root: str, block_list: DataFrame | None =
 def flat_posting_export(spark: SparkSession, root: str, encoding: str = "utf-8") -> DataFrame:
     """Prepared postings without blocked roles as a flat ``;``-separated file (UTF-8 or windows-1251)."""
     flat = flat_postings(spark, root)
-    path = work_dir(spark, root, f"exports/flat_postings_{encoding}")
+    path = fresh_path(spark, root, f"exports/flat_postings_{encoding}")
     write_delimited(flat, path, encoding=encoding)
     return flat
 

@@ -6,6 +6,8 @@ its checkpoint) and returns the table the stream maintains.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from marketlens.operators import extract as X
 from marketlens.operators import keys as K
 from marketlens.operators import postings as P
 from marketlens.operators import timeseries as T
-from marketlens.sources.store import is_complete, list_dirs, work_dir
+from marketlens.sources.store import is_complete, list_dirs, publish, remove_own, work_dir
 from marketlens.sources.tables import read_table
 from marketlens.streaming import incremental as S
 
@@ -92,17 +94,19 @@ def catalogue_incremental_ingest(spark: SparkSession, root: str, max_files: int
     done_path = f"{base}/ledger_at_start"
     if not is_complete(spark, done_path):
         done = K.ledger_keys(read_table(spark, root, "fetch_log"), ["sections_done"], numeric=False, out="url")
-        done.write.mode("overwrite").parquet(done_path)
+        publish(spark, done, done_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = X.page_cards(batch)
-        rows.write.mode("overwrite").parquet(f"{base}/staging/batch={batch_id}")
-        staged = spark.read.parquet(f"{base}/staging/batch={batch_id}")
+        cards_path, handled_path = f"{cards_root}/batch={batch_id}", f"{handled_root}/batch={batch_id}"
+        if is_complete(spark, cards_path) and is_complete(spark, handled_path):
+            return
+        scratch = f"{base}/scratch-{uuid.uuid4().hex}"
+        X.page_cards(batch).write.parquet(scratch)
+        staged = spark.read.parquet(scratch)
         sections = staged.groupBy("url").agg(F.bool_or("is_card").alias("c"), F.bool_or("has_breadcrumbs").alias("b"))
-        sections.filter(F.col("c") | F.col("b")).select("url").write.mode("overwrite").parquet(
-            f"{handled_root}/batch={batch_id}")
-        staged.filter("is_card").select("url", "course", "course_title", "price", "school").write.mode(
-            "overwrite").parquet(f"{cards_root}/batch={batch_id}")
+        publish(spark, staged.filter("is_card").select("url", "course", "course_title", "price", "school"), cards_path)
+        publish(spark, sections.filter(F.col("c") | F.col("b")).select("url"), handled_path)
+        remove_own(spark, scratch)
 
     pages = S.read_table_stream(spark, root, "web_pages", max_files).filter(F.col("site") == "catalogue")
     pages = pages.join(spark.read.parquet(done_path), "url", "left_anti").dropDuplicates(["url"])

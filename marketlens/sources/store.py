@@ -54,7 +54,8 @@ def work_dir(spark: SparkSession, root: str, job: str) -> str:
     return f"{_working_root(spark)}/{key}/{job}"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -62,13 +63,13 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists (any Hadoop file system)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder, sorted; none when it is absent."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
@@ -79,7 +80,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def _publish(spark: SparkSession, df: DataFrame, target: str) -> bool:
+def publish(spark: SparkSession, df: DataFrame, target: str) -> bool:
     """Write ``df`` to a fresh folder and rename it to ``target``.
 
     Returns False when another writer published ``target`` first; the fresh
@@ -88,8 +89,8 @@ def _publish(spark: SparkSession, df: DataFrame, target: str) -> bool:
     """
     staging = f"{target}.staging-{uuid.uuid4().hex}"
     df.write.parquet(staging)
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, target)
+    fs, src = hadoop_fs(spark, staging)
+    _, dst = hadoop_fs(spark, target)
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
@@ -107,7 +108,7 @@ def materialize(spark: SparkSession, path: str, build) -> DataFrame:
     """
     full = f"{path}-{code_fingerprint()}"
     if not is_complete(spark, full):
-        _publish(spark, build(), full)
+        publish(spark, build(), full)
     return spark.read.parquet(full)
 
 
@@ -139,15 +140,15 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
     if version is not None:
         path = f"{root}/{_version_name(version)}"
         if not is_complete(spark, path):
-            _publish(spark, df, path)
+            publish(spark, df, path)
         return version
     staged = f"{root}/.staging-{uuid.uuid4().hex}"
     df.write.parquet(staged)
-    fs, src = _fs(spark, staged)
+    fs, src = hadoop_fs(spark, staged)
     while True:
         existing = version_numbers(spark, root, complete_only=False)
         version = (existing[-1] + 1) if existing else 1
-        _, dst = _fs(spark, f"{root}/{_version_name(version)}")
+        _, dst = hadoop_fs(spark, f"{root}/{_version_name(version)}")
         if not fs.exists(dst) and fs.rename(src, dst):
             return version
 
@@ -162,15 +163,16 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.parquet(f"{root}/{_version_name(version)}")
 
 
-def write_checkpointed(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting the lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def fresh_path(spark: SparkSession, root: str, job: str) -> str:
+    """A new, unused folder below the job's working folder (one per run; nothing is overwritten)."""
+    return f"{work_dir(spark, root, job)}/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
 
-def fresh_path(spark: SparkSession, root: str, job: str) -> str:
-    """A new, unused folder below the job's working folder."""
-    return f"{work_dir(spark, root, job)}/run-{time.time_ns()}"
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the caller created earlier in the same run."""
+    fs, jpath = hadoop_fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
 
 
 # ---------------------------------------------------------------- ledgers

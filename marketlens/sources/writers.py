@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";", encoding: str = "utf-8") -> None:
-    """Write a delimited file set with a header, replacing an earlier export at ``path``.
+    """Write a delimited file set with a header to ``path``, which must not exist yet.
 
     ``windows-1251`` needs ``spark.sql.legacy.javaCharsets=true``; it is set
     on the session for that write only.
@@ -18,7 +18,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", encoding: str = "u
         spark.conf.set(key, "true")
     try:
         (
-            df.write.mode("overwrite")
+            df.write.mode("errorifexists")
             .option("header", True)
             .option("sep", sep)
             .option("encoding", encoding)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.schemas import TABLES
-from marketlens.sources.store import is_complete, path_exists
+from marketlens.sources.store import is_complete, path_exists, publish
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -93,7 +93,7 @@ def merge_versions(stream: DataFrame, store: str, checkpoint: str,
         previous = spark.read.parquet(prev_path) if batch_id > 0 and is_complete(spark, prev_path) else None
         if batch_id > 0 and previous is None:
             previous = _latest_before(spark, store, batch_id)
-        merge(previous, batch).write.mode("overwrite").parquet(target)
+        publish(spark, merge(previous, batch), target)
 
     run_to_completion(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
 

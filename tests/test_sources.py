@@ -89,9 +89,10 @@ def test_saved_html_pages(spark):
 
 def test_write_by_key_replaces_only_present_keys(spark):
     path = tempfile.mkdtemp(prefix="bykey-") + "/shards"
-    files.write_by_key(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), path, "k")
+    files.write_by_key(spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2")], "k int, v string"), path, "k")
     files.write_by_key(spark.createDataFrame([(2, "c")], "k int, v string"), path, "k")
-    assert sorted((r.k, r.v) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "c")]
+    got = sorted((r.k, r.v) for r in files.read_by_key(spark, path, "k").collect())
+    assert got == [(1, "a"), (2, "c")]
     assert sorted(files.stored_keys(spark, path, "k")) == ["1", "2"]
 
 
