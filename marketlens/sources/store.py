@@ -149,8 +149,12 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
         existing = version_numbers(spark, root, complete_only=False)
         version = (existing[-1] + 1) if existing else 1
         _, dst = hadoop_fs(spark, f"{root}/{_version_name(version)}")
-        if not fs.exists(dst) and fs.rename(src, dst):
+        if fs.exists(dst):
+            continue  # another writer took this number; try the next one
+        if fs.rename(src, dst):
             return version
+        if not fs.exists(dst):
+            raise OSError(f"could not publish {staged} as {root}/{_version_name(version)}")
 
 
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
