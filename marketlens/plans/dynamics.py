@@ -81,6 +81,17 @@ def vacancy_resume_long(spark: SparkSession, root: str) -> DataFrame:
     return T.long_counts(filled, T.align_kinds(filled, KEYS), KEYS)
 
 
+def resumes_per_vacancy(spark: SparkSession, root: str) -> DataFrame:
+    """Daily resumes per vacancy of each search term: how many job seekers compete for one opening.
+
+    NULL where a side is missing or there are no vacancies that day.
+    """
+    aligned = vacancy_resume_alignment(spark, root)
+    ratio = F.try_divide(F.col("resume_counts").cast("double"), F.col("vacancy_counts").cast("double"))
+    return aligned.select(*KEYS, "vacancy_counts", "resume_counts",
+                          F.when(F.col("vacancy_counts") > 0, ratio).alias("resumes_per_vacancy"))
+
+
 def mean_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Mean daily vacancy and resume count of each series."""
     return T.mean_counts(filled_daily(spark, root))
@@ -319,3 +330,9 @@ SELECT t.kind, t.search, t.area_id, t.term, t.date, t.counts, t.trend, p.m - pm.
        CASE WHEN t.trend IS NOT NULL THEN t.counts - t.trend - (p.m - pm.mm) END AS resid
 FROM t JOIN p USING (kind, search, area_id, term, phase) JOIN pm USING (kind, search, area_id, term)
 """
+
+RESUMES_PER_VACANCY_SQL = f"""
+SELECT *, CASE WHEN vacancy_counts > 0 THEN CAST(resume_counts AS DOUBLE) / vacancy_counts END
+         AS resumes_per_vacancy
+FROM ({VACANCY_RESUME_ALIGNMENT_SQL})
+"""
