@@ -21,18 +21,21 @@ KEYS = ["date", "search", "area_id", "term", "label"]
 
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    """One count per series and day (latest snapshot of the day)."""
-    return T.load_snapshots(read_table(spark, root, "count_snapshots"))
+    """One count per series and day, the latest snapshot of the day (stored stage)."""
+    return materialize(spark, work_dir(spark, root, "stages/daily"),
+                       lambda: T.load_snapshots(read_table(spark, root, "count_snapshots")))
 
 
 def snapshot_load(spark: SparkSession, root: str, terms: list[str] | None = None) -> DataFrame:
     """One daily count per series, keeping the latest snapshot of each day."""
-    return T.load_snapshots(read_table(spark, root, "count_snapshots"), terms)
+    if terms is not None:
+        return T.load_snapshots(read_table(spark, root, "count_snapshots"), terms)
+    return daily_counts(spark, root)
 
 
 def missing_snapshot_days(spark: SparkSession, root: str, scope: str = "table") -> DataFrame:
     """Days without any snapshot, crossed with every series: the gap-filling work list."""
-    return T.missing_dates(T.series_days(read_table(spark, root, "count_snapshots")), scope)
+    return T.missing_dates(daily_counts(spark, root).select(*T.SERIES, "date"), scope)
 
 
 def _gap_rows(spark: SparkSession, root: str) -> DataFrame:
