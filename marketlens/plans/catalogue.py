@@ -20,8 +20,9 @@ def site_pages(spark: SparkSession, root: str, site: str, latest: bool = True) -
 
 
 def card_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Page rows and card rows of the latest catalogue pages."""
-    return X.page_cards(site_pages(spark, root, "catalogue"))
+    """Page rows and card rows of the latest catalogue pages (stored stage: pages are parsed once)."""
+    return materialize(spark, work_dir(spark, root, "stages/cards"),
+                       lambda: X.page_cards(site_pages(spark, root, "catalogue")))
 
 
 CARD_COLUMNS = ["url", "category", "partition", "course_title", *X.CARD_ATTRIBUTES, "discount", "course_url"]
