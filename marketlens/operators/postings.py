@@ -192,6 +192,7 @@ def prepare_postings(master: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
         .transform(parse_posting_times)
         .transform(project_names)
         .withColumn("professional_roles_id", whole_number(F.get(F.col("professional_roles"), 0).getField("id")))
+        .withColumn("employer_id", whole_number(F.col("employer").getField("id")))
     )
     return out.select(*PREPARED_COLUMNS, *keep)
 

@@ -247,12 +247,10 @@ def date_buckets(postings: DataFrame, key: str, date: str, facet: str, end, days
 def adaptive_date_buckets(spark: SparkSession, root: str, days: int = presets.QUERY_WINDOW_DAYS,
                           cap: int = presets.POSTINGS_PER_QUERY_CAP) -> DataFrame:
     """Each employer's postings cut into date buckets of at most ``cap`` postings."""
-    emp = P.decode_nested(master_postings(spark, root).select("id", "employer"), ["employer"]).select(
-        "id", whole_number(F.col("employer.id")).alias("employer_id"))
-    prepared = prepared_postings(spark, root).select("id", F.to_date("published_at").alias("pub_date"),
+    prepared = prepared_postings(spark, root).select("employer_id", F.to_date("published_at").alias("pub_date"),
                                                      "experience_name")
     end = prepared.agg(F.max("pub_date")).scalar()
-    rows = prepared.join(emp, "id").filter(F.col("employer_id").isNotNull())
+    rows = prepared.filter(F.col("employer_id").isNotNull())
     out = date_buckets(rows, "employer_id", "pub_date", "experience_name", end, days, cap)
     return out.select("employer_id", "date_from", "date_to", "experience_name", "postings")
 

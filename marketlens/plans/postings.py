@@ -36,9 +36,10 @@ def master_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepared_postings(spark: SparkSession, root: str) -> DataFrame:
-    """The clean posting table (stored stage, nested types intact)."""
+    """The clean posting table (stored stage, nested types intact), plus the employer id for fetch planning."""
     return materialize(
-        spark, work_dir(spark, root, "stages/prepared"), lambda: P.prepare_postings(master_postings(spark, root))
+        spark, work_dir(spark, root, "stages/prepared"),
+        lambda: P.prepare_postings(master_postings(spark, root), keep=["employer_id"]),
     )
 
 
@@ -119,7 +120,7 @@ def posting_id_repair(spark: SparkSession, root: str) -> DataFrame:
 
 def posting_preparation(spark: SparkSession, root: str) -> DataFrame:
     """The clean posting table that all posting analytics read."""
-    return prepared_postings(spark, root)
+    return prepared_postings(spark, root).select(*P.PREPARED_COLUMNS)
 
 
 def it_posting_classification(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +205,7 @@ def salary_bounds_long(spark: SparkSession, root: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type, filled, null and distinct counts of every prepared column."""
-    return A.profile_columns(prepared_postings(spark, root))
+    return A.profile_columns(prepared_postings(spark, root).select(*P.PREPARED_COLUMNS))
 
 
 def salary_describe(spark: SparkSession, root: str) -> DataFrame:
