@@ -164,8 +164,7 @@ def similarity_join(left: DataFrame, right: DataFrame, left_col: str, right_col:
     if small.limit(max_left + 1).count() > max_left:
         raise ValueError(f"similarity_join broadcasts the left side; it has more than {max_left} values, "
                          "use blocked_similarity_join")
-    pairs = F.broadcast(small).crossJoin(right.select(right_col).distinct().repartition(
-        left.sparkSession.sparkContext.defaultParallelism))
+    pairs = F.broadcast(small).crossJoin(right.select(right_col).distinct().hint("rebalance"))
     p = with_similarity_parts(pairs, left_col, right_col)
     cut = threshold - 0.5
     native_ok = F.greatest("_rIA", "_rIB") >= cut

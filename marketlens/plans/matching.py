@@ -119,8 +119,9 @@ def _field_matches(terms: DataFrame, values: DataFrame, field: str, prefix: str,
     spark = terms.sparkSession
     ship_package(spark)
     floor = 2 * threshold - 100 - 0.5
-    values = _with_words(values, [f"{prefix}_stem", f"{prefix}_lemma"]).repartition(
-        spark.sparkContext.defaultParallelism)
+    # Let adaptive execution size the partitions: few tasks for a small
+    # catalogue, evenly split ones for a large catalogue.
+    values = _with_words(values, [f"{prefix}_stem", f"{prefix}_lemma"]).hint("rebalance")
     pairs = F.broadcast(terms).crossJoin(values)
     ub_s = M.score_upper_bound_tokens(F.col("_w_t_stem"), F.col(f"_w_{prefix}_stem"))
     ub_l = M.score_upper_bound_tokens(F.col("_w_t_lemma"), F.col(f"_w_{prefix}_lemma"))
