@@ -51,6 +51,7 @@ def response_triage(spark: SparkSession, root: str) -> DataFrame:
 def shard_audit(spark: SparkSession, root: str) -> DataFrame:
     """Each posting shard flagged as undersized, doubtful or incomplete."""
     raw = read_table(spark, root, "postings_raw")
+
     def blank(c: str):
         return F.col(c).isNull() | (F.col(c) == "")
 
