@@ -206,6 +206,8 @@ def build_manifest(assets: DataFrame) -> DataFrame:
     """
     cd = F.col("content_disposition")
     from_cd = F.regexp_extract(cd, r"""filename\*?=\s*"?([^";]+)"?""", 1)
+    # The extended form carries a charset and language before the name: UTF-8''name.
+    from_cd = F.regexp_replace(from_cd, r"\A[A-Za-z0-9_-]+'[^']*'", "")
     name = F.when(cd.isNotNull() & (from_cd != ""), from_cd).otherwise(url_slug("url"))
     subtype = F.trim(F.substring_index(F.substring_index(F.col("content_type"), ";", 1), "/", -1))
     name = F.when(~name.contains("."), F.concat(name, F.lit("."), subtype)).otherwise(name)

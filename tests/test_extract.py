@@ -90,11 +90,13 @@ def test_manifest_and_rewrite(spark):
         ("https://cdn.test/c/pic.png", "image/png", None, 20),
         ("https://cdn.test/a/pic.png?x=1", "image/png", 'attachment; filename="big%20one.png"', 5),
         ("https://cdn.test/v/clip", "video/mp4", None, None),
+        ("https://cdn.test/x/doc", "application/pdf", "attachment; filename*=UTF-8''%D1%84.pdf", 3),
     ], "url string, content_type string, content_disposition string, content_length bigint")
     names = {r["url"]: r["local_name"] for r in build_manifest(assets).collect()}
     assert names["https://cdn.test/a/pic.png"] == "pic.png"
     assert names["https://cdn.test/b/pic.png"].endswith("_pic.png") and names["https://cdn.test/b/pic.png"] != "20_pic.png"
     assert names["https://cdn.test/a/pic.png?x=1"] == "big one.png" and names["https://cdn.test/v/clip"] == "clip.mp4"
+    assert names["https://cdn.test/x/doc"] == "ф.pdf"
     assert len(set(names.values())) == len(names)
     out = rewrite_links(pages(spark, ("l", LESSON)), build_manifest(assets)).first()["html"]
     assert 'src="files/big one.png"' in out and "<p>files/pic.png</p>" in out and "HTTP://cdn.test/run.js" in out
