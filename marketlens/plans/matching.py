@@ -272,8 +272,10 @@ def gap_rating(spark: SparkSession, root: str) -> DataFrame:
 
     Writes the match table, the summary and the rating as ``;``-separated files.
     """
-    m = matches(spark, root)
     base = fresh_path(spark, root, "exports/gap_rating")
+    # The match table is computed once; the three exports read it.
+    matches(spark, root).write.parquet(f"{base}/match_table")
+    m = spark.read.parquet(f"{base}/match_table")
     write_delimited(m, f"{base}/matches")
     write_delimited(summarize_matches(m).withColumn("course_ids", F.array_join(F.col("course_ids").cast("array<string>"), ",")),
                     f"{base}/summary")
