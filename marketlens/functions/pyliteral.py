@@ -19,8 +19,6 @@ from marketlens.functions.columns import col_of, strip_ws
 
 # A single-quoted string, a double-quoted string, or a run of unquoted text.
 _PIECES = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++"""
-# \xNN escapes (not preceded by an odd number of backslashes) become \u00NN.
-_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x"
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -31,14 +29,35 @@ _JSON_OPTIONS = {
 _CORRUPT = "_undecodable"
 
 
+# Inside a quoted piece: a long escape, a hex escape, any other escape, or plain text.
+_ESCAPES = r"\\U[0-9a-fA-F]{8}|\\x[0-9a-fA-F]{2}|\\[\s\S]|[^\\]+"
+
+
+def _json_escape(token: Column) -> Column:
+    """One token of a quoted piece in JSON form: ``\\xNN`` is ``\\u00NN``, ``\\UXXXXXXXX`` a surrogate pair."""
+    code = F.conv(F.substring(token, 3, 8), 16, 10).cast("bigint") - 0x10000
+    high = F.lit(0xD800) + F.shiftright(code, 10)
+    low = F.lit(0xDC00) + code.bitwiseAND(F.lit(0x3FF))
+    return (
+        F.when(token.startswith("\\U") & (F.length(token) == 10),
+               F.format_string("\\u%04X\\u%04X", high.cast("int"), low.cast("int")))
+        .when(token.startswith("\\x") & (F.length(token) == 4), F.concat(F.lit("\\u00"), F.substring(token, 3, 2)))
+        .otherwise(token)
+    )
+
+
+def _quoted_to_json(p: Column) -> Column:
+    tokens = F.regexp_extract_all(p, F.lit(_ESCAPES), 0)
+    return F.when(F.instr(p, "\\") > 0, F.array_join(F.transform(tokens, _json_escape), "")).otherwise(p)
+
+
 def literal_to_json(c: str | Column) -> Column:
     """Rewrite Python-literal text into text that Spark's JSON reader accepts."""
     pieces = F.regexp_extract_all(col_of(c), F.lit(_PIECES), 0)
     fixed = F.transform(
         pieces,
-        lambda p: F.when(
-            p.startswith("'") | p.startswith('"'), F.regexp_replace(p, _HEX_ESCAPE, r"$1\\u00")
-        ).otherwise(F.regexp_replace(F.lower(p), r"\bnone\b", "null")),
+        lambda p: F.when(p.startswith("'") | p.startswith('"'), _quoted_to_json(p))
+        .otherwise(F.regexp_replace(F.lower(p), r"\bnone\b", "null")),
     )
     return F.array_join(fixed, "")
 

@@ -37,3 +37,24 @@ def test_long_cyrillic_text(spark):
     text = "Ж" * 100000
     out = decode(spark, [f"{{'name': '{text}'}}"], schemas.NAME_ONLY)
     assert out[0]["name"] == text
+
+
+def test_repr_round_trip_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    schema = StructType([StructField("id", StringType()), StructField("name", StringType())])
+    # Made-up values: arbitrary text, including quotes, backslashes and keyword-like words.
+    texts = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40) | st.sampled_from(
+        ["None of True", "it's", 'say "hi"', "a\\b", "False", "\xa0x\n", "Ж'\"", "{'x': None}"])
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.tuples(texts, st.one_of(st.none(), texts)), min_size=1, max_size=20))
+    def check(values):
+        cells = [(repr({"id": a, "name": b, "extra": [1, None, True]}),) for a, b in values]
+        got = spark.createDataFrame(cells, "v string").select(decode_literal(F.col("v"), schema).alias("d")).collect()
+        assert [(r["d"]["id"], r["d"]["name"]) for r in got] == values
+
+    check()
