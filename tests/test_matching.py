@@ -84,3 +84,23 @@ def test_normalize_tokens_keeps_first_forms(spark):
     out = {r[0]: r[1] for r in M.normalize_tokens(texts, "text", "tokens", vocab, stop_words(), "stem").collect()}
     assert out == {"t": "аналитик sql", "e": ""}
     assert F is not None
+
+
+def test_pruning_never_drops_a_pair_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up texts over the alphabets the catalogue and titles use.
+    alphabet = "abcsqlабвгдежз 0123+#.-()/,"
+    texts = st.text(alphabet=alphabet, max_size=25)
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(texts, min_size=1, max_size=6, unique=True), st.lists(texts, min_size=1, max_size=12, unique=True))
+    def check(patterns, targets):
+        left = spark.createDataFrame([(p,) for p in patterns], "pattern string")
+        right = spark.createDataFrame([(t,) for t in targets], "text string")
+        got = {(r[0], r[1]): r[2] for r in M.similarity_join(left, right, "pattern", "text", 60).collect()}
+        want = {(p, t): M.token_set_score(p, t) for p in patterns for t in targets if M.token_set_score(p, t) >= 60}
+        assert got == want
+
+    check()
