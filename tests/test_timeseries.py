@@ -92,3 +92,45 @@ def test_adf_lag_zero_matches_least_squares():
 def test_adf_status_for_short_and_constant_series():
     assert T.adf_test(np.arange(5.0))["status"] == "short"
     assert T.adf_test(np.full(30, 4.0))["status"] == "constant"
+
+
+def _fill_by_hand(known, gaps):
+    """The gap rule written directly: fills in date order, each fill known afterwards."""
+    known = dict(known)
+    out = {}
+    for g in sorted(gaps):
+        if not known:
+            out[g] = None
+            continue
+        days = sorted(known)
+        before = [d for d in days if d < g]
+        after = [d for d in days if d > g]
+        if before and after:
+            lin = (known[before[-1]] + known[after[0]]) / 2
+        else:
+            lin = known[before[-1]] if before else known[after[0]]
+        near = sorted(days, key=lambda d: (abs(d - g), d))[:4]
+        knn = sum(known[d] / abs(d - g) for d in near) / sum(1 / abs(d - g) for d in near)
+        value = int(round(round((lin + knn) / 2, 9)))
+        out[g] = value
+        known[g] = float(value)
+    return out
+
+
+def test_gap_fill_matches_the_rule_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.lists(st.tuples(st.integers(1, 40), st.integers(0, 500)), min_size=1, max_size=15, unique_by=lambda x: x[0]),
+           st.sets(st.integers(1, 45), min_size=1, max_size=10))
+    def check(observed, gaps):
+        gaps = sorted(gaps - {d for d, _ in observed})
+        if not gaps:
+            return
+        rows = series_rows(spark, observed, gaps)
+        got = {(r["date"] - dt.date(2022, 6, 1)).days + 1: r["counts"]
+               for r in T.fill_gaps(rows).filter("filled").collect()}
+        assert got == _fill_by_hand({d: float(v) for d, v in observed}, gaps)
+
+    check()
