@@ -169,7 +169,10 @@ def similarity_join(left: DataFrame, right: DataFrame, left_col: str, right_col:
     cut = threshold - 0.5
     native_ok = F.greatest("_rIA", "_rIB") >= cut
     p = p.filter(~F.col("_empty") & (native_ok | (F.col("_bound") >= cut)))
-    p = p.withColumn("_rAB", F.when(F.col("_bound") >= cut, _ratio_udf("_A", "_B")).otherwise(F.lit(0.0)))
+    # A Python UDF runs on every row it sees, so rows that cannot need the LCS
+    # pass NULLs, which it scores as 0 without work.
+    need = F.col("_bound") >= cut
+    p = p.withColumn("_rAB", _ratio_udf(F.when(need, F.col("_A")), F.when(need, F.col("_B"))))
     p = p.withColumn(out, finish_score(p, F.col("_rAB"))).filter(F.col(out) >= threshold)
     return p.select(left_col, right_col, out)
 
