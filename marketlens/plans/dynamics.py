@@ -339,3 +339,17 @@ SELECT *, CASE WHEN vacancy_counts > 0 THEN CAST(resume_counts AS DOUBLE) / vaca
          AS resumes_per_vacancy
 FROM ({VACANCY_RESUME_ALIGNMENT_SQL})
 """
+
+VACANCY_RESUME_LONG_SQL = f"""
+SELECT f.kind, f.date, f.search, f.area_id, f.term, f.label, a.vacancy_counts, a.resume_counts
+FROM ({_FILLED_WITH_LABELS_SQL}) f LEFT JOIN ({VACANCY_RESUME_ALIGNMENT_SQL}) a
+  ON f.date IS NOT DISTINCT FROM a.date AND f.search IS NOT DISTINCT FROM a.search
+ AND f.area_id IS NOT DISTINCT FROM a.area_id AND f.term IS NOT DISTINCT FROM a.term
+ AND f.label IS NOT DISTINCT FROM a.label
+"""
+
+DAILY_COUNTS_EXPORT_SQL = f"""
+SELECT l.*, CASE WHEN l.search <> 'text' THEN t.category END AS category,
+       CASE WHEN l.search <> 'text' THEN CASE WHEN t.is_category THEN 'category' ELSE 'leaf' END END AS level
+FROM ({VACANCY_RESUME_LONG_SQL}) l LEFT JOIN ({TAXONOMY_FLATTEN_SQL}) t ON t.kind = l.search AND t.id = l.term
+"""
