@@ -593,3 +593,39 @@ SELECT f.experience_name, f.n, f.q1, f.median, f.q3,
        count(*) FILTER (WHERE v.x < f.lo OR v.x > f.hi) AS outliers
 FROM f JOIN v USING (experience_name) GROUP BY f.experience_name, f.n, f.q1, f.median, f.q3
 """
+
+_PREPARED_SPECS_SQL = f"""
+WITH m AS ({POSTING_CONSOLIDATION_SQL}),
+s AS (
+  SELECT id, CASE WHEN regexp_matches(specializations, '{_BLANK_RE}') THEN NULL ELSE specializations END AS spec
+  FROM m),
+i AS (
+  SELECT id, CASE WHEN regexp_matches(trim(spec), '^\\[.*\\]$')
+                  THEN list_sort(regexp_extract_all(spec, '[''"]id[''"]: [''"]([^''"]*)[''"]', 1)) END AS ids
+  FROM s)
+SELECT c.id, CASE WHEN len(i.ids) = 0 THEN NULL ELSE i.ids END AS specializations_id
+FROM ({_PREPARED_CORE_SQL}) c JOIN i USING (id)
+"""
+
+_IT_MEMBERS_SQL = """
+SELECT c.id AS member FROM (SELECT unnest(children) AS c FROM taxonomy WHERE kind = 'specialization' AND id = '1')
+UNION SELECT unnest(['1', '12.92', '14.91', '15.93', '8.356', '9.94'])
+"""
+
+IT_POSTING_CLASSIFICATION_SQL = f"""
+WITH p AS ({_PREPARED_SPECS_SQL}), mem AS (SELECT list(member) AS ms FROM ({_IT_MEMBERS_SQL}))
+SELECT id, CASE WHEN specializations_id IS NULL THEN false
+                ELSE len(list_filter(specializations_id, lambda x: list_contains(ms, x))) >= len(specializations_id) / 3.0
+                  OR len(list_filter(specializations_id, lambda x: list_contains(ms, x))) > 1 END AS is_it
+FROM p, mem
+"""
+
+IT_TAG_RECODING_SQL = f"""
+WITH p AS ({_PREPARED_SPECS_SQL}), c AS ({IT_POSTING_CLASSIFICATION_SQL}),
+r AS (SELECT MAP {{'3.328': '1.327', '5.27': '1.25', '8.356': '1.110', '9.94': '1.89', '12.92': '1.89',
+                 '15.389': '1.225', '15.93': '1.89', '20.233': '1.274', '25.381': '1.82'}} AS m)
+SELECT p.id, CASE WHEN c.is_it THEN list_sort(list_distinct(list_transform(p.specializations_id,
+                    lambda x: coalesce(r.m[x], x))))
+                  ELSE p.specializations_id END AS specializations_id
+FROM p JOIN c USING (id), r
+"""
