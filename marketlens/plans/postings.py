@@ -629,3 +629,15 @@ SELECT p.id, CASE WHEN c.is_it THEN list_sort(list_distinct(list_transform(p.spe
                   ELSE p.specializations_id END AS specializations_id
 FROM p JOIN c USING (id), r
 """
+
+EXCLUDED_ROLE_FILTER_SQL = f"""
+WITH m AS ({POSTING_CONSOLIDATION_SQL}),
+r AS (
+  SELECT id, TRY_CAST(TRY_CAST(trim(regexp_extract(
+           CASE WHEN regexp_matches(trim(professional_roles), '^\\[.*\\]$') THEN professional_roles END,
+           '^\\[\\{{[''"]id[''"]: [''"]([^''"]*)[''"]', 1)) AS DECIMAL(38,10)) AS BIGINT) AS professional_roles_id
+  FROM m)
+SELECT c.id, r.professional_roles_id FROM ({_PREPARED_CORE_SQL}) c JOIN r USING (id)
+WHERE r.professional_roles_id IS NULL
+   OR r.professional_roles_id NOT IN (128, 86, 55, 41, 115, 141, 103, 4, 85, 97, 5, 17, 21)
+"""
