@@ -13,10 +13,9 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node's larger neighbours,
     then its smaller ones, are linked to the smallest neighbour.  Rounds grow
-    with the logarithm of the longest path; each one is stored.  An edge from a
-    node to itself keeps the node; no edges give no rows.
+    with the logarithm of the longest path; each one is stored.  Edges from a
+    node to itself are ignored; no edges give no rows.
     """
-    loops = edges.where("a = b").select("a").distinct()
     now, before = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges"), None
     while True:
         digest = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003), F.sum("b")).first()
@@ -31,7 +30,5 @@ def components(edges: DataFrame) -> DataFrame:
         linked = small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         now = stored(linked.unionByName(least.withColumnRenamed("m", "b")).distinct(), "edges")
     children = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).unionByName(
-        loops.select(F.col("a").alias("node"), F.col("a").alias("component"))
-    )
-    return children.unionByName(roots.distinct().join(children.select("node"), "node", "left_anti"))
+    roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return children.unionByName(roots)
