@@ -36,7 +36,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     ship_package(spark)
     path = fresh_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 

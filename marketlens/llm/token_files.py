@@ -28,37 +28,71 @@ from marketlens.llm.frames import fresh_folder, stored
 from marketlens.session import ship_package
 
 LENGTH, BATCH = 2_048, 64
-#: Pieces of text whose ids a Python worker remembers; about 100 MB.
-REMEMBERED = 600_000
+#: Pieces of text whose ids a Python worker remembers; about 200 MB.
+REMEMBERED = 1_000_000
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
+class _Spaced(Exception):
+    """A piece has white space at an end, so a text can't be cut at each space."""
+
+
+class _Alphabet(dict):
+    """How a byte-level tokenizer writes each character."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, character: str) -> str:
+        value = self[character] = "".join(unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(character))
+        return value
+
+
 class Encoder(dict):
     """Ids of texts as the tokenizer gives them, remembered for pieces between single spaces.
 
     A byte-level tokenizer never joins what lies on both sides of a space
-    between two words, so pieces can be encoded apart.  Texts that hold one of
-    the tokenizer's special strings, and tokenizers of other kinds, are encoded
-    whole.
+    between two words, so pieces can be encoded apart.  Keys are pieces without
+    the space before them; a piece without one has a space as a prefix of its
+    key.  Texts that hold one of the tokenizer's special strings, and tokenizers
+    of other kinds, are encoded whole.
     """
 
     def __init__(self, source: str):
         self.tokenizer = Tokenizer.from_str(source)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model, self.alphabet = self.tokenizer.model, _Alphabet(self.tokenizer)
         self.in_pieces = self.tokenizer.normalizer is None and type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = [t.id for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece) for t in self.tokenizer.model.tokenize(part)]
-        value = np.array(ids, self.kind).tobytes()
+    def _ids(self, piece: str) -> bytes:
+        space, letters = (" ", piece[1:]) if piece[:1] == " " else ("", piece)
+        if letters.isalpha():  # one word is one unit for the tokenizer's model
+            units = ["".join(map(self.alphabet.__getitem__, space + letters))]
+        else:
+            units = [unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)]
+        return np.array([t.id for unit in units for t in self.model.tokenize(unit)], self.kind).tobytes()
+
+    def __missing__(self, key: str) -> bytes:
+        piece = key[1:] if key[:1] == " " else f" {key}"
+        if not key.strip() or key[-1].isspace() or key.lstrip(" ")[0].isspace():
+            raise _Spaced
+        if key[-1] in ".," and key[:-1].strip().isalpha():  # a unit of its own after a word
+            value = self[key[:-1]] + self[f" {key[-1]}"]
+        else:
+            value = self._ids(piece)
         if len(self) < REMEMBERED:
-            self[piece] = value
+            self[key] = value
         return value
 
     def encode(self, text: str) -> bytes:
         if not self.in_pieces or any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
-        return b"".join(map(self.__getitem__, _CUT.split(text)))
+        try:
+            first, *rest = text.split(" ")
+            return self[f" {first}"] + b"".join(map(self.__getitem__, rest))
+        except _Spaced:
+            return b"".join(map(self._ids, _CUT.split(text)))
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
