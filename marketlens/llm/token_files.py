@@ -14,6 +14,7 @@ import posixpath
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,8 @@ from marketlens.llm.frames import fresh_folder, stored
 from marketlens.session import ship_package
 
 LENGTH, BATCH = 2_048, 64
-#: Pieces of text whose ids a Python worker remembers; about 200 MB.
-REMEMBERED = 1_000_000
+#: Pieces of text whose ids a Python worker remembers; about 300 MB.
+REMEMBERED = 1_400_000
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -71,7 +72,7 @@ class Encoder(dict):
             units = ["".join(map(self.alphabet.__getitem__, space + letters))]
         else:
             units = [unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)]
-        return np.array([t.id for unit in units for t in self.model.tokenize(unit)], self.kind).tobytes()
+        return array("H" if self.kind is np.uint16 else "I", [t.id for unit in units for t in self.model.tokenize(unit)]).tobytes()
 
     def __missing__(self, key: str) -> bytes:
         piece = key[1:] if key[:1] == " " else f" {key}"
