@@ -54,7 +54,7 @@ class WordHashes(dict):
 
 
 def running_sums(df: DataFrame, by: list[str], order: list[str], value: str) -> DataFrame:
-    """Add ``before``: the sum of ``value`` over earlier rows with equal ``by``, in the given order.
+    """Add ``_before``: the sum of ``value`` over earlier rows with equal ``by``, in the given order.
 
     Rows are spread by range over (by, order), so one value of ``by`` may hold
     any share of them.  Each task adds up its own rows; what earlier tasks hold
@@ -90,4 +90,4 @@ def running_sums(df: DataFrame, by: list[str], order: list[str], value: str) ->
     match: Column = F.col("_part") == F.col("_of")
     for c in by:
         match &= F.col(c).eqNullSafe(F.col(f"_{c}"))
-    return rows.join(offsets, match).select(*df.columns, (F.col("_offset") + F.col("_local")).alias("before"))
+    return rows.join(offsets, match).select(*df.columns, (F.col("_offset") + F.col("_local")).alias("_before"))

@@ -50,6 +50,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     size 0 is taken with every complete epoch.  Weights must be positive; null
     means 1.
     """
+    docs = docs.drop("source_size", "target", "copies")
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = docs.withColumn("_key", -F.log(uniform) / F.coalesce("weight", F.lit(1.0)))
     drawn = running_sums(keyed, ["source"], ["_key", "doc_id"], "size")
@@ -60,7 +61,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     return (
         drawn.join(targets, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("_epochs", epochs)
-        .withColumn("copies", (F.col("_epochs") + (F.col("before") + F.col("size") / 2 < rest).cast("long")).cast("long"))
+        .withColumn("copies", (F.col("_epochs") + (F.col("_before") + F.col("size") / 2 < rest).cast("long")).cast("long"))
         .select(*docs.columns, "source_size", "target", "copies")
     )
 

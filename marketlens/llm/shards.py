@@ -22,16 +22,17 @@ def interleave(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     equal texts are spread like any others.  With fewer rows than shards, some
     shards stay empty.
     """
+    rows = rows.drop("shard", "slot")
     keyed = rows.withColumns({"_one": F.lit(1).cast("long"), "_shuffled": F.xxhash64(F.lit(seed), "doc_id")})
-    ranked = running_sums(keyed, ["source"], ["_shuffled", "doc_id"], "_one").withColumnRenamed("before", "_rank")
+    ranked = running_sums(keyed, ["source"], ["_shuffled", "doc_id"], "_one").withColumnRenamed("_before", "_rank")
     sizes = ranked.groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("_size"))
     placed = ranked.join(sizes, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_fraction", (F.col("_rank") + 0.5) / F.col("_size"))
     placed = stored(placed.drop("_rank", "_size", "_source"), "fractional-ranks")
     ordered = running_sums(placed, [], ["_fraction", "_shuffled", "doc_id"], "_one")
     n = placed.count()
-    shard = F.expr(f"(before * {shards}L) div {max(n, 1)}L")
+    shard = F.expr(f"(_before * {shards}L) div {max(n, 1)}L")
     first = F.expr(f"(_shard * {n}L + {shards - 1}L) div {shards}L")
-    return ordered.withColumn("_shard", shard).select(*rows.columns, F.col("_shard").cast("int").alias("shard"), (F.col("before") - first).alias("slot"))
+    return ordered.withColumn("_shard", shard).select(*rows.columns, F.col("_shard").cast("int").alias("shard"), (F.col("_before") - first).alias("slot"))
 
 
 def document_shards(spark, root: str) -> DataFrame:
