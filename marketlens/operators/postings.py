@@ -228,32 +228,14 @@ def classify_by_tags(df: DataFrame, members: DataFrame, tags: str = "specializat
                      out: str = "is_it") -> DataFrame:
     """True when ``k >= n/3`` or ``k > 1`` of the ``n`` tags are members (duplicates count).
 
-    NULL tags give false and an empty list true.  The member set is a small
-    dimension; it is collected into a literal array (its size is checked),
-    so the test is a native per-row expression without a join.
+    NULL tags give false and an empty list true.  The member set is read once,
+    by a scalar subquery, and tested inside each row.
     """
-    tags_col = F.col(tags)
-    n = F.size(tags_col)
-    ids = _small_values(members, "member")
-    if ids is not None:
-        member_arr = F.array(*[F.lit(v) for v in ids]) if ids else F.array().cast("array<string>")
-        k = F.size(F.filter(tags_col, lambda x: F.array_contains(member_arr, x)))
-        return df.withColumn(out, F.when(tags_col.isNull(), F.lit(False)).otherwise((k >= n / 3.0) | (k > 1)))
-    # A large member set: count members per row with a join instead.
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    hits = keyed.select("_row", F.explode(tags_col).alias("member")).join(
-        members.select("member").distinct(), "member").groupBy("_row").agg(F.count(F.lit(1)).alias("_k"))
-    joined = keyed.join(hits, "_row", "left").withColumn("_k", F.coalesce("_k", F.lit(0)))
-    flag = F.when(tags_col.isNull(), F.lit(False)).otherwise((F.col("_k") >= n / 3.0) | (F.col("_k") > 1))
-    return joined.withColumn(out, flag).drop("_row", "_k")
-
-
-def _small_values(df: DataFrame, col: str, limit: int = 10000) -> list | None:
-    """Values of a dimension that is small by construction, or None above ``limit`` values."""
-    rows = df.select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r[0] for r in rows if r[0] is not None)
+    n = F.size(tags)
+    found = members.agg(F.collect_set("member").alias("members"))
+    k = F.size(F.filter(tags, lambda x: F.array_contains("_members", x)))
+    flag = F.when(F.col(tags).isNull(), F.lit(False)).otherwise((k >= n / 3.0) | (k > 1))
+    return df.withColumn("_members", found.scalar()).withColumn(out, flag).drop("_members")
 
 
 def recode_tags(df: DataFrame, tags: str = "specializations_id", where: str = "is_it",
@@ -264,16 +246,10 @@ def recode_tags(df: DataFrame, tags: str = "specializations_id", where: str = "i
     return df.withColumn(tags, F.when(F.col(where), recoded).otherwise(F.col(tags)))
 
 
-def exclude_values(df: DataFrame, col: str, blocked: DataFrame, blocked_col: str = "value",
-                   broadcast_limit: int = 100000) -> DataFrame:
-    """Drop rows whose ``col`` is blocked; NULL values stay (an anti join, unlike ``NOT IN``).
-
-    The block list is broadcast when it has at most ``broadcast_limit``
-    values; a larger one is joined by shuffle.
-    """
-    values = blocked.select(F.col(blocked_col).alias("_blocked")).distinct()
-    small = values.limit(broadcast_limit + 1).count() <= broadcast_limit
-    return df.join(F.broadcast(values) if small else values, F.col(col) == F.col("_blocked"), "left_anti")
+def exclude_values(df: DataFrame, col: str, blocked: DataFrame, blocked_col: str = "value") -> DataFrame:
+    """Drop rows whose ``col`` is blocked; NULL values stay (an anti join, unlike ``NOT IN``)."""
+    values = blocked.select(F.col(blocked_col).alias("_blocked"))
+    return df.join(values, F.col(col) == F.col("_blocked"), "left_anti")
 
 
 def blocked_roles(spark, table: DataFrame | None = None) -> DataFrame:

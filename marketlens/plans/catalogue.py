@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens import presets
 from marketlens.functions.columns import decimal_comma, digits_to_long, strip_ws, url_slug, whole_number
 from marketlens.operators import extract as X
-from marketlens.sources.store import fresh_path, materialize, work_dir
+from marketlens.sources.store import fresh_path, materialize, stage_dir
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
 
@@ -21,7 +21,7 @@ def site_pages(spark: SparkSession, root: str, site: str, latest: bool = True) -
 
 def card_rows(spark: SparkSession, root: str) -> DataFrame:
     """Page rows and card rows of the latest catalogue pages (stored stage: pages are parsed once)."""
-    return materialize(spark, work_dir(spark, root, "stages/cards"),
+    return materialize(spark, stage_dir(spark, root, "cards"),
                        lambda: X.page_cards(site_pages(spark, root, "catalogue")))
 
 
@@ -127,7 +127,7 @@ def flagged_courses(spark: SparkSession, root: str) -> DataFrame:
     read would parse every page again.
     """
     return materialize(
-        spark, work_dir(spark, root, "stages/courses"),
+        spark, stage_dir(spark, root, "courses"),
         lambda: flag_top_schools(filtered_courses(spark, root)).select(*COURSE_COLUMNS, "top_school"),
     )
 

@@ -210,8 +210,11 @@ def date_buckets(postings: DataFrame, key: str, date: str, facet: str, end, days
     (width, index) with index ``(end - date) // width``: one grouped count
     over the seven widths gives all bucket sizes, and a bucket is final when
     it fits and its parent does not.  A single day above the cap is split by
-    ``facet``.  Empty buckets never appear.
+    ``facet``.  Empty buckets never appear.  ``days`` must be a power of two,
+    so that halves are whole days.
     """
+    if days < 1 or days & (days - 1):
+        raise ValueError("days must be a power of two")
     widths = []
     w = days
     while w >= 1:

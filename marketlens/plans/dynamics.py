@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import category_number, encode_code
 from marketlens.operators import reshape as R
 from marketlens.operators import timeseries as T
-from marketlens.sources.store import fresh_path, materialize, work_dir
+from marketlens.sources.store import fresh_path, materialize, stage_dir
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
 
@@ -22,7 +22,7 @@ KEYS = ["date", "search", "area_id", "term", "label"]
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """One count per series and day, the latest snapshot of the day (stored stage)."""
-    return materialize(spark, work_dir(spark, root, "stages/daily"),
+    return materialize(spark, stage_dir(spark, root, "daily"),
                        lambda: T.load_snapshots(read_table(spark, root, "count_snapshots")))
 
 
@@ -55,7 +55,7 @@ def filled_daily(spark: SparkSession, root: str) -> DataFrame:
         return out.select(*T.SERIES, "date", F.coalesce("_day_label", "_series_label").alias("label"), "counts",
                           "filled")
 
-    return materialize(spark, work_dir(spark, root, "stages/daily_filled"), build)
+    return materialize(spark, stage_dir(spark, root, "daily_filled"), build)
 
 
 def daily_count_gap_fill(spark: SparkSession, root: str) -> DataFrame:

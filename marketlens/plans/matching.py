@@ -19,7 +19,7 @@ from marketlens.functions.text import drop_stop_tokens, stop_words, tokenize
 from marketlens.operators import matching as M
 from marketlens.operators import reshape as R
 from marketlens.plans import catalogue, postings
-from marketlens.sources.store import fresh_path, materialize, work_dir
+from marketlens.sources.store import fresh_path, materialize, stage_dir, work_dir
 from marketlens.session import ship_package
 from marketlens.sources.files import append_snapshot
 from marketlens.sources.tables import read_table
@@ -74,7 +74,7 @@ def normalized_texts(spark: SparkSession, root: str) -> DataFrame:
         lexicon = M.lemma_vocabulary(read_table(spark, root, "lemma_lexicon"))
         return M.normalize_both(tok, "text", "tokens", M.stem_vocabulary(tok, "tokens"), lexicon, stop_words())
 
-    return materialize(spark, work_dir(spark, root, "stages/normalized_texts"), build)
+    return materialize(spark, stage_dir(spark, root, "normalized_texts"), build)
 
 
 def similarity_join(spark: SparkSession, root: str, threshold: float = 90.0) -> DataFrame:
@@ -179,7 +179,7 @@ def matching_pairs(spark: SparkSession, root: str, threshold: float = 95.0) -> D
             *TERM, *courses.columns, "partition_ratio", "title_ratio", "all_ratio")
         return with_price_bands(rows)
 
-    return materialize(spark, work_dir(spark, root, "stages/matching_pairs"), build)
+    return materialize(spark, stage_dir(spark, root, "matching_pairs"), build)
 
 
 def with_price_bands(pairs: DataFrame, qs=presets.PRICE_BAND_QUANTILES) -> DataFrame:

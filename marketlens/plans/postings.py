@@ -15,7 +15,7 @@ from marketlens.functions.columns import category_number, default_if_null, encod
 from marketlens.operators import postings as P
 from marketlens.operators import profile as A
 from marketlens.operators import reshape as R
-from marketlens.sources.store import fresh_path, materialize, read_version, work_dir, write_version
+from marketlens.sources.store import fresh_path, materialize, read_version, stage_dir, work_dir, write_version
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
 
@@ -31,14 +31,14 @@ def shard_rows(spark: SparkSession, root: str) -> DataFrame:
 def master_postings(spark: SparkSession, root: str) -> DataFrame:
     """The consolidated master, one row per posting id (stored stage)."""
     return materialize(
-        spark, work_dir(spark, root, "stages/master"), lambda: P.consolidate_postings(shard_rows(spark, root))
+        spark, stage_dir(spark, root, "master"), lambda: P.consolidate_postings(shard_rows(spark, root))
     )
 
 
 def prepared_postings(spark: SparkSession, root: str) -> DataFrame:
     """The clean posting table (stored stage, nested types intact), plus the employer id for fetch planning."""
     return materialize(
-        spark, work_dir(spark, root, "stages/prepared"),
+        spark, stage_dir(spark, root, "prepared"),
         lambda: P.prepare_postings(master_postings(spark, root), keep=["employer_id"]),
     )
 

@@ -54,6 +54,21 @@ def work_dir(spark: SparkSession, root: str, job: str) -> str:
     return f"{_working_root(spark)}/{key}/{job}"
 
 
+def stage_dir(spark: SparkSession, root: str, stage: str) -> str:
+    """Folder of a stored stage for the input files as they are now.
+
+    The name carries a hash of the paths, sizes and times of all files below
+    ``root``, so a stage is rebuilt once any of them changes.
+    """
+    fs, path = hadoop_fs(spark, root)
+    files, found = fs.listFiles(path, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    digest = hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+    return f"{work_dir(spark, root, 'stages')}/{digest}/{stage}"
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm

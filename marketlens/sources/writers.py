@@ -23,6 +23,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", encoding: str = "u
             .option("sep", sep)
             .option("encoding", encoding)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     finally:
