@@ -7,6 +7,7 @@ text; typing and cleaning happen afterwards in native expressions.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -26,7 +27,7 @@ _CARD_SCHEMA = (
     "url string, fetched_at timestamp_ntz, is_card boolean, has_breadcrumbs boolean, category string, "
     "partition string, course_title string, "
     + ", ".join(f"{a} string" for a in CARD_ATTRIBUTES)
-    + ", discount bigint, course_url string, paid boolean"
+    + ", discount bigint, course_url string, paid boolean, page string"
 )
 
 
@@ -36,16 +37,17 @@ def _strip(s: str | None) -> str | None:
 
 def _card_rows(url, fetched_at, html, link_marker: str) -> list[dict]:
     doc = parse(html)
-    crumbs = doc.find(cls="breadcrumbs")
-    category = partition = None
-    if crumbs is not None:
-        link = next((a for a in crumbs.find_all("a") if link_marker in a.attrs.get("href", "")), None)
-        category = _strip(link.text()) if link is not None else None
+    crumbs = list(doc.find_all(cls="breadcrumbs"))
+    links = (a for part in crumbs for a in part.find_all("a") if link_marker in (a.attrs.get("href") or ""))
+    link = next(links, None)
+    category = _strip(link.text()) if link is not None else None
+    partition = None
     last = doc.find(cls="breadcrumb_last")
     if last is not None:
         partition = _strip(last.text())
-    page = {"url": url, "fetched_at": fetched_at, "is_card": False, "has_breadcrumbs": crumbs is not None,
-            "category": category, "partition": partition}
+    page = {"url": url, "fetched_at": fetched_at, "is_card": False, "has_breadcrumbs": bool(crumbs),
+            "category": category, "partition": partition,
+            "page": hashlib.sha1((html or "").encode("utf-8", "replace")).hexdigest()}
     rows = [page]
     for card in doc.find_all(cls="tab-course-item"):
         container = next((a for a in card.ancestors() if a.has_class("tab-course-items-sticky")), None)
@@ -95,7 +97,7 @@ def _map_pages(pages: DataFrame, fn, schema: str) -> DataFrame:
 
 
 def page_cards(pages: DataFrame, link_marker: str = "courses_category") -> DataFrame:
-    """One page row (breadcrumbs) plus one row per course card of each catalogue page."""
+    """One page row (breadcrumbs) plus one row per course card of each catalogue page; ``page`` is a hash of its HTML."""
     return _map_pages(pages, lambda u, t, h: _card_rows(u, t, h, link_marker), _CARD_SCHEMA)
 
 

@@ -130,9 +130,11 @@ def with_similarity_parts(pairs: DataFrame, left: str, right: str) -> DataFrame:
     p = p.withColumn("_rIA", _native_ratio(li, la, li)).withColumn("_rIB", _native_ratio(li, lb, li))
     p = p.withColumn("_bound", _native_ratio(la, lb, F.least(la, lb)))
     p = p.withColumn("_empty", (F.size("_tl") == 0) | (F.size("_tr") == 0))
-    one_word = F.size(F.split(F.trim(F.col(right)), r"\s+")) == 1
-    many = F.size(F.split(F.trim(F.col(left)), r"\s+")) > 1
-    return p.withColumn("_penalty", one_word & many)
+
+    def words(c: str) -> Column:
+        return F.size(F.filter(F.split(c, r"(?U)\s+"), lambda x: x != ""))
+
+    return p.withColumn("_penalty", (words(right) == 1) & (words(left) > 1))
 
 
 def finish_score(p: DataFrame, r_ab: Column) -> Column:
@@ -151,20 +153,17 @@ def score_pairs(pairs: DataFrame, left: str, right: str, out: str = "score") ->
 
 
 def similarity_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
-                    threshold: float = 90.0, out: str = "score", max_left: int = 10000) -> DataFrame:
+                    threshold: float = 90.0, out: str = "score") -> DataFrame:
     """Pairs of ``left`` and ``right`` values whose similarity reaches ``threshold``.
 
-    ``left`` is the small side (demand terms, at most a few dozen rows by
-    construction) and is broadcast.  Pairs whose native ratios and LCS
-    length bound are all below the threshold are dropped before the UDF;
+    Every pair is compared, since texts without a common word can be similar,
+    so ``left`` should be a short list, such as demand terms; for two large
+    sides use :func:`blocked_similarity_join`.  Pairs whose native ratios and
+    LCS length bound are all below the threshold are dropped before the UDF;
     the UDF itself runs only under a filter on those survivors.
     """
     ship_package(left.sparkSession)
-    small = left.select(left_col).distinct()
-    if small.limit(max_left + 1).count() > max_left:
-        raise ValueError(f"similarity_join broadcasts the left side; it has more than {max_left} values, "
-                         "use blocked_similarity_join")
-    pairs = F.broadcast(small).crossJoin(right.select(right_col).distinct().hint("rebalance"))
+    pairs = left.select(left_col).distinct().crossJoin(right.select(right_col).distinct().hint("rebalance"))
     p = with_similarity_parts(pairs, left_col, right_col)
     cut = threshold - 0.5
     native_ok = F.greatest("_rIA", "_rIB") >= cut

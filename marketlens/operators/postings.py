@@ -193,6 +193,8 @@ def prepare_postings(master: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
         .transform(project_names)
         .withColumn("professional_roles_id", whole_number(F.get(F.col("professional_roles"), 0).getField("id")))
         .withColumn("employer_id", whole_number(F.col("employer").getField("id")))
+        .withColumn("area_id", F.col("area").getField("id"))
+        .withColumn("currency", F.col("salary").getField("currency"))
     )
     return out.select(*PREPARED_COLUMNS, *keep)
 

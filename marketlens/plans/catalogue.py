@@ -200,17 +200,18 @@ def build_manifest(assets: DataFrame) -> DataFrame:
     """A unique local file name for every asset URL.
 
     The smallest URL of a name keeps it; others get their size as a prefix,
-    or a URL hash where that still clashes.  Everything is an aggregate with
-    a map-side phase plus joins on the result, so a name shared by a large
-    share of all assets never lands in a single task.
+    or a URL hash where that still clashes or the size is unknown.
+    Everything is an aggregate with a map-side phase plus joins on the
+    result, so a name shared by a large share of all assets never lands in a
+    single task.
     """
     cd = F.col("content_disposition")
     from_cd = F.regexp_extract(cd, r"""filename\*?=\s*"?([^";]+)"?""", 1)
     # The extended form carries a charset and language before the name: UTF-8''name.
     from_cd = F.regexp_replace(from_cd, r"\A[A-Za-z0-9_-]+'[^']*'", "")
-    name = F.when(cd.isNotNull() & (from_cd != ""), from_cd).otherwise(url_slug("url"))
+    name = F.when(cd.isNotNull() & (from_cd != ""), from_cd).otherwise(url_slug(F.substring_index("url", "#", 1)))
     subtype = F.trim(F.substring_index(F.substring_index(F.col("content_type"), ";", 1), "/", -1))
-    name = F.when(~name.contains("."), F.concat(name, F.lit("."), subtype)).otherwise(name)
+    name = F.when(~name.contains(".") & (subtype != ""), F.concat(name, F.lit("."), subtype)).otherwise(name)
     decoded = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
     named = assets.withColumn("_name", F.regexp_replace(decoded, _UNSAFE, "_"))
     owners = named.groupBy("_name").agg(F.min("url").alias("_owner"))
@@ -218,9 +219,11 @@ def build_manifest(assets: DataFrame) -> DataFrame:
     cand = named.withColumn(
         "_cand", F.when(~F.col("_keeps"), F.concat(F.col("content_length").cast("string"), F.lit("_"), "_name"))
     )
-    dup = cand.filter(F.col("_cand").isNotNull()).groupBy("_cand").agg(F.count(F.lit(1)).alias("_dup"))
-    kept = owners.select(F.col("_name").alias("_cand"), F.lit(True).alias("_hit"))
-    cand = cand.join(dup, "_cand", "left").join(kept, "_cand", "left")
+    dup = cand.filter(F.col("_cand").isNotNull()).groupBy(F.col("_cand").alias("_key")).agg(F.count(F.lit(1)).alias("_dup"))
+    kept = owners.select(F.col("_name").alias("_key"), F.lit(True).alias("_hit"))
+    # No name holds a slash: rows without a candidate match nothing, and their keys spread over all tasks.
+    cand = cand.withColumn("_key", F.coalesce("_cand", F.concat(F.lit("/"), "url")))
+    cand = cand.join(dup, "_key", "left").join(kept, "_key", "left")
     clash = F.col("_cand").isNull() | (F.col("_dup") > 1) | F.col("_hit").isNotNull()
     hashed = F.concat(F.substring(F.md5(F.col("url")), 1, 8), F.lit("_"), F.col("_name"))
     local = F.when(F.col("_keeps"), F.col("_name")).when(clash, hashed).otherwise(F.col("_cand"))
@@ -232,23 +235,29 @@ def asset_manifest(spark: SparkSession, root: str) -> DataFrame:
     return build_manifest(read_table(spark, root, "asset_headers"))
 
 
+_HOST = r"(?i)\Ahttps?://(?:[a-z0-9.:-]+(?=[^a-z0-9.:-]))?"
+
+
 def rewrite_links(pages: DataFrame, manifest: DataFrame, prefix: str = "files/") -> DataFrame:
     """Replace every manifest URL in each page with its local path, longer URLs first.
 
-    A manifest URL occurs in a page exactly when some ``http`` run of the page
-    (starting at any ``http``) begins with it.  Each run is cut at the lengths
-    that manifest URLs have (a small set, passed as a scalar subquery) and the
-    cuts are matched by an equality join, so the work is linear in the runs
-    and no host or page ever pairs all its links with all its assets.
+    A manifest URL occurs in a page exactly when the text after some ``http``
+    of the page begins with it, whatever characters it holds.  That text, as
+    long as the longest manifest URL, is cut at the lengths that manifest
+    URLs of its host have, and the cuts are matched by an equality join, so
+    the work is linear in the links and no host or page ever pairs all its
+    links with all its assets.
     """
     m = manifest.select(F.col("url").alias("asset"), "local_name")
-    lengths = m.agg(F.collect_set(F.length("asset")).alias("l")).select("l").scalar()
+    longest = m.agg(F.max(F.length("asset")).cast("string").alias("n")).select("n").scalar()
+    # A URL that ends with its host is filed under its scheme, since any letter may follow it in a page.
+    lengths = m.groupBy(F.regexp_extract("asset", _HOST, 0).alias("_host")).agg(F.collect_set(F.length("asset")).alias("_lengths"))
     runs = pages.select(
         "url", "fetched_at",
-        F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)(?=(https?://[^\s"'<>]+))"""), 1)).alias("run"),
-    ).distinct()
-    # The lengths become a column first: subqueries may not sit inside lambdas.
-    runs = runs.withColumn("_lengths", lengths)
+        F.explode(F.regexp_extract_all("html", F.concat(F.lit("(?is)(?=(https?://.{0,"), longest, F.lit("}))")), 1)).alias("run"),
+    )
+    hosts = F.array_distinct(F.array(F.regexp_extract("run", _HOST, 0), F.regexp_extract("run", "(?i)\\Ahttps?://", 0)))
+    runs = runs.withColumn("_host", F.explode(hosts)).join(lengths, "_host")
     cuts = runs.select(
         "url", "fetched_at",
         F.explode(F.transform(F.filter("_lengths", lambda n: n <= F.length("run")),

@@ -17,7 +17,15 @@ from marketlens.functions.columns import collapse_ws, whole_number
 from marketlens.operators import keys as K
 from marketlens.operators import postings as P
 from marketlens.plans.postings import master_postings, prepared_postings, shard_rows
-from marketlens.sources.store import append_ledger, fresh_path, read_version, work_dir, write_version
+from marketlens.sources.store import (
+    append_ledger,
+    materialize,
+    read_version,
+    stage_dir,
+    work_dir,
+    write_version,
+    write_version_once,
+)
 from marketlens.sources.tables import read_table
 
 DETAIL = list(presets.DETAIL_COLUMNS)
@@ -31,7 +39,10 @@ def triage(responses: DataFrame) -> DataFrame:
     ``errors`` alone means the fetch was blocked.
     """
     body = F.col("body")
-    is_object = F.json_object_keys(body).isNotNull()
+    # The JSON functions forgive single quotes and text after the object; the parser does not.
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    strict = F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
+    is_object = F.json_object_keys(body).isNotNull() & strict
     has_errors = F.get_json_object(body, "$.errors").isNotNull()
     has_desc = F.get_json_object(body, "$.description").isNotNull()
     label = (
@@ -124,18 +135,17 @@ def posting_backfill(spark: SparkSession, root: str) -> DataFrame:
 
     Appends enriched ids to the ``postings_backfilled`` ledger and removed
     ids to ``postings_gone`` (only ids not yet logged), and saves the updated
-    master as a new version.
+    master as a new version.  Running it again over the same input files
+    changes nothing.
     """
-    updated = backfilled_master(spark, root)
-    staged = fresh_path(spark, root, "stages/backfill")
-    updated.write.parquet(staged)
-    updated = spark.read.parquet(staged)
+    stage = stage_dir(spark, root, "backfill")
+    updated = materialize(spark, stage, lambda: backfilled_master(spark, root))
     append_ledger(updated.filter("enriched").select(F.col("id").cast("string").alias("item")),
                   ledger_path(spark, root, "postings_backfilled"), "item")
     append_ledger(updated.filter("_gone").select(F.col("id").cast("string").alias("item")),
                   ledger_path(spark, root, "postings_gone"), "item")
     kept = updated.filter(~F.col("_gone"))
-    write_version(kept.drop("_gone", "enriched"), work_dir(spark, root, "master_backfilled"))
+    write_version_once(kept.drop("_gone", "enriched"), work_dir(spark, root, "master_backfilled"), stage)
     decoded = P.decode_nested(kept, ["employment", "experience", "key_skills", "specializations",
                                      "professional_roles", "languages"])
     return decoded.select(

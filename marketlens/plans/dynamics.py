@@ -113,11 +113,11 @@ def area_flatten(spark: SparkSession, root: str) -> DataFrame:
 def labelled_long_counts(spark: SparkSession, root: str) -> DataFrame:
     """Long daily counts with category label, level and category code."""
     long = vacancy_resume_long(spark, root)
-    flat = taxonomy_flatten(spark, root).select(
-        F.col("kind").alias("_tree"), F.col("id").alias("_id"), F.col("category").alias("_category"),
-        F.col("category_id").alias("_category_id"), F.col("is_category").alias("_is_cat"),
-    )
-    joined = long.join(F.broadcast(flat), (F.col("search") == F.col("_tree")) & (F.col("term") == F.col("_id")), "left")
+    # An id can be both a category and a leaf of another one; the category comes first.
+    flat = taxonomy_flatten(spark, root).groupBy(F.col("kind").alias("_tree"), F.col("id").alias("_id")).agg(
+        F.max_by(F.struct(F.col("category").alias("_category"), F.col("category_id").alias("_category_id"),
+                          F.col("is_category").alias("_is_cat")), "is_category").alias("_label")).select("_tree", "_id", "_label.*")
+    joined = long.join(flat, (F.col("search") == F.col("_tree")) & (F.col("term") == F.col("_id")), "left")
     text = F.col("search") == "text"
     return joined.select(
         *long.columns,

@@ -335,7 +335,8 @@ def posting_term_counts(spark: SparkSession, root: str, taken_at: dt.datetime |
     prepared = postings.prepared_postings(spark, root)
     pats = R.build_patterns(read_table(spark, root, "search_patterns"))
     counts = term_counts(prepared, read_table(spark, root, "taxonomy"), pats)
-    stamp = F.lit(taken_at).cast("timestamp_ntz") if taken_at else F.date_trunc("second", F.localtimestamp()).cast("timestamp_ntz")
-    snap = counts.select(stamp.alias("taken_at"), "search", "term", "counts")
+    # The time is read once, so that the stored and the returned rows carry the same one.
+    taken_at = taken_at or spark.range(1).select(F.localtimestamp()).first()[0].replace(microsecond=0)
+    snap = counts.select(F.lit(str(taken_at)).cast("timestamp_ntz").alias("taken_at"), "search", "term", "counts")
     append_snapshot(snap, work_dir(spark, root, "snapshots/postings"), [F.col("counts").desc(), F.col("term").desc()])
     return snap

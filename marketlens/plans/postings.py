@@ -15,7 +15,7 @@ from marketlens.functions.columns import category_number, default_if_null, encod
 from marketlens.operators import postings as P
 from marketlens.operators import profile as A
 from marketlens.operators import reshape as R
-from marketlens.sources.store import fresh_path, materialize, read_version, stage_dir, work_dir, write_version
+from marketlens.sources.store import fresh_path, materialize, read_version, stage_dir, work_dir, write_version_once
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
 
@@ -36,10 +36,10 @@ def master_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepared_postings(spark: SparkSession, root: str) -> DataFrame:
-    """The clean posting table (stored stage, nested types intact), plus the employer id for fetch planning."""
+    """The clean posting table (stored stage, nested types intact), plus employer id, area id and currency."""
     return materialize(
         spark, stage_dir(spark, root, "prepared"),
-        lambda: P.prepare_postings(master_postings(spark, root), keep=["employer_id"]),
+        lambda: P.prepare_postings(master_postings(spark, root), keep=["employer_id", "area_id", "currency"]),
     )
 
 
@@ -61,9 +61,10 @@ def posting_consolidation(spark: SparkSession, root: str) -> DataFrame:
     """Combine all shard rows into the master posting table and save it as a new version.
 
     Earlier versions stay readable; the newest complete version is returned.
+    Unchanged input files give no further version.
     """
     store = work_dir(spark, root, "master")
-    write_version(master_postings(spark, root), store)
+    write_version_once(master_postings(spark, root), store, stage_dir(spark, root, "master"))
     return read_version(spark, store)
 
 
@@ -152,9 +153,9 @@ def skill_facts(spark: SparkSession, root: str) -> DataFrame:
     members = it_members(spark, root)
     specs = recoded.select("id", "key_skills_name", F.explode("specializations_id").alias("spec"))
     # Filter to member specializations between the two explodes.
-    specs = specs.join(F.broadcast(members), F.col("spec") == F.col("member"), "left_semi")
+    specs = specs.join(members, F.col("spec") == F.col("member"), "left_semi")
     facts = specs.select("id", "spec", F.explode("key_skills_name").alias("skill")).filter(F.col("skill").isNotNull())
-    facts = facts.join(F.broadcast(_category_of_child(spark, root)), F.col("spec") == F.col("_child"), "left")
+    facts = facts.join(_category_of_child(spark, root), F.col("spec") == F.col("_child"), "left")
     return facts.select(
         "id",
         F.col("skill").alias("key_skills_name"),
@@ -165,10 +166,11 @@ def skill_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def skill_fact_export(spark: SparkSession, root: str) -> DataFrame:
     """Skill facts for the dashboard, also written as a semicolon-separated UTF-8 file."""
-    facts = skill_facts(spark, root)
-    path = fresh_path(spark, root, "exports/skill_facts")
-    write_delimited(facts, path)
-    return spark.read.schema(facts.schema).csv(path, sep=";", header=True)
+    base = fresh_path(spark, root, "exports/skill_facts")
+    skill_facts(spark, root).write.parquet(f"{base}/table")
+    facts = spark.read.parquet(f"{base}/table")
+    write_delimited(facts, f"{base}/file")
+    return facts
 
 
 def flat_postings(spark: SparkSession, root: str, block_list: DataFrame | None = None) -> DataFrame:

@@ -84,10 +84,11 @@ def catalogue_incremental_ingest(spark: SparkSession, root: str, max_files: int
     """Catalogue section pages ingested as they are saved, each section handled once.
 
     URLs in the input ``sections_done`` ledger (as it was when the job first
-    ran) are removed by a stream-static anti join; every other URL passes
-    once, kept by the stream's de-duplication state in the checkpoint.  Each
-    batch writes its card rows and its handled sections under its batch id,
-    so a replayed batch rewrites the same folders.
+    ran) are removed by a stream-static anti join.  A page counts as a
+    section once parsing finds cards or breadcrumbs, so a blocked page never
+    uses up its URL.  Each batch keeps one section page for every URL that no
+    earlier batch handled, and writes its card rows and its handled sections
+    under its batch id, so a replayed batch finds the same folders.
     """
     base = work_dir(spark, root, "streams/catalogue")
     cards_root, handled_root = f"{base}/cards", f"{base}/sections_done"
@@ -101,20 +102,22 @@ def catalogue_incremental_ingest(spark: SparkSession, root: str, max_files: int
         if is_complete(spark, cards_path) and is_complete(spark, handled_path):
             return
         scratch = f"{base}/scratch-{uuid.uuid4().hex}"
-        X.page_cards(batch).write.parquet(scratch)
+        X.page_cards(batch.dropDuplicates(["url", "html"])).write.parquet(scratch)
         staged = spark.read.parquet(scratch)
-        sections = staged.groupBy("url").agg(F.bool_or("is_card").alias("c"), F.bool_or("has_breadcrumbs").alias("b"))
-        publish(spark, staged.filter("is_card").select("url", "course", "course_title", "price", "school"), cards_path)
-        publish(spark, sections.filter(F.col("c") | F.col("b")).select("url"), handled_path)
+        # Two pages of a URL can be saved at the same time, so the hash decides between them.
+        sections = staged.filter("is_card or has_breadcrumbs").groupBy("url").agg(F.max(F.struct("fetched_at", "page")).alias("_kept"))
+        before = [f"{handled_root}/batch={b}" for b in _batch_ids(spark, handled_root) if b < batch_id]
+        if before:
+            sections = sections.join(spark.read.parquet(*before), "url", "left_anti")
+        chosen = sections.select("url", "_kept.page")
+        cards = staged.filter("is_card").join(chosen, ["url", "page"], "left_semi")
+        publish(spark, cards.select("url", "course", "course_title", "price", "school"), cards_path)
+        publish(spark, sections.select("url"), handled_path)
         remove_own(spark, scratch)
 
     pages = S.read_table_stream(spark, root, "web_pages", max_files).filter(F.col("site") == "catalogue")
-    pages = pages.join(spark.read.parquet(done_path), "url", "left_anti").dropDuplicates(["url"])
-    previous = S.use_rocksdb_state(spark)
-    try:
-        S.run_to_completion(pages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint"))
-    finally:
-        S.restore_state_store(spark, previous)
+    pages = pages.join(spark.read.parquet(done_path), "url", "left_anti")
+    S.run_to_completion(pages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint"))
     parts = [f"{cards_root}/batch={b}" for b in _batch_ids(spark, cards_root)]
     parts = [p for p in parts if is_complete(spark, p)]
     if not parts:
