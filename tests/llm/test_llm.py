@@ -97,6 +97,15 @@ def test_word_scores_form_a_distribution():
     assert 0 < (10 ** mixer.score(words)).sum() < 1 + 1e-6
 
 
+def test_words_with_shared_beginnings_score_as_alone():
+    rng = np.random.default_rng(5)
+    mixer = context_mixing.Mixer([rng.integers(0, 9, (1 << size, 2)).astype(np.float32) for _, size in context_mixing.ORDERS])
+    words = sorted([b"", b"a", b"ab", b"ab", b"abc\x00", b"abd", b"b" * 40, b"b" * 40 + b"c", "\u0436\u0437".encode()])
+    together = mixer.score(words)
+    assert np.allclose(together, [mixer.score([w])[0] for w in words])
+    assert np.allclose(together[::-1], mixer.score(words[::-1]))
+
+
 def test_quality_counts(docs, texts):
     got = {r.doc_id: r for r in quality.rate_texts(docs).collect()}
     for i, t in texts.items():
