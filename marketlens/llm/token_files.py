@@ -16,6 +16,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,12 @@ class Encoder(dict):
             return b"".join(map(self._ids, _CUT.split(text)))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(source: str) -> Encoder:
+    """The encoder of this Python worker: tasks that it runs in turn share the remembered pieces."""
+    return Encoder(source)
+
+
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
@@ -172,7 +179,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
         if first is None:
             return
         part = TaskContext.get().partitionId()
-        encoder = Encoder(source.value)
+        encoder = shared_encoder(source.value)
         system, base = _file_system(folder)
         system.create_dir(base, recursive=True)
         name = f"part-{part:06d}.arrow"
