@@ -268,6 +268,34 @@ def decompose(daily: DataFrame, period: int = 7, min_rows: int = 14) -> DataFram
     return d.select(*SERIES, "date", "counts", "trend", "seasonal", resid.alias("resid"))
 
 
+def forecast(daily: DataFrame, days: int = 14, damping: float = 0.5) -> DataFrame:
+    """Expected counts of every series for the ``days`` after the table's last date, and for the last ``days`` known ones.
+
+    A day's forecast is the series' latest known count on the same weekday (its
+    latest count of all if there is none), moved by the series' mean weekly
+    change over four weeks, times ``damping``, for each week between; never below 0.
+    Rows of ``part`` ``test`` use only counts from before the tested days.
+    """
+    last = daily.agg(F.max("date").alias("d")).select("d").scalar()
+    known = daily.filter("counts is not null")
+    point = F.struct("date", F.col("counts").cast("double").alias("v"))
+    weekly = Window.partitionBy(*SERIES, F.weekday("date")).orderBy("date")
+    before = known.withColumn("_change", (F.col("counts") - F.lag("counts").over(weekly)) * 7 / F.datediff("date", F.lag("date").over(weekly)))
+    series, parts = daily.select(*SERIES).distinct(), []
+    for part, end in (("test", F.date_sub(last, days)), ("future", last)):
+        used = before.filter(F.col("date") <= end)
+        on_weekday = [F.max(F.when(F.weekday("date") == w, point)) for w in range(7)]
+        learnt = used.groupBy(*SERIES).agg(
+            F.array(*on_weekday).alias("_same"), F.max(point).alias("_latest"),
+            F.avg(F.when(F.col("date") > F.date_sub(end, 28), F.col("_change"))).alias("_slope"))
+        ahead = series.join(learnt, SERIES, "left").withColumn("date", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, days))))
+        base = F.coalesce(F.get("_same", F.weekday("date")), "_latest")
+        moved = base["v"] + damping * F.coalesce("_slope", F.lit(0.0)) * F.datediff("date", base["date"]) / 7
+        parts.append(ahead.select(*SERIES, "date", F.lit(part).alias("part"), F.when(base.isNotNull(), F.greatest(moved, F.lit(0.0))).alias("forecast")))
+    actual = daily.select(*SERIES, "date", F.col("counts").alias("actual"))
+    return parts[0].unionByName(parts[1]).join(actual, [*SERIES, "date"], "left").select(*SERIES, "date", "part", "actual", "forecast")
+
+
 def _phi(x: float) -> float:
     return 0.5 * (1.0 + math.erf(x / math.sqrt(2.0)))
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import category_number, encode_code
+from marketlens import presets
+from marketlens.functions.columns import category_number, encode_code, is_truthy_flag
 from marketlens.operators import reshape as R
 from marketlens.operators import timeseries as T
+from marketlens.sources.files import read_snapshots
 from marketlens.sources.store import fresh_path, materialize, stage_dir
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
@@ -33,6 +35,18 @@ def snapshot_load(spark: SparkSession, root: str, terms: list[str] | None = None
     return daily_counts(spark, root)
 
 
+def import_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """One count per series and day from a folder of saved snapshot files.
+
+    The latest time of the day wins, then the greater count, then a set IT flag.
+    """
+    rows = read_snapshots(spark, folder)
+    is_it = F.when(F.col("search") == "text", is_truthy_flag("label"))
+    latest = rows.groupBy(*T.SERIES, F.to_date("taken_at").alias("date")).agg(
+        F.max(F.struct("taken_at", "counts", is_it.alias("is_it"))).alias("_last"))
+    return latest.select(*T.SERIES, "date", "_last.is_it", "_last.counts")
+
+
 def missing_snapshot_days(spark: SparkSession, root: str, scope: str = "table") -> DataFrame:
     """Days without any snapshot, crossed with every series: the gap-filling work list."""
     return T.missing_dates(daily_counts(spark, root).select(*T.SERIES, "date"), scope)
@@ -95,11 +109,37 @@ def resumes_per_vacancy(spark: SparkSession, root: str) -> DataFrame:
                           F.when(F.col("vacancy_counts") > 0, ratio).alias("resumes_per_vacancy"))
 
 
+def it_series(daily: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Daily counts of the IT category, its specializations, the IT roles and flagged text patterns."""
+    roots = {"specialization": presets.IT_SPECIALIZATION_CATEGORY, "professional_role": presets.IT_PROFESSIONAL_ROLE_CATEGORY}
+    of_it = taxonomy.filter(F.create_map(*[F.lit(x) for pair in roots.items() for x in pair])[F.col("kind")] == F.col("id"))
+    members = of_it.select(F.col("kind").alias("search"), F.explode(
+        F.concat(F.array("id"), F.coalesce("children.id", F.array().cast("array<string>")))).alias("term"))
+    coded = daily.filter("search <> 'text'").join(members, ["search", "term"], "left_semi")
+    return coded.select(*daily.columns).unionByName(daily.filter("search = 'text' and is_it"))
+
+
+def it_market_dynamics(spark: SparkSession, root: str) -> DataFrame:
+    """Daily vacancy and resume counts of the IT market alone, gaps filled from its own days."""
+
+    def build() -> DataFrame:
+        daily = it_series(daily_counts(spark, root), read_table(spark, root, "taxonomy"))
+        return T.fill_gaps(T.with_missing_rows(daily, T.missing_dates(daily)))
+
+    filled = materialize(spark, stage_dir(spark, root, "daily_filled_it"), build)
+    return T.align_kinds(filled, ["date", "search", "area_id", "term"])
+
+
 def mean_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Mean daily vacancy and resume count of each series."""
     return T.mean_counts(filled_daily(spark, root))
 
 
+def daily_count_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every series for the next two weeks, with a test on the last two known ones."""
+    return T.forecast(daily_count_gap_fill(spark, root))
+
+
 def taxonomy_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Specialization and role trees as one row per category and per child."""
     return R.flatten_taxonomy(read_table(spark, root, "taxonomy"))

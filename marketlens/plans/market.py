@@ -156,3 +156,33 @@ def title_coverage(profile: DataFrame, matches: DataFrame) -> DataFrame:
 def school_title_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Which schools teach what employers ask for in the top titles."""
     return title_coverage(title_skill_profile(spark, root), matching.catalogue_matching(spark, root))
+
+
+#: Fields that postings with comparable salaries share, closest comparison first.
+COMPARABLE = (("name_part1", "experience_name", "area_name"), ("name_part1", "experience_name"), ("name_part1",),
+              ("area_name", "experience_name"), ("experience_name",))
+
+
+def estimate_salaries(postings: DataFrame, min_postings: int = 20) -> DataFrame:
+    """Expected ``salary_min`` of each posting: the median of the most similar postings that state one.
+
+    Similar postings share the fields of the first entry of ``COMPARABLE`` with at
+    least ``min_postings`` stated salaries, else the median of all counts.
+    Postings whose id is divisible by 5 are held out: nothing is learnt from them.
+    """
+    rows = postings.withColumn("held_out", F.col("id") % 5 == 0).withColumn("stated", F.col("salary_min").cast("double"))
+    known = rows.filter("not held_out and stated is not null")
+    medians = []
+    for level, fields in enumerate(COMPARABLE):
+        groups = known.groupBy(*fields).agg(F.median("stated").alias(f"_m{level}"), F.count("stated").alias("_n"))
+        rows = rows.join(groups.filter(F.col("_n") >= min_postings).drop("_n"), list(fields), "left")
+        medians.append(F.col(f"_m{level}"))
+    overall = known.agg(F.median("stated").alias("m")).select("m").scalar()
+    expected = F.coalesce(*medians, overall)
+    return rows.select("id", "stated", "held_out", F.when(expected.isNotNull(), F.greatest(expected, F.lit(0.0))).alias("estimate"))
+
+
+def salary_estimation(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated gross starting salary of every posting, extreme stated salaries left out."""
+    fields = ["id", "name_part1", "experience_name", "area_name", "salary_min", "salary_max"]
+    return estimate_salaries(A.null_outliers(prepared_postings(spark, root).select(*fields), ["salary_min", "salary_max"]))

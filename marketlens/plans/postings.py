@@ -7,6 +7,8 @@ instead of re-running the window and the decoding.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -173,6 +175,28 @@ def skill_fact_export(spark: SparkSession, root: str) -> DataFrame:
     return facts
 
 
+def specialization_skills(postings: DataFrame, taxonomy: DataFrame, codes: Iterable[str]) -> DataFrame:
+    """One row per posting, chosen specialization and skill, with the posting's title, salary and experience."""
+    labels = R.flatten_taxonomy(taxonomy).filter("kind = 'specialization' and not is_category").select(
+        F.col("id").alias("specialization_id"), F.col("name").alias("specialization_name"), "category")
+    rows = postings.withColumn("specialization_id", F.explode("specializations_id")).filter(
+        F.col("specialization_id").isin(list(codes)))
+    skills = rows.withColumn("skill", F.explode("key_skills_name")).filter(F.col("skill").rlike(r"(?U)\S"))
+    return skills.join(labels, "specialization_id", "left").select(
+        "id", "name_part1", "salary_min", "salary_max", "experience_name", "specialization_id", "specialization_name",
+        "category", "skill", "is_it")
+
+
+def specialization_skill_extract(spark: SparkSession, root: str,
+                                 codes: Iterable[str] = presets.STUDIED_SPECIALIZATIONS) -> DataFrame:
+    """Skills asked for in chosen specializations, also written as a semicolon-separated file."""
+    base = fresh_path(spark, root, "exports/specialization_skills")
+    specialization_skills(recoded_postings(spark, root), read_table(spark, root, "taxonomy"), codes).write.parquet(f"{base}/table")
+    rows = spark.read.parquet(f"{base}/table")
+    write_delimited(rows, f"{base}/file")
+    return rows
+
+
 def flat_postings(spark: SparkSession, root: str, block_list: DataFrame | None = None) -> DataFrame:
     """Prepared postings without blocked roles, list columns joined with ``|``."""
     recoded = recoded_postings(spark, root)

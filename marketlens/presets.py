@@ -52,6 +52,9 @@ IT_RECODE_MAP = {
     "25.381": "1.82",
 }
 
+# Specializations whose skills are extracted for a closer look.
+STUDIED_SPECIALIZATIONS = ("1.50", "1.211", "1.295", "1.270")
+
 # Professional roles that mark a posting as not IT (the default block list).
 BLOCKED_ROLES = (128, 86, 55, 41, 115, 141, 103, 4, 85, 97, 5, 17, 21)
 

@@ -4,8 +4,10 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from marketlens.plans.dynamics import import_snapshots
 from marketlens.schemas import TABLES
 from marketlens.sources import files
 from marketlens.sources.store import read_version, write_version
@@ -44,7 +46,7 @@ def test_shards_with_two_header_layouts(spark, data_dir):
                 fh.write(";".join(layout) + "\n" + line + "\n")
         with open(f"{folder}/area_99999_vacancies.csv", "w", encoding="utf-8") as fh:
             fh.write("id\n")
-    got = files.read_shards(spark, {f"{base}/run0": new_cols, f"{base}/run1": old_cols})
+    got = files.read_shards(spark, [f"{base}/run0", f"{base}/run1"])
     assert got.count() == 40
     assert got.filter(F.col("shard") == "area_99999_vacancies.csv").count() == 0
     old = got.filter(F.col("shard").startswith("area_1"))
@@ -139,3 +141,51 @@ def test_prune_fill_and_wide_demand(spark):
                                  "specialization_counts bigint, key_skill string, key_skill_counts bigint")
     long = sorted(tuple(r) for r in demand_from_wide(wide).collect())
     assert ("specialization", 1, "Спец", 4) in long and len(long) == 5
+
+
+def test_shards_with_mixed_headers_in_one_folder(spark):
+    folder = tempfile.mkdtemp(prefix="mixed-")
+    columns = [c for c in files._SHARD_TEXT if c != "url"]
+    # Made-up shards: one with every column, one without url and counters and in reverse order.
+    for name, header in {"area_1": [*columns, "url", "counters"], "area_2": columns[::-1]}.items():
+        cells = {c: f" {c}; \"{name}\"\n" for c in header} | {"address": "", "counters": "7"}
+        with open(f"{folder}/{name}_vacancies.csv", "w", encoding="utf-8") as fh:
+            fh.write(";".join(header) + "\n")
+            for _ in range(2):
+                fh.write(";".join('"' + cells[c].replace('"', '""') + '"' for c in header) + "\n")
+    rows = files.read_shards(spark, [folder]).collect()
+    assert len(rows) == 4
+    for r in rows:
+        name = r["shard"].removesuffix("_vacancies.csv")
+        assert all(r[c] == f" {c}; \"{name}\"\n" for c in columns if c != "address") and r["address"] is None
+        assert (r["url"], r["counters"]) == ((" url; \"area_1\"\n", 7) if name == "area_1" else ("", 0))
+
+
+def test_shard_without_a_needed_column_fails(spark):
+    folder = tempfile.mkdtemp(prefix="broken-")
+    with open(f"{folder}/area_1_vacancies.csv", "w") as fh:
+        fh.write("id;name\n1;a\n")
+    with pytest.raises(Exception, match="has no column"):
+        files.read_shards(spark, [folder], min_bytes=0).collect()
+
+
+def test_saved_snapshot_files_become_daily_counts(spark):
+    folder = tempfile.mkdtemp(prefix="monitor-")
+    os.makedirs(f"{folder}/113")
+    # Made-up monitor files; the last one has a name that the monitor never gives.
+    saved = {
+        "vacancy_spec_2022-08-01T09_00_00.csv": "date;id;specialization;vacancy_counts\n2022-08-01 09:00:00;1.110;a;5\n"
+                                                "2022-08-01 18:00:00;1.110;a;7\n2022-08-01 18:00:00;1.110;a;\n2022-08-01 09:00:00;1.11;a;3\n",
+        "resume_text_2022-08-01T09_00_00.csv": "date;resume_text;is_it;resume_counts\n2022-08-01 09:00:00;(a) OR (b);False;4\n"
+                                               "2022-08-01 09:00:00;(a) OR (b);True;4\n",
+        "vacancy_spec_copy.csv": "something else\n1\n",
+    }
+    for name, text in saved.items():
+        with open(f"{folder}/113/{name}", "w") as fh:
+            fh.write(text)
+    got = sorted((r.kind, r.search, r.area_id, r.term, str(r.date), r.is_it, r.counts) for r in import_snapshots(spark, folder).collect())
+    assert got == [
+        ("resume", "text", 113, "(a) OR (b)", "2022-08-01", True, 4),
+        ("vacancy", "specialization", 113, "1.11", "2022-08-01", None, 3),
+        ("vacancy", "specialization", 113, "1.110", "2022-08-01", None, 7),
+    ]
