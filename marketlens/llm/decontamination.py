@@ -1,11 +1,10 @@
 """Find benchmark items in documents, with edits.
 
-Items and documents are sequences of words.  Windows about as long as an item
-are embedded by random walks: the walk reads a word, notes it, and stays or
-moves on as the word and the step decide.  Sequences a few edits apart fall
-into step again, so their notes differ in few places.  Hashes of a few sampled
-places find candidate windows; several samples of several walks make a miss
-unlikely.  Each candidate is then checked by its exact edit distance.
+Items and documents are sequences of words.  An item that may differ in ``d``
+words is cut into ``d + 1`` pieces: each edit spoils one piece at most, so every
+copy within the limit holds at least one piece unchanged.  All places of all
+pieces are looked up, which makes the search complete (recall 1 for copies
+within the limit).  Each candidate is then checked by its exact edit distance.
 """
 
 from __future__ import annotations
@@ -21,10 +20,11 @@ from pyspark.sql import functions as F
 from marketlens.llm.frames import WordHashes
 from marketlens.session import ship_package
 
-WALKS, SAMPLES, PLACES = 2, 6, 5
+#: Words of a piece that are looked up at most.
+LONGEST = 8
 #: Items that are searched for in one pass over the documents.
 BLOCK_ITEMS = 20_000
-#: Words of documents that are embedded together.
+#: Words of documents that are searched together.
 STRETCH = 200_000
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -35,33 +35,18 @@ def words_of(text: bytes | None, hashes: WordHashes) -> np.ndarray:
     return (hashes.of(lower.translate(_PLAIN).split()) >> np.uint64(32)).astype(np.uint32)
 
 
-def embed(words: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """For each sample of each walk, a hash of what windows of ``size`` words have there."""
-    steps = size + size // 2
-    random = np.random.default_rng(size)
-    for _ in range(WALKS):
-        turns = random.integers(0, 1 << 31, steps, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-        # one place in each part of the walk, so that samples see different words
-        places = [[int(random.integers(k * steps // PLACES, max((k + 1) * steps // PLACES, k * steps // PLACES + 1))) for k in range(PLACES)] for _ in range(SAMPLES)]
-        notes = [np.full(len(starts), k + 1, np.uint32) for k in range(SAMPLES)]
-        at, last = starts.copy(), starts + size - 1
-        for step in range(steps):
-            read = words[at]
-            for note, chosen in zip(notes, places):
-                if step in chosen:
-                    note *= np.uint32(0x01000193)
-                    note ^= read
-            at += (read * turns[step]) >> np.uint32(31)
-            np.minimum(at, last, out=at)
-        yield from (note * np.uint32(0x9E3779B1) for note in notes)
-
-
-def window_size(n: int) -> int:
-    """The largest power of two that leaves room for the step between windows."""
-    size = 1
-    while 2 * size + max(1, size // 2) - 1 <= n:
-        size *= 2
-    return size
+def passages(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words."""
+    n = max(len(words) - size + 1, 0)
+    mixed = np.full(n, size, np.uint32)
+    for k in range(size):
+        mixed = ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x01000193)) ^ words[k : k + n]
+    return mixed * np.uint32(0x9E3779B1)
+
+
+def edits_allowed(n_words: int, similarity: float) -> int:
+    """Words of an item that may change."""
+    return int((1 - similarity) * n_words + 1e-9)
 
 
 def distance(item: np.ndarray, words: np.ndarray) -> int:
@@ -75,56 +60,53 @@ def distance(item: np.ndarray, words: np.ndarray) -> int:
 
 
 class Items:
-    """Embedded windows of a block of items, by window size."""
+    """Pieces of a block of items, by their number of words."""
 
-    def __init__(self, items: list[tuple[int, bytes]], min_words: int):
+    def __init__(self, items: list[tuple[int, bytes]], min_words: int, similarity: float):
         hashes = WordHashes()
         self.words = [(i, w) for i, t in items if len(w := words_of(t, hashes)) >= min_words]
         self.distinct = [set(w.tolist()) for _, w in self.words]
-        self.tables: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]] = {}
-        for size in sorted({window_size(len(w)) for _, w in self.words}):
-            found = [[] for _ in range(WALKS * SAMPLES)]
-            for k, (_, w) in enumerate(self.words):
-                if window_size(len(w)) == size:
-                    starts = np.arange(len(w) - size + 1)
-                    for table, note in zip(found, embed(w, starts, size)):
-                        table.append((note, np.full(len(starts), k), starts))
-            self.tables[size] = []
-            for table in found:
-                notes, owners, starts = (np.concatenate(x) for x in zip(*table))
-                order = np.argsort(notes, kind="stable")
-                known = np.zeros(1 << 20, bool)
-                known[notes >> np.uint32(12)] = True
-                self.tables[size].append((notes[order], owners[order], starts[order], known))
-
-    def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """(item, where it would start) for windows that share a sample with the item."""
-        out: set[tuple[int, int]] = set()
-        for size, tables in self.tables.items():
-            starts = np.arange(0, len(words) - size + 1, max(1, size // 4), dtype=np.int64)
-            if not len(starts):
-                continue
-            for note, (notes, owners, offsets, known) in zip(embed(words, starts, size), tables):
-                maybe = np.flatnonzero(known[note >> np.uint32(12)])
-                first, last = np.searchsorted(notes, note[maybe]), np.searchsorted(notes, note[maybe], "right")
-                for window, a, b in zip(maybe[last > first], first[last > first], last[last > first]):
-                    out.update(zip(owners[a:b].tolist(), (starts[window] - offsets[a:b]).tolist()))
-        return out
-
-    def matches(self, docs: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int, int, int]]:
+        self.allowed = [edits_allowed(len(w), similarity) for _, w in self.words]
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        for k, ((_, w), allowed) in enumerate(zip(self.words, self.allowed)):
+            cuts = [len(w) * j // (allowed + 1) for j in range(allowed + 2)]
+            for start, end in zip(cuts, cuts[1:]):
+                size = min(end - start, LONGEST)
+                pieces.setdefault(size, []).append((int(passages(w[start : start + size], size)[0]), k, start))
+        self.tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
+        for size, found in pieces.items():
+            keys, owners, offsets = (np.array(x, np.int64) for x in zip(*found))
+            order = np.argsort(keys, kind="stable")
+            known = np.zeros(1 << 20, bool)
+            known[keys >> 12] = True
+            self.tables[size] = keys[order].astype(np.uint32), owners[order], offsets[order], known
+
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, where it would start, where the piece is) for all places of all pieces."""
+        for size, (keys, owners, offsets, known) in self.tables.items():
+            found = passages(words, size)
+            maybe = np.flatnonzero(known[found >> np.uint32(12)])
+            first, last = np.searchsorted(keys, found[maybe]), np.searchsorted(keys, found[maybe], "right")
+            for place, a, b in zip(maybe[last > first].tolist(), first[last > first], last[last > first]):
+                yield from ((item, place - offset, place) for item, offset in zip(owners[a:b].tolist(), offsets[a:b].tolist()))
+
+    def matches(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
         """(document, item, words of the item, distance) of the closest place of each item in each document."""
         words = np.concatenate(docs)
         ends = np.cumsum([len(d) for d in docs])
         best: dict[tuple[int, int], int] = {}
-        for item, at in self.candidates(words):
-            wanted = self.words[item][1]
-            allowed = int((1 - similarity) * len(wanted) + 1e-9)
-            middle = min(max(at + len(wanted) // 2, 0), len(words) - 1)
-            doc = int(np.searchsorted(ends, middle, "right"))
+        checked: set[tuple[int, int]] = set()
+        for item, at, place in self.candidates(words):
+            if (item, at) in checked:
+                continue
+            wanted, allowed = self.words[item][1], self.allowed[item]
+            doc = int(np.searchsorted(ends, place, "right"))
             if best.get((doc, item)) == 0:
                 continue
-            low = max(at - allowed - 2, int(ends[doc]) - len(docs[doc]))
-            part = words[low : min(at + len(wanted) + allowed + 2, int(ends[doc]))]
+            begin, end = int(ends[doc]) - len(docs[doc]), int(ends[doc])
+            if begin <= at and at + len(wanted) <= end:  # else pieces of two documents could share the start
+                checked.add((item, at))
+            part = words[max(at - allowed, begin) : min(at + len(wanted) + allowed, end)]
             if len(self.distinct[item].difference(part.tolist())) <= allowed and (d := distance(wanted, part)) <= allowed:
                 best[doc, item] = min(d, best.get((doc, item), d))
         yield from ((doc, self.words[item][0], len(self.words[item][1]), d) for (doc, item), d in best.items())
@@ -133,7 +115,7 @@ class Items:
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
     """(doc_id, item_id, n_words, distance) for each item of ``items`` (item_id, text) found in a row of ``docs``.
 
-    An item is found if at most ``1 - similarity`` of its ``n_words`` words have
+    An item is found if and only if at most ``1 - similarity`` of its ``n_words`` words have
     to change to make it a part of the text.  Items with fewer than
     ``min_words`` words prove no leak and are not searched for; null texts hold
     nothing.  A document with several leaks has a row for each item, clean ones
@@ -150,7 +132,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, min_w
             hashes, wanted = WordHashes(), block.value
 
             def found(ids: list, held: list[np.ndarray]) -> pa.RecordBatch:
-                rows = [(ids[doc], *rest) for doc, *rest in wanted.matches(held, similarity)]
+                rows = [(ids[doc], *rest) for doc, *rest in wanted.matches(held)]
                 return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(4)], names=["doc_id", "item_id", "n_words", "distance"])
 
             ids, held, size = [], [], 0
@@ -170,7 +152,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, min_w
     rows = ((r[0], bytes(r[1])) for r in items.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("binary")).toLocalIterator())
     result = spark.createDataFrame([], schema)
     while block := list(islice(rows, BLOCK_ITEMS)):
-        result = result.unionByName(search(spark.sparkContext.broadcast(Items(block, min_words))))
+        result = result.unionByName(search(spark.sparkContext.broadcast(Items(block, min_words, similarity))))
     return result
 
 

@@ -210,6 +210,24 @@ def test_edited_items_are_found_and_clean_documents_are_not(spark, docs, texts):
     assert sorted(map(tuple, found.collect())) == [(1, 7, 40, 0), (2, 7, 40, 2)]
 
 
+def test_every_copy_within_the_limit_is_found(spark):
+    """Made-up items of all lengths, each copied with as many edits as the limit allows."""
+    rng = random.Random(3)
+    word = lambda: f"w{rng.randrange(3_000)}"
+    items, rows, want = [], [], set()
+    for i in range(400):
+        item = [word() for _ in range(5 + i % 56)]
+        copy, edits = list(item), len(item) // 5
+        for at in sorted(rng.sample(range(len(item)), edits), reverse=True):
+            copy[at : at + 1] = rng.choice([[], ["new"], [copy[at], "new"]])
+        items.append((i, " ".join(item)))
+        rows.append((i, " ".join([word() for _ in range(rng.randrange(80))] + copy + [word() for _ in range(rng.randrange(80))])))
+        want.add((i, i))
+    found = decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
+    assert all(r.distance <= r.n_words // 5 for r in found)
+
+
 def test_chat_events_replay_and_round_trip(spark):
     """The turns are made up, with the template's marks in their texts."""
     events = [
