@@ -19,10 +19,13 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 
 #: Label, keyword and name of each license; versions follow the name.
 NAMES = [
-    ("gpl", "general", "(?:gnu )?general public license|gnu gpl", "1|1 0|2|2 0|3|3 0"),
-    ("lgpl", "lesser", "(?:gnu )?lesser general public license|gnu lgpl", "2|2 0|2 1|3|3 0"),
+    ("gpl", "general", "(?:gnu )?general public license", "1|1 0|2|2 0|3|3 0"),
+    ("gpl", "gpl", "(?:gnu )?gpl", "1|1 0|2|2 0|3|3 0"),
+    ("lgpl", "lesser", "(?:gnu )?lesser general public license", "2|2 0|2 1|3|3 0"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl", "2|2 0|2 1|3|3 0"),
     ("lgpl", "library", "(?:gnu )?library general public license", "2|2 0"),
-    ("agpl", "affero", "(?:gnu )?affero general public license|gnu agpl", "1|1 0|3|3 0"),
+    ("agpl", "affero", "(?:gnu )?affero general public license", "1|1 0|3|3 0"),
+    ("agpl", "agpl", "(?:gnu )?agpl", "1|1 0|3|3 0"),
     ("gfdl", "documentation", "(?:gnu )?free documentation license", "1 1|1 2|1 3"),
     ("apache", "apache", "apache (?:software )?license", "1 0|1 1|2|2 0"),
     ("mit", "mit", "mit (?:x11 )?license", ""),
@@ -55,6 +58,31 @@ NAMES = [
     ("cc-by-nc-sa", "attribution", "creative commons attribution non ?commercial share ?alike", "2 0|2 5|3 0|4 0"),
     ("cc-by-nc-nd", "attribution", "creative commons attribution non ?commercial no ?deriv(?:ative)?s", "2 0|2 5|3 0|4 0"),
 ]
+#: Labels and short SPDX names that could mean something else on their own; they count in a reference only.
+SHORT = [
+    ("mit", "mit"),
+    ("isc", "isc"),
+    ("bsd", "0bsd|bsd [1234] clause"),
+    ("gpl", "gpl [123] 0(?: only| or later)?"),
+    ("lgpl", "lgpl (?:2 0|2 1|3 0)(?: only| or later)?"),
+    ("agpl", "agpl [13] 0(?: only| or later)?"),
+    ("gfdl", "gfdl 1 [123](?: only| or later)?"),
+    ("apache", "apache (?:1 0|1 1|2 0)"),
+    ("mpl", "mpl (?:1 0|1 1|2 0)"),
+    ("epl", "epl [12] 0"),
+    ("cddl", "cddl 1 [01]"),
+    ("cpl", "cpl 1 0"),
+    ("eupl", "eupl 1 [012]"),
+    ("artistic", "artistic [12] 0"),
+    ("boost", "bsl 1 0"),
+    ("zlib", "zlib"),
+    ("unlicense", "unlicense"),
+    ("wtfpl", "wtfpl"),
+    ("psf", "psf 2 0|python 2 0"),
+    ("odbl", "odbl 1 0"),
+    ("ofl", "ofl 1 [01]"),
+    ("cc0", "cc0 1 0"),
+]
 #: How a text refers to a license, with the relevance of such a reference.
 REFERENCES = [
     ("(?:released|licensed|distributed|available|published) under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?", 1.0),
@@ -74,18 +102,22 @@ TEXTS = [
     ("proprietary", "rights", "all rights reserved"),
     ("proprietary", "confidential", "proprietary and confidential"),
 ]
-#: Words of which a text needs one for any rule to apply, apart from "cc by".
-GATE = ("licen", "gpl", "cc0", "creative commons", "bsd", "permission", "redistribut", "public domain", "rights reserved", "proprietary", "unencumbered")
+#: Parts of the normalized words of which a text needs one for any rule to apply.
+GATE = ("licen", "cc by", "gpl", "cc0", "creative commons", "bsd", "permission", "redistribut", "public domain", "rights reserved", "proprietary", "unencumbered")
 
 
 def rules() -> list[dict]:
-    """All rules: every reference to every license with and without its versions, and the sentences."""
+    """All rules: every reference to every license with and without its versions, short names, and the sentences."""
     out = []
     for label, keyword, name, versions in NAMES:
         for reference, relevance in REFERENCES:
             out.append({"label": label, "keyword": keyword, "relevance": relevance, "pattern": f"{reference}(?:{name})"})
             for v in filter(None, versions.split("|")):
-                out.append({"label": label, "keyword": keyword, "relevance": relevance, "pattern": f"{reference}(?:{name}) (?:version |v ?)?{v}(?: or (?:any )?later(?: version)?)?"})
+                out.append({"label": label, "keyword": keyword, "relevance": relevance, "pattern": f"{reference}(?:{name})(?: (?:version |v ?)?|v){v}(?: or (?:any )?later(?: version)?)?"})
+    # an identifier may join several names, each of which is a finding of its own
+    earlier = f"(?:(?:{'|'.join(name for _, name in SHORT)}) (?:or|and) )?" * 3
+    for reference in ("spdx license identifier ", "licensed under ", "licensed under the "):
+        out += [{"label": label, "keyword": reference, "relevance": 1.0, "pattern": f"(?<= {reference}{earlier})(?:{name})"} for label, name in SHORT]
     out += [{"label": label, "keyword": keyword, "relevance": 1.0, "pattern": text} for label, keyword, text in TEXTS]
     return [r | {"pattern": f"(?<= )(?:{r['pattern']})(?= )"} for r in out]
 
@@ -117,14 +149,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     null or blank text has no words and no labels.
     """
     text = F.coalesce("text", F.lit(""))
-    lower = F.lower(text)
-    gate = lower.rlike(r"cc[\x00-\x2F\x3A-\x60\x7B-\x7F]+by")
-    for word in GATE:
-        gate = gate | lower.contains(word)
     plain = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = F.regexp_replace(F.concat(F.lit(" "), plain, F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
     n_words = F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
-    gated = docs.select("doc_id", n_words.alias("n_words"), F.when(gate, words).alias("words"))
+    gate = F.lit(False)
+    for word in GATE:
+        gate = gate | F.col("words").contains(word)
+    gated = docs.select("doc_id", n_words.alias("n_words"), words.alias("words")).withColumn("words", F.when(gate, F.col("words")))
 
     phrase = F.lit("(?<= )(?:" + "|".join(PHRASES) + ")(?= )")
     spaces = lambda s: F.char_length(s) - F.char_length(F.replace(s, F.lit(" "), F.lit("")))

@@ -166,6 +166,19 @@ def test_licenses_keep_the_outer_finding(spark):
     assert all((got[i].n_base, got[i].first_word, got[i].labels, got[i].score) == (0, None, "", 0) for i in (2, 3, 5))
 
 
+def test_licenses_by_short_names_and_over_line_breaks(spark):
+    cases = [
+        ("(c) the authors. All rights\nreserved.", "proprietary"), ("Placed in the public-domain.", "public-domain"),
+        ("creative-commons attribution 4.0", "cc-by"), ("licensed under the GNU GPL v3", "gpl"), ("the GNU LGPL", "lgpl"), ("GNU AGPL, version 3", "agpl"),
+        ("covered by GPLv2 or later", "gpl"), ("SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: Apache-2.0", "apache"),
+        ("// SPDX-License-Identifier: GPL-3.0", "gpl"), ("SPDX-License-Identifier: (MIT OR Apache-2.0)", "apache,mit"), ("licensed under MIT", "mit"),
+        ("wir fahren mit dem Zug, ohne license", ""),
+    ]
+    rows = [(i, text) for i, (text, _) in enumerate(cases)]
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(cases))] == [labels for _, labels in cases]
+
+
 def test_language_on_held_out_documents(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     truth = {r.doc_id: r.lang for r in table.select("doc_id", "lang").collect()}
