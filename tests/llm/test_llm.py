@@ -120,6 +120,18 @@ def test_quality_counts(docs, texts):
     assert got[307].n_dup_lines == 4 and not got[306].kept and not got[300].kept and got[305].kept
 
 
+def test_noise_does_not_set_its_own_band(spark):
+    """Made-up texts: noise is most of one language, and all of a null and of a rare one; two rare ones are prose."""
+    rng = random.Random(8)
+    syllables = ["ba", "ko", "ri", "tu", "me", "sa", "lo"]
+    prose = lambda used=syllables: " ".join("".join(rng.choice(used) for _ in range(rng.randint(1, 4))) for _ in range(120))
+    noise = lambda: " ".join("".join(chr(rng.randrange(33, 127)) for _ in range(rng.randint(2, 8))) for _ in range(120))
+    rows = [(i, prose(), "aa") for i in range(60)] + [(100 + i, noise(), "aa") for i in range(90)]
+    rows += [(200 + i, noise(), None) for i in range(30)] + [(300, noise(), "bb"), (1, prose(), "cc"), (2, prose(["xe", "vu", "zi", "ga", "po"]), "dd")]
+    got = quality.rate_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(got) == len(rows) and all(r.kept == (r.doc_id < 100) and not r.base_failed for r in got)
+
+
 def test_run_model_is_a_distribution():
     codes, counts = np.unique(np.concatenate([quality.runs(b"the cat sat on the mat"), quality.runs(b"a hat")]), return_counts=True)
     model = quality.RunModel(codes.astype(np.int64), counts.astype(float))
