@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, root) with the columns of the table
 ``documents`` and returns a DataFrame, which is written and read again before
 the next one.  Rows with the same id share their fate; rows without an id are
-never rejected, and end at the mixing stage, which cannot draw them.
+never rejected, and the mixing stage draws them by their text.
 """
 
 from __future__ import annotations
@@ -37,10 +37,14 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, root: str) -
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The mix of sources: a document that it takes twice has two rows."""
-    sizes = stored(measured(docs.where("doc_id is not null")).select("doc_id", "source", "size", "weight"), "document-sizes")
-    taken = mix(sizes).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    """The mix of sources: a document that it takes twice has two rows.
+
+    Rows without an id are drawn by a hash of their source and text.
+    """
+    named = docs.withColumn("_draw", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("text"), "source", "text")))
+    sizes = stored(measured(named).select(F.col("_draw").alias("doc_id"), "source", "size", "weight"), "document-sizes")
+    taken = mix(sizes).groupBy(F.col("doc_id").alias("_draw")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
+    return named.join(taken, "_draw").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def token_output(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

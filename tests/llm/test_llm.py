@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketlens.llm import chat, context_mixing, decontamination, frames, graph, language, licenses, mixing, near_duplicates, quality, shards, token_files
 
 DOCS = "doc_id long, text string, lang string, source string, before string, signature string"
@@ -226,6 +227,12 @@ def test_mix_meets_targets(docs, texts):
     assert all(abs(taken[s] - target[s]) <= longest[s] / 2 + 1 for s in order)
 
 
+def test_rows_without_an_id_take_part_in_the_mix(spark):
+    rows = [(i if i % 2 else None, f"text number {i}", "s") for i in range(20)] + [(None, None, "s")]
+    got = corpus_pipeline.source_mixing(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    assert {tuple(r) for r in got.collect()} == set(rows)
+
+
 def test_edited_items_are_found_and_clean_documents_are_not(spark, docs, texts):
     source = texts[305].split()
     item = source[500:540]
