@@ -2,13 +2,13 @@
 
 1. Every text becomes its set of word shingles and a signature of 16-bit
    MinHash values.  Equal sets are one class from here on.
-2. The signature is cut into chunks of four values.  Two signatures that differ
-   in fewer than ``2 * CHUNKS`` values agree in all but one value of some chunk,
-   so each chunk is looked up once for each value that may be wrong.  At the
-   lowest similarity allowed here (0.8) a linked pair differs in more than one
-   value of every chunk with a probability of about one in a million.
-3. Classes that meet in a lookup and whose signatures are within that distance
-   form candidate groups.
+2. The signature is cut into chunks of four values.  Each chunk is looked up once
+   for each value that may be wrong.  At the lowest similarity allowed here (0.8)
+   a linked pair differs in more than one value of every chunk, and so meets in
+   no lookup, with a probability of about one in a million.
+3. Classes that meet in a lookup and whose signatures differ in at most
+   ``FARTHEST`` values form candidate groups.  A linked pair differs in more with
+   a probability below one in ten million.
 4. Inside a candidate group the full sets are compared, and links that join
    the group's true components are kept.
 
@@ -32,6 +32,8 @@ from marketlens.llm.graph import components
 from marketlens.session import ship_package
 
 CHUNKS, CHUNK = 8, 4
+#: Values in which the signatures of candidates may differ.
+FARTHEST = 20
 #: Members of a candidate lookup, and bytes of text of a candidate group, that one block holds.
 BLOCK_ROWS, BLOCK_BYTES = 5_000, 16_000_000
 
@@ -133,7 +135,7 @@ def _within_distance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     def found():
         for ids, signatures in _groups(batches, 3):
             table = np.frombuffer(b"".join(signatures), np.uint16).reshape(len(ids), -1)
-            for a, b in _reach(len(ids), lambda at, rest: (table[rest] != table[at]).sum(1) < 2 * CHUNKS):
+            for a, b in _reach(len(ids), lambda at, rest: (table[rest] != table[at]).sum(1) <= FARTHEST):
                 yield ids[a], ids[b]
 
     return _links(found())

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -64,6 +65,14 @@ def test_near_duplicates_find_all_links(docs, texts):
         assert all(r.n_shingles == len(sets[i]) and r.kept == (root[i] == i) for i, r in got.items())
 
 
+def test_distant_signatures_stay_candidates():
+    signatures = np.zeros((3, 32), np.uint16)
+    signatures[1, :20], signatures[2] = 1, 2
+    columns = [pa.array([7] * 3), pa.array([0] * 3), pa.array([0] * 3), pa.array([1, 2, 3]), pa.array([s.tobytes() for s in signatures])]
+    found = near_duplicates._within_distance(iter([pa.RecordBatch.from_arrays(columns, names=["lookup", "i", "j", "doc_id", "signature"])]))
+    assert [r for batch in found for r in batch.to_pylist()] == [{"a": 1, "b": 2}]
+
+
 def test_blocks_of_a_large_group_all_meet(spark, docs, monkeypatch):
     want = sorted(near_duplicates.near_duplicates(docs).collect())
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 1)
