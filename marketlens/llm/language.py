@@ -52,7 +52,7 @@ def predict_language(docs: DataFrame, held_out: Column) -> DataFrame:
     """(doc_id, held_out, lang_pred, score) for every row of ``docs`` (doc_id, text, lang, any others).
 
     Learns from all rows with a text and a language that are not held out; a
-    null in ``held_out`` means training.  ``score`` is the share of the
+    null in ``held_out`` means training.  The whole text decides; ``score`` is the share of the
     predicted language in the posterior, with longer texts counting as 40
     n-grams.  A null text, one without a letter, and every text when nothing
     could be learned get ``und`` with score 0.  The matrix of log-probabilities
@@ -81,10 +81,12 @@ def predict_language(docs: DataFrame, held_out: Column) -> DataFrame:
                     scores.append(0.0)
                     continue
                 used, times = np.unique(features(text), return_counts=True) if len(text) < _SHORTEST else _histogram(text)
-                evidence = times.astype(np.float32) @ matrix[used] * (min(1.0, EVIDENCE / times.sum())) + prior
-                chance = np.exp(evidence - evidence.max())
-                found.append(langs[int(chance.argmax())])
-                scores.append(float(chance.max() / chance.sum()))
+                evidence = times.astype(np.float32) @ matrix[used]
+                best = int((evidence + prior).argmax())
+                scaled = evidence * min(1.0, EVIDENCE / times.sum()) + prior
+                chance = np.exp(scaled - scaled.max())
+                found.append(langs[best])
+                scores.append(float(chance[best] / chance.sum()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(found, pa.string()), pa.array(scores, pa.float64())], names=["doc_id", "held_out", "lang_pred", "score"])
 
     return texts.select("doc_id", "held_out", "text").mapInArrow(predict, f"doc_id {dict(texts.dtypes)['doc_id']}, held_out boolean, lang_pred string, score double")

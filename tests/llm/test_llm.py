@@ -212,6 +212,15 @@ def test_language_on_held_out_documents(spark, data_dir):
     assert all((got[i].lang_pred, got[i].score) == ("und", 0) for i in (-1, -2, -3))
 
 
+def test_a_long_text_outweighs_a_frequent_language(spark):
+    """Made-up languages with the same words in different shares."""
+    rng = random.Random(2)
+    speak = lambda n, shares: " ".join(rng.choices(["ba", "ko", "ri", "tu"], shares, k=n))
+    rows = [(i, speak(20, (1, 1, 1, 1)), "frequent") for i in range(400)] + [(400, speak(8_000, (2, 1, 1, 1)), "rare"), (401, speak(3_000, (2, 1, 1, 1)), None)]
+    got = language.predict_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") == 401).where("held_out").first()
+    assert got.lang_pred == "rare" and 0 < got.score < 0.5
+
+
 def test_mix_meets_targets(docs, texts):
     rows = mixing.mix(mixing.measured(docs)).collect()
     size, taken, target = Counter(), Counter(), {}
