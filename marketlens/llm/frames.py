@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -53,6 +54,65 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+_random = np.random.default_rng(4_711)
+_BYTES = _random.integers(0, 2**63, 256, dtype=np.uint64)
+_SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+#: A text is hashed in pieces of about this many bytes, and longer words on their own.
+_LONG = 1 << 17
+_SEPARATOR = re.compile(rb"[ \t\n\r\x0b\x0c]")
+_ODD = 0x9E3779B97F4A7C15
+_POWERS = np.cumprod(np.full(2 * _LONG, _ODD, np.uint64))
+_INVERSES = np.cumprod(np.full(2 * _LONG, pow(_ODD, -1, 1 << 64), np.uint64))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the words of a text, computed for all words at once.
+
+    A word's hash adds up its bytes, each times a power of its place: the
+    difference of two running sums, moved back to the word's start.
+    """
+    text, start, out = text.rstrip(), 0, [np.empty(0, np.uint64)]
+    while start < len(text):
+        cut = _SEPARATOR.search(text, start + _LONG)
+        end = cut.start() if cut else len(text)
+        last = text[start:end].rsplit(None, 1)[-1] if end - start > _LONG else b""
+        last = last if len(last) > _LONG else b""
+        data = np.frombuffer(text, np.uint8, end - len(last) - start, start)
+        edges = np.flatnonzero(np.diff(~_SPACES[data], prepend=False, append=False))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _POWERS[: len(data)])])
+        out.append((sums[edges[1::2]] - sums[edges[::2]]) * _INVERSES[edges[::2]])
+        if last:
+            out.append(np.array([xxhash.xxh3_64_intdigest(last)], np.uint64))
+        start = end
+    return np.concatenate(out)
+
+
+def bit_words(keys: DataFrame, bits: int) -> np.ndarray:
+    """A table of ``bits`` bits (a power of two) in which the lowest bits of each key, a long, are marked.
+
+    Its size is fixed: with many keys more bits are set than needed, so that it
+    may only serve to skip rows early.
+    """
+    key = keys.select(F.col(keys.columns[0]).bitwiseAND(F.lit(bits - 1)).alias("k"))
+    marks = key.groupBy(F.shiftright("k", 6).alias("i")).agg(F.expr("bit_or(shiftleft(1L, cast(k & 63 as int)))").alias("w")).toArrow()
+    table = np.zeros(bits // 64, np.int64)
+    table[marks["i"].to_numpy()] = marks["w"].to_numpy()
+    return table
+
+
+def maybe_in(rows: DataFrame, keys: DataFrame, by: list[str], bits: int = 1 << 24) -> DataFrame:
+    """Add ``_maybe`` to ``rows``: false only if no row of ``keys`` has the same values in ``by``.
+
+    Looks up a bit table of 2 MB, so that a join with ``keys`` need not shuffle
+    rows that surely have no partner.
+    """
+    table = bit_words(keys.select(F.xxhash64(*by)), bits)
+    one = rows.sparkSession.createDataFrame([(table.tolist(),)], "_bits array<long>")
+    place = F.xxhash64(*by).bitwiseAND(F.lit(bits - 1))
+    word = F.get("_bits", F.shiftright(place, 6).cast("int"))
+    return rows.crossJoin(F.broadcast(one)).withColumn("_maybe", F.getbit(word, place.bitwiseAND(F.lit(63)).cast("int")) == 1).drop("_bits")
+
+
 def running_sums(df: DataFrame, by: list[str], order: list[str], value: str) -> DataFrame:
     """Add ``_before``: the sum of ``value`` over earlier rows with equal ``by``, in the given order.
 
