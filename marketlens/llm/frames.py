@@ -113,6 +113,17 @@ def maybe_in(rows: DataFrame, keys: DataFrame, by: list[str], bits: int = 1 << 2
     return rows.crossJoin(F.broadcast(one)).withColumn("_maybe", F.getbit(word, place.bitwiseAND(F.lit(63)).cast("int")) == 1).drop("_bits")
 
 
+def without(docs: DataFrame, gone: DataFrame, by: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose ``by`` occurs in ``gone``; rows where it is null stay.
+
+    Only rows that may have a partner are shuffled for the join.
+    """
+    held = maybe_in(docs.select(by, F.struct("*").alias("_row")), gone, [by])
+    joined = held.where(f"_maybe and {by} is not null").join(gone.select(by), by, "left_anti")
+    rest = held.where(f"not _maybe or {by} is null")
+    return rest.select("_row").unionByName(joined.select("_row")).select("_row.*")
+
+
 def running_sums(df: DataFrame, by: list[str], order: list[str], value: str) -> DataFrame:
     """Add ``_before``: the sum of ``value`` over earlier rows with equal ``by``, in the given order.
 

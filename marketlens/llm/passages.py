@@ -9,8 +9,8 @@ starts in a document with a smaller id is removed.
 2. Spark finds anchors that several documents hold.  A bit table of them lets
    the second reading of the texts keep only passages that may recur.
 3. Distinct passages are dealt to shards by their anchor.  A shard confirms which
-   windows recur, compiles them into an Aho-Corasick automaton over words, and
-   streams the passages of all documents through it to locate each occurrence.
+   windows recur, compiles the phrases they form into an Aho-Corasick automaton
+   over words, and streams the passages of all documents through it to locate each occurrence.
 4. Located windows return to their documents, whose other words are kept.
 
 A passage that a million documents share is one distinct passage.  An anchor
@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,30 +85,46 @@ def _suspects(shared):
     return run
 
 
+def _coded(passages: pa.ChunkedArray) -> list[str]:
+    """Passages with one character for each word, the same for equal words."""
+    words = pc.split_pattern(passages, " ").combine_chunks()
+    letters = words.flatten().dictionary_encode().indices.to_numpy().astype("<u4") + 1
+    text = letters.tobytes().decode("utf-32-le", "surrogatepass")
+    ends = np.cumsum(pc.list_value_length(words).to_numpy()).tolist()
+    return [text[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def _locate(shard: pa.Table) -> pa.Table:
     """For each passage, the first document of each of its windows that recurs."""
-    letters: dict[str, str] = {}
-    coded = ["".join([letters.setdefault(w, chr(len(letters) + 1)) for w in p.split(" ")]) for p in shard["passage"].to_pylist()]
+    coded = _coded(shard["passage"])
     holders: dict[str, tuple[int, int]] = {}
     for passage, first, last in zip(coded, shard["first"].to_pylist(), shard["last"].to_pylist()):
         for i in range(len(passage) - WINDOW + 1):
             window = passage[i : i + WINDOW]
             a, b = holders.get(window, (first, last))
-            holders[window] = min(a, first), max(b, last)
+            holders[window] = a if a < first else first, b if b > last else last
+    # phrases: runs of windows that recur, each with the first documents of its windows
+    recurring = {window: first for window, (first, last) in holders.items() if first < last}
     automaton = ahocorasick.Automaton()
-    for window, (first, last) in holders.items():
-        if first < last:
-            automaton.add_word(window, first)
-    firsts = [None] * len(coded)
+    for passage in coded:
+        run: list[int] = []
+        for i in range(len(passage) - WINDOW + 2):
+            first = recurring.get(passage[i : i + WINDOW])
+            if first is not None and i <= len(passage) - WINDOW:
+                run.append(first)
+            elif run:
+                automaton.add_word(passage[i - len(run) : i + WINDOW - 1], run)
+                run = []
+    firsts: list[list | None] = [None] * len(coded)
     if len(automaton):
         automaton.make_automaton()
         for row, passage in enumerate(coded):
-            found = [None] * (len(passage) - WINDOW + 1)
-            for end, first in automaton.iter(passage):
-                found[end - WINDOW + 1] = first
-            firsts[row] = found
+            for end, run in automaton.iter(passage):
+                found = firsts[row] = firsts[row] or [None] * (len(passage) - WINDOW + 1)
+                begin = end - WINDOW + 2 - len(run)
+                found[begin : begin + len(run)] = run
     located = pa.table([shard["deal"], shard["key"], shard["last"], pa.array(firsts, pa.list_(pa.int64()))], names=["deal", "key", "last", "firsts"])
-    return located.filter(pa.array([f is not None and any(x is not None for x in f) for f in firsts], pa.bool_()))
+    return located.filter(pc.is_valid(located["firsts"]))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -122,31 +139,34 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     suspects = stored(docs.select("doc_id", "text_key", "text").mapInArrow(_suspects(table), "doc_id long, text_key long, start int, anchor long, passage string"), "passages")
     table.destroy()
 
-    crowded = suspects.groupBy("anchor").count().where(F.col("count") > SHARD).select("anchor", F.lit(True).alias("crowded"))
+    crowded = suspects.groupBy("anchor").count().where(F.col("count") > SHARD)
     words = F.split("passage", " ")
     single = F.transform(
         F.sequence(F.lit(0), F.size(words) - WINDOW),
         lambda i: F.struct(i.alias("skip"), F.array_join(F.slice(words, i + 1, WINDOW), " ").alias("passage")),
     )
-    parts = F.when(F.col("crowded"), single).otherwise(F.array(F.struct(F.lit(0).alias("skip"), F.col("passage"))))
+    # a few anchors may be taken for crowded ones; all their passages then are, so they still meet
+    parts = F.when(F.col("_maybe"), single).otherwise(F.array(F.struct(F.lit(0).alias("skip"), F.col("passage"))))
     dealt = (
-        suspects.join(crowded, "anchor", "left")
-        .select("doc_id", "text_key", "start", "anchor", "crowded", F.explode(parts).alias("part"))
+        maybe_in(suspects, crowded, ["anchor"])
+        .select("doc_id", "text_key", "start", "anchor", "_maybe", F.explode(parts).alias("part"))
         .select("doc_id", "text_key", (F.col("start") + F.col("part.skip")).alias("start"), F.col("part.passage").alias("passage"),
-                F.when(F.col("crowded"), F.xxhash64("part.passage")).otherwise(F.col("anchor")).alias("deal"))
+                F.when(F.col("_maybe"), F.xxhash64("part.passage")).otherwise(F.col("anchor")).alias("deal"))
         .withColumn("key", F.xxhash64("passage"))
     )
     distinct = dealt.groupBy("deal", "key", "passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shards = suspects.count() // SHARD + 1
-    located = (
+    located = stored(
         distinct.groupBy(F.pmod(F.xxhash64("deal"), F.lit(shards)).alias("shard"))
         .applyInArrow(_locate, "deal long, key long, last long, firsts array<long>")
         .where(F.exists("firsts", lambda f: f < F.col("last")))
-        .drop("last")
+        .drop("last"),
+        "located-windows",
     )
     starts = F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i)), lambda s: s.isNotNull())
     return (
-        dealt.drop("passage")
+        maybe_in(dealt.drop("passage"), located, ["deal", "key"])
+        .where("_maybe")
         .join(located, ["deal", "key"])
         .select("doc_id", "text_key", starts.alias("starts"))
         .where(F.size("starts") > 0)
