@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import WordHashes, stored
+from marketlens.llm.frames import WordHashes, maybe_in, stored
 from marketlens.llm.graph import components
 from marketlens.session import ship_package
 
@@ -222,8 +222,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     candidates = _meet(meeting, "lookup", blocks).select("lookup", "i", "j", "doc_id", "signature")
     groups = components(candidates.mapInArrow(_within_distance, "a long, b long"))
 
-    texts = groups.withColumnRenamed("node", "doc_id").join(source.where("doc_id is not null"), "doc_id")
-    texts = stored(texts, "candidate-texts")
+    members = groups.withColumnRenamed("node", "doc_id")
+    near = maybe_in(source.where("doc_id is not null"), members, ["doc_id"]).where("_maybe").drop("_maybe")
+    texts = stored(members.join(near, "doc_id"), "candidate-texts")
     sizes = texts.groupBy("component").agg(F.sum(F.length("text")).alias("bytes"))
     blocks = F.ceil((F.col("bytes") + 1) / BLOCK_BYTES)
     compared = _meet(texts.join(sizes, "component"), "component", blocks).select("component", "i", "j", "doc_id", "text")
