@@ -107,17 +107,18 @@ GATE = ("licen", "cc by", "gpl", "cc0", "creative commons", "bsd", "permission",
 
 
 def rules() -> list[dict]:
-    """All rules: every reference to every license with and without its versions, short names, and the sentences."""
+    """All rules: every reference to every license and its versions, short names, and the sentences."""
     out = []
     for label, keyword, name, versions in NAMES:
         for reference, relevance in REFERENCES:
-            out.append({"label": label, "keyword": keyword, "relevance": relevance, "pattern": f"{reference}(?:{name})"})
-            for v in filter(None, versions.split("|")):
-                out.append({"label": label, "keyword": keyword, "relevance": relevance, "pattern": f"{reference}(?:{name})(?: (?:version |v ?)?|v){v}(?: or (?:any )?later(?: version)?)?"})
-    # an identifier may join several names, each of which is a finding of its own
+            # the longest version first, so that a finding spans all of it
+            version = "|".join(sorted(versions.split("|"), key=len, reverse=True))
+            ending = f"(?:(?: (?:version |v ?)?|v)(?:{version})(?: or (?:any )?later(?: version)?)?)?" if versions else ""
+            out.append({"label": label, "keyword": keyword, "relevance": relevance, "pattern": f"{reference}(?:{name}){ending}"})
+    # an identifier may join several names, each of which is a finding of its own; what stands before is looked at last
     earlier = f"(?:(?:{'|'.join(name for _, name in SHORT)}) (?:or|and) )?" * 3
     for reference in ("spdx license identifier ", "licensed under ", "licensed under the "):
-        out += [{"label": label, "keyword": reference, "relevance": 1.0, "pattern": f"(?<= {reference}{earlier})(?:{name})"} for label, name in SHORT]
+        out += [{"label": label, "keyword": reference, "relevance": 1.0, "pattern": f"(?:{name})(?<= {reference}{earlier}(?:{name}))"} for label, name in SHORT]
     out += [{"label": label, "keyword": keyword, "relevance": 1.0, "pattern": text} for label, keyword, text in TEXTS]
     return [r | {"pattern": f"(?<= )(?:{r['pattern']})(?= )"} for r in out]
 
