@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import WordHashes
+from marketlens.llm.frames import WordHashes, stored, without
 from marketlens.session import ship_package
 
 #: Words of a piece that are looked up at most.
@@ -159,7 +159,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, min_w
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the rows whose id has a benchmark item in its text; rows without an id stay."""
     leaks = find_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, stored(leaks, "leaks"))
 
 
 def document_leaks(spark, root: str) -> DataFrame:

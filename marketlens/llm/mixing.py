@@ -8,7 +8,7 @@ documents follow in the order of their keys until the rest of the target is met.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.frames import SPACE, running_sums, stored
@@ -40,6 +40,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, lim
     )
 
 
+def draw_key(seed: int) -> Column:
+    """The exponential key of a row (doc_id, weight); small keys are drawn first."""
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    return -F.log(uniform) / F.coalesce("weight", F.lit(1.0))
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, limit: float = 2.0, seed: int = 0) -> DataFrame:
     """Add source_size, target and ``copies`` to ``docs`` (doc_id, source, size, weight, any others).
 
@@ -51,8 +57,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     means 1.
     """
     docs = docs.drop("source_size", "target", "copies")
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keyed = docs.withColumn("_key", -F.log(uniform) / F.coalesce("weight", F.lit(1.0)))
+    keyed = docs.withColumn("_key", draw_key(seed))
     drawn = running_sums(keyed, ["source"], ["_key", "doc_id"], "size")
     sizes = stored(drawn.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     targets = source_targets(sizes, weights, share, limit).withColumnRenamed("source", "_source")
@@ -66,6 +71,26 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     )
 
 
+def repeat_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, source, any others) as often as the mix takes them.
+
+    Rows without an id are drawn by a hash of their source and text; rows with
+    the same id and source share their fate.  A null text has size 0.  The mix
+    takes each source's rows in the order of their keys, so the last key that it
+    takes tells for every row whether it belongs: texts are never shuffled.
+    """
+    ids = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("text"), "source", "text"))
+    named = measured(docs.select(F.struct("*").alias("_row"), ids.alias("doc_id"), "source", "text"))
+    order = F.struct(draw_key(seed).alias("key"), F.col("doc_id").alias("id"))
+    taken = mix(stored(named.select("doc_id", "source", "size", "weight"), "document-sizes"), seed=seed)
+    counted = taken.groupBy("source", "copies").agg(F.max(order).alias("last"))
+    # of a source's two numbers of copies, the larger goes to all rows up to the last that has it
+    limits = counted.groupBy(F.col("source").alias("_source")).agg(F.min("copies").alias("least"), F.max(F.struct("copies", "last")).alias("most"))
+    copies = F.when(order <= F.col("most.last"), F.col("most.copies")).otherwise(F.col("least"))
+    placed = named.join(stored(limits, "mix-limits"), F.col("source").eqNullSafe(F.col("_source")))
+    return placed.select("_row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("_row.*")
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """Add ``size`` (words between ASCII white space) and ``weight`` (quality, from 1 to 4) to ``docs``.
 
@@ -82,5 +107,5 @@ def document_mix(spark, root: str) -> DataFrame:
     """How many words of each of the ``documents`` the mix takes, repeats counted."""
     docs = measured(spark.read.parquet(f"{root}/documents.parquet")).select("doc_id", "source", "size", "weight")
     return mix(stored(docs, "document-sizes")).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source"
     )
