@@ -29,13 +29,14 @@ LEAST_DOCUMENTS, ADDED, SCALE = 30, 5, 1_000_000_000
 #: Groups and terms of one block.
 ROWS, COLUMNS = 64, 4_096
 #: Terms that a task counts before it hands them on.
-HELD = 1_000_000
+HELD = 400_000
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, source, term, count, documents) of a task's texts; a group also has a row without a term."""
     counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+    held = 0
 
     def flush() -> Iterator[pa.RecordBatch]:
         for (lang, source), (total, documents) in counts.items():
@@ -49,10 +50,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
             words = text.translate(_LETTERS).split()
             total, documents = counts.setdefault((lang, source), (Counter(), Counter()))
+            held -= len(total)
             total.update(words)
             documents.update(set(words))
-        if sum(len(total) for total, _ in counts.values()) > HELD:
-            yield from flush()
+            held += len(total)
+            if held > HELD:
+                yield from flush()
+                held = 0
     yield from flush()
 
 
@@ -82,8 +86,8 @@ class Quadtree:
             # both sides empty: all pairs of rows below these quadrants differ by the same amount in every column
             columns = np.zeros((filled.shape[0],) * 2, np.int64)
             np.add.at(columns, (a[~some], b[~some]), np.minimum(width, (c[~some] + 1) * side) - c[~some] * side)
-            spread = columns.repeat(side, 0).repeat(side, 1)[:n, :n]
-            out += spread * np.abs(empty[:, None] - empty[None])
+            above = np.arange(n) // side
+            out += columns[above[:, None], above[None]] * np.abs(empty[:, None] - empty[None])
             a, b, c = a[some], b[some], c[some]
             if level:
                 a, b, c = ((4 * x[:, None] + s).ravel() for x, s in zip((a, b, c), steps))
