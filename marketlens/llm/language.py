@@ -16,10 +16,14 @@ from marketlens.session import ship_package
 LENGTHS, FEATURES = (2, 3, 4), 1 << 16
 #: N-grams that count as independent evidence at most, so scores stay below certainty.
 EVIDENCE = 40
-_LETTER = re.compile(r"[^\W\d_]")
 _SHORTEST = 1 << 16
 
 
+def has_letter(text: bytes) -> bool:
+    """Whether a text has a letter of any script; signs such as ½ and ² are none."""
+    return re.search(rb"[A-Za-z]", text) is not None or any(map(str.isalpha, text.decode("utf-8", "replace")))
+
+
 def features(text: bytes) -> np.ndarray:
     """Hashed n-grams of a text without digits and ASCII punctuation, in lower case, with a space around it."""
     clean = re.sub(rb"[\x00-\x60\x7B-\x7F]+", b" ", text.lower())
@@ -76,7 +80,7 @@ def predict_language(docs: DataFrame, held_out: Column) -> DataFrame:
             found, scores = [], []
             for text in batch.column("text"):
                 text = text.as_py()
-                if not langs or text is None or not _LETTER.search(text.decode("utf-8", "replace")):
+                if not langs or text is None or not has_letter(text):
                     found.append("und")
                     scores.append(0.0)
                     continue

@@ -308,3 +308,22 @@ def test_empty_tables_give_empty_results(spark):
         token_files.encode_documents(none), licenses.scan_licenses(none), language.predict_language(none, out), mixing.mix(mixing.measured(none)), decontamination.find_items(none, items),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_rows_are_repeated_as_the_mix_says(spark, docs):
+    """Each source's rows appear as often as ``mix`` takes them; columns that share internal names survive."""
+    named = docs.withColumnsRenamed({"before": "_row", "signature": "_maybe"})
+    got = Counter(map(tuple, mixing.repeat_texts(named).collect()))
+    copies = {r.doc_id: r.copies for r in mixing.mix(mixing.measured(docs)).collect()}
+    assert got == Counter({tuple(r): copies[r.doc_id] for r in named.collect() if copies[r.doc_id]})
+
+
+def test_rows_without_a_partner_and_without_an_id_stay(spark):
+    rows = [(i if i % 4 else None, str(i)) for i in range(50)] + [(7, "again")]
+    gone = spark.createDataFrame([(7,), (9,), (9,), (1000,)], "doc_id long")
+    got = frames.without(spark.createDataFrame(rows, "doc_id long, _maybe string"), gone)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([r for r in rows if r[0] not in (7, 9)], key=repr)
+
+
+def test_signs_are_no_letters():
+    assert [language.has_letter(t.encode()) for t in ("½ ²", "٣ _ 12", "ж", "1a", "中", "")] == [False, False, True, True, True, False]
