@@ -9,11 +9,10 @@ never rejected, and the mixing stage draws them by their text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import drop_contaminated
-from marketlens.llm.frames import stored
-from marketlens.llm.mixing import measured, mix
+from marketlens.llm.frames import stored, without
+from marketlens.llm.mixing import repeat_texts
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.quality import rate_texts
 from marketlens.llm.token_files import encode_documents
@@ -21,14 +20,12 @@ from marketlens.llm.token_files import encode_documents
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rejected = rate_texts(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, stored(rate_texts(docs).where("not kept").select("doc_id").distinct(), "rejected"))
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,10 +38,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Rows without an id are drawn by a hash of their source and text.
     """
-    named = docs.withColumn("_draw", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("text"), "source", "text")))
-    sizes = stored(measured(named).select(F.col("_draw").alias("doc_id"), "source", "size", "weight"), "document-sizes")
-    taken = mix(sizes).groupBy(F.col("doc_id").alias("_draw")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    return named.join(taken, "_draw").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    return repeat_texts(docs)
 
 
 def token_output(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
