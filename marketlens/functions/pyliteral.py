@@ -11,6 +11,9 @@ to ``from_json``.  Everything is a native expression evaluated once per row.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -52,8 +55,24 @@ def _quoted_to_json(p: Column) -> Column:
 
 
 def literal_to_json(c: str | Column) -> Column:
-    """Rewrite Python-literal text into text that Spark's JSON reader accepts."""
-    pieces = F.regexp_extract_all(col_of(c), F.lit(_PIECES), 0)
+    """Rewrite Python-literal text into text that Spark's JSON reader accepts.
+
+    Most cells have no escapes and no double quotes.  Without keywords these are
+    accepted as they are; else every other piece between single quotes is outside them.
+    """
+    c = col_of(c)
+    has = lambda *words: reduce(or_, [c.contains(w) for w in words])
+    outside = lambda p: F.replace(F.replace(F.replace(p, F.lit("None"), F.lit("null")), F.lit("True"), F.lit("true")), F.lit("False"), F.lit("false"))
+    between = F.transform(F.split(c, "'", -1), lambda p, i: F.when(i % 2 == 0, outside(p)).otherwise(p))
+    return (
+        F.when(has("\\", '"', "NaN", "INF", "Infinity"), _rewritten(c))
+        .when(has("None", "True", "False"), F.array_join(between, "'"))
+        .otherwise(c)
+    )
+
+
+def _rewritten(c: Column) -> Column:
+    pieces = F.regexp_extract_all(c, F.lit(_PIECES), 0)
     fixed = F.transform(
         pieces,
         lambda p: F.when(p.startswith("'") | p.startswith('"'), _quoted_to_json(p))
@@ -78,8 +97,13 @@ def decode_literal(c: str | Column, dtype: DataType) -> Column:
     if isinstance(dtype, StructType):
         probe = StructType(list(dtype.fields) + [StructField(_CORRUPT, StringType())])
         parsed = F.from_json(text, probe, {**_JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT})
-        value = F.struct(*[parsed.getField(f.name).alias(f.name) for f in dtype.fields])
-        return F.when(_wrapped(c, "{", "}") & parsed.getField(_CORRUPT).isNull(), value)
+
+        def sound(record: Column) -> Column:
+            value = F.struct(*[record.getField(f.name).alias(f.name) for f in dtype.fields])
+            return F.when(record.getField(_CORRUPT).isNull(), value)
+
+        # The parsed record is an element of an array, so that all fields are picked from one parse.
+        return F.when(_wrapped(c, "{", "}"), F.get(F.transform(F.array(parsed), sound), F.lit(0)))
     if isinstance(dtype, ArrayType):
         return F.when(_wrapped(c, "[", "]"), F.from_json(text, dtype, _JSON_OPTIONS))
     raise TypeError(f"decode_literal supports struct and array types, not {dtype}")

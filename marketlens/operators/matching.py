@@ -152,18 +152,77 @@ def score_pairs(pairs: DataFrame, left: str, right: str, out: str = "score") ->
     return p.drop(*[c for c in p.columns if c.startswith("_") and c not in pairs.columns])
 
 
+def _index_keys(texts: DataFrame, col: str, cut: float, words_route: str, probes_route: str, out: str) -> DataFrame:
+    """Keys of each text (route, key), of which a similar text on the other side must share one.
+
+    Each row also has the text's words, length and pieces, and the fewest
+    pieces that a text alike as a string must share with it.
+
+    A pair whose rounded similarity can reach ``cut`` falls under one of three cases:
+
+    * The common words fill nearly all of one side.  Then they include one of
+      that side's longest words, taken until their length exceeds what may be missing.
+    * Both sides are alike as character strings.  Then few of the two-character
+      pieces of a side's words are missing from the other.  Of all pieces in
+      hash order, the first ones, one more than may be missing, are shared.  Where
+      all pieces may be missing, the last key is ``*``, which all such texts share.
+    """
+    share = cut / (200 - cut)  # the shorter of two alike strings has at least this share of the longer's length
+    steep = 1 - 3 * cut / 200
+    lost = 1 + steep * (1 + (share if steep < 0 else 1 / share))
+    words = F.col("_words")
+    length = F.aggregate(words, F.lit(-1), lambda n, w: n + F.length(w) + 1)
+    longest = F.array_sort(F.transform(words, lambda w: F.struct((-F.length(w)).alias("n"), w.alias("w"))))
+    start = F.struct(F.lit(0).alias("n"), F.array().cast("array<string>").alias("w"))
+    enough = (1 - share) * F.col("_length")
+    probes = F.aggregate(
+        longest, start,
+        lambda s, x: F.when(s["n"] > enough, s).otherwise(F.struct((s["n"] - x["n"] + 1).alias("n"), F.concat(s["w"], F.array(x["w"])).alias("w"))))["w"]
+    cut_up = F.transform(words, lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.length(w) - 1, F.lit(1))), lambda i: F.substring(w, i, F.lit(2))))
+    pieces = F.filter(F.array_distinct(F.flatten(cut_up)), lambda g: F.length(g) == 2)
+    ordered = F.transform(F.array_sort(F.transform(pieces, lambda g: F.struct(F.xxhash64(g).alias("h"), g.alias("g")))), lambda s: s["g"])
+    missing = F.floor(F.lit(lost) * F.col("_length") + 1e-6).cast("int")
+    first = F.slice(F.concat("_pieces", F.array(F.lit("*"))), 1, missing + 1)
+
+    def keys(route: str, values: Column) -> Column:
+        return F.transform(values, lambda v: F.struct(F.lit(route).alias("route"), v.alias("key")))
+
+    return (
+        texts.select(col, sim_tokens(col).alias("_words")).where("size(_words) > 0").withColumns({"_length": length, "_pieces": ordered})
+        .withColumns({"_fewest": F.size("_pieces") - missing, "_k": F.explode(F.concat(keys(words_route, words), keys(probes_route, probes), keys("pieces", first)))})
+        .select(F.struct(F.col(col).alias("text"), "_words", "_length", "_pieces", "_fewest").alias(out), "_k.route", "_k.key")
+    )
+
+
+def similar_candidates(left: DataFrame, right: DataFrame, left_col: str, right_col: str, threshold: float) -> DataFrame:
+    """Distinct pairs of texts that include every pair whose similarity reaches ``threshold``.
+
+    Pairs meet in an index of words and two-character pieces, so most are never
+    formed.  Those that meet must share enough words or pieces.  The lower the threshold, the more pairs remain; below about 67
+    short texts, and in the end all, share a key.
+    """
+    cut = threshold - 0.5  # similarities are rounded
+    probes = _index_keys(left.select(left_col).distinct(), left_col, cut, "left words", "right words", "l")
+    index = _index_keys(right.select(right_col).distinct(), right_col, cut, "right words", "left words", "r")
+    share = cut / (200 - cut) - 1e-9
+    common = F.aggregate(F.array_intersect("l._words", "r._words"), F.lit(-1), lambda n, w: n + F.length(w) + 1)
+    alike = (F.least("l._length", "r._length") >= share * F.greatest("l._length", "r._length")) & (
+        F.size(F.array_intersect("l._pieces", "r._pieces")) >= F.greatest("l._fewest", "r._fewest"))
+    enough = F.when(F.col("route") == "pieces", alike).otherwise(common >= share * F.least("l._length", "r._length"))
+    return probes.join(index, ["route", "key"]).where(enough).select(F.col("l.text").alias(left_col), F.col("r.text").alias(right_col)).distinct()
+
+
 def similarity_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
                     threshold: float = 90.0, out: str = "score") -> DataFrame:
     """Pairs of ``left`` and ``right`` values whose similarity reaches ``threshold``.
 
-    Every pair is compared, since texts without a common word can be similar,
-    so ``left`` should be a short list, such as demand terms; for two large
-    sides use :func:`blocked_similarity_join`.  Pairs whose native ratios and
+    The result equals that of comparing every pair, but only those of
+    :func:`similar_candidates` are formed.  Pairs whose native ratios and
     LCS length bound are all below the threshold are dropped before the UDF;
     the UDF itself runs only under a filter on those survivors.
     """
     ship_package(left.sparkSession)
-    pairs = left.select(left_col).distinct().crossJoin(right.select(right_col).distinct().hint("rebalance"))
+    pairs = similar_candidates(left, right, left_col, right_col, threshold)
     p = with_similarity_parts(pairs, left_col, right_col)
     cut = threshold - 0.5
     native_ok = F.greatest("_rIA", "_rIB") >= cut

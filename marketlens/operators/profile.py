@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,23 +49,32 @@ def top_per_group(counts: DataFrame, group: str, value: str, count: str, k: int,
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """Type, non-null, null and distinct counts of every column, one row per column."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs.append(F.count(F.col(c)).alias(f"nn_{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"nd_{c}"))
-    wide = df.agg(*aggs)
+    """Type, non-null, null and distinct counts of every column, one row per column.
+
+    Values travel as 128-bit hashes beside the number of their column, and equal
+    ones are combined before the shuffle, so long texts and lists are never copied.
+    """
+    def hashed(i: int, c: str) -> Column:
+        value = F.struct(F.lit(i).alias("i"), F.xxhash64(F.col(f"`{c}`")).alias("a"), F.xxhash64(F.lit(i), F.col(f"`{c}`")).alias("b"))
+        return F.when(F.col(f"`{c}`").isNotNull(), value)
+
+    row = F.struct(F.lit(-1).alias("i"), F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
+    values = df.select(F.explode(F.array_compact(F.array(row, *[hashed(i, c) for i, c in enumerate(df.columns)]))).alias("v"))
+    per_value = values.groupBy("v.i", "v.a", "v.b").agg(F.count("*").alias("n"))
+    counts = per_value.groupBy("i").agg(F.sum("n").alias("n"), F.count("*").alias("d"))
+    found = counts.agg(F.map_from_entries(F.collect_list(F.struct("i", F.struct("n", "d")))).alias("m"))
+    count = lambda i, field: F.coalesce(F.try_element_at("m", F.lit(i))[field], F.lit(0).cast("long"))
     entries = [
         F.struct(
             F.lit(f.name).alias("column"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"nn_{f.name}").alias("non_null"),
-            (F.col("_rows") - F.col(f"nn_{f.name}")).alias("nulls"),
-            F.col(f"nd_{f.name}").alias("distinct_values"),
+            count(i, "n").alias("non_null"),
+            (count(-1, "n") - count(i, "n")).alias("nulls"),
+            count(i, "d").alias("distinct_values"),
         )
-        for f in df.schema.fields
+        for i, f in enumerate(df.schema.fields)
     ]
-    return wide.select(F.inline(F.array(*entries)))
+    return found.select(F.inline(F.array(*entries)))
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:

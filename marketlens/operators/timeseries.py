@@ -111,21 +111,6 @@ _EPOCH = "1970-01-01"
 _POINT = "array<struct<_d:int,_v:double>>"
 
 
-def _neighbours(rows: DataFrame, k: int = 4) -> tuple[DataFrame, DataFrame]:
-    """Missing rows with the ``k`` known observations on each side (an equality join on positions)."""
-    known = F.col("observed") & F.col("counts").isNotNull()
-    upto = Window.partitionBy(*SERIES).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    r = rows.withColumn("_k", F.sum(known.cast("int")).over(upto))
-    day = F.datediff(F.col("date"), F.lit(_EPOCH).cast("date"))
-    points = r.filter(known).select(*SERIES, F.col("_k").alias("_idx"), day.alias("_d"),
-                                    F.col("counts").cast("double").alias("_v"))
-    gaps = r.filter(~F.col("observed")).select(*SERIES, "date", day.alias("_g"), "_k")
-    cands = gaps.select(*SERIES, "_g", F.explode(F.sequence(F.col("_k") - (k - 1), F.col("_k") + k)).alias("_idx"))
-    near = cands.join(points, [*SERIES, "_idx"]).groupBy(*SERIES, "_g").agg(
-        F.collect_list(F.struct("_d", "_v")).alias("_pts"))
-    return gaps.select(*SERIES, "date", "_g").join(near, [*SERIES, "_g"], "left"), points
-
-
 def _fill_step(acc, gap):
     """One day of the recurrence: estimate ``gap`` from observations and earlier fills, then remember it."""
     pts = F.coalesce(gap["_pts"], F.array().cast(_POINT))
@@ -154,21 +139,27 @@ def _fill_step(acc, gap):
 def fill_gaps(rows: DataFrame) -> DataFrame:
     """Fill the NULL rows of :func:`with_missing_rows` by the mean of a linear and a nearest-days estimate.
 
-    Days are filled in date order and each fill is known to later days, so
-    the missing days of a series (bounded by the calendar) are folded in
-    order with ``aggregate``; each carries its four nearest observations on
-    either side.  Observed rows come back unchanged (``filled`` false), NULL
-    counts included.
+    Days are filled in date order and each fill is known to later days.  All
+    days of a series (bounded by the calendar) meet in one row, where its
+    missing days are folded in order with ``aggregate``; each carries its four
+    nearest observations on either side.  Observed rows come back unchanged
+    (``filled`` false), NULL counts included.
     """
-    gaps, _ = _neighbours(rows)
-    per_series = gaps.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct("_g", "_pts"))).alias("_gaps"))
-    folded = per_series.select(*SERIES, F.aggregate("_gaps", F.array().cast(_POINT), _fill_step).alias("_fills"))
-    fills = folded.select(*SERIES, F.inline("_fills")).select(
-        *SERIES, F.date_add(F.lit(_EPOCH).cast("date"), F.col("_d")).alias("date"), F.col("_v").alias("_fill"))
-    missing = rows.filter(~F.col("observed")).select(*SERIES, "date").join(fills, [*SERIES, "date"], "left")
+    day = F.datediff("date", F.lit(_EPOCH).cast("date"))
+    point = F.struct(day.alias("_d"), F.col("counts").cast("double").alias("_v"))
+    known = F.sort_array(F.collect_list(F.when(F.col("observed") & F.col("counts").isNotNull(), point)))
+    per_series = rows.groupBy(*SERIES).agg(known.alias("_known"), F.sort_array(F.collect_list(F.when(~F.col("observed"), day))).alias("_days"))
+
+    def with_nearest(g: Column) -> Column:
+        earlier = F.size(F.filter("_known", lambda p: p["_d"] < g))
+        return F.struct(g.alias("_g"), F.slice("_known", F.greatest(earlier - 3, F.lit(1)), F.least(earlier, F.lit(4)) + 4).alias("_pts"))
+
+    fills = F.map_from_entries(F.aggregate(F.transform("_days", with_nearest), F.array().cast(_POINT), _fill_step))
+    filled = per_series.where("size(_days) > 0").select(*SERIES, "_days", fills.alias("_fills")).select(*SERIES, F.explode("_days").alias("_d"), "_fills")
     observed = rows.filter("observed").select(*SERIES, "date", "counts", F.lit(False).alias("filled"))
-    return observed.unionByName(
-        missing.select(*SERIES, "date", F.col("_fill").cast("bigint").alias("counts"), F.lit(True).alias("filled")))
+    return observed.unionByName(filled.select(
+        *SERIES, F.date_add(F.lit(_EPOCH).cast("date"), F.col("_d")).alias("date"),
+        F.try_element_at("_fills", "_d").cast("bigint").alias("counts"), F.lit(True).alias("filled")))
 
 
 def impute_nearest(rows: DataFrame, k: int = 4) -> DataFrame:
@@ -241,21 +232,23 @@ def mean_counts(filled: DataFrame, keys=("search", "area_id", "term", "label"))
 def decompose(daily: DataFrame, period: int = 7, min_rows: int = 14) -> DataFrame:
     """Additive decomposition: centred moving-average trend, per-phase season, residual.
 
-    Series with a NULL count or fewer than ``min_rows`` rows are skipped.
+    An even period has no middle row: its average takes one row more, and the
+    rows at both ends count half.  Series with a NULL count or fewer than
+    ``min_rows`` rows (at least two periods) are skipped.
     """
-    if period % 2 == 0:
-        raise ValueError("only odd periods are supported")
     half = period // 2
+    width = 2 * half + 1
     by = Window.partitionBy(*SERIES)
     order = by.orderBy("date")
     frame = order.rowsBetween(-half, half)
     d = (
         daily.withColumn("_n", F.count(F.lit(1)).over(by))
         .withColumn("_nulls", F.count_if(F.col("counts").isNull()).over(by))
-        .filter((F.col("_n") >= min_rows) & (F.col("_nulls") == 0))
+        .filter((F.col("_n") >= max(min_rows, 2 * period)) & (F.col("_nulls") == 0))
         .withColumn("_i", F.row_number().over(order) - 1)
         .withColumn("_w", F.count(F.lit(1)).over(frame))
-        .withColumn("trend", F.when(F.col("_w") == period, F.avg("counts").over(frame)))
+        .withColumn("_ends", (F.first("counts").over(frame) + F.last("counts").over(frame)) / 2 if period % 2 == 0 else F.lit(0))
+        .withColumn("trend", F.when(F.col("_w") == width, (F.sum("counts").over(frame) - F.col("_ends")) / F.lit(float(period))))
         .withColumn("_phase", F.col("_i") % period)
     )
     phase = Window.partitionBy(*SERIES, "_phase")
@@ -364,7 +357,7 @@ def adf_test(values: np.ndarray, alpha: float = 0.05) -> dict:
 
 def _adf_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("date")
-    res = adf_test(pdf["counts"].to_numpy(dtype=float))
+    res = adf_test(pdf["counts"].dropna().to_numpy(dtype=float))
     key = pdf.iloc[0]
     return pd.DataFrame(
         [{
@@ -376,8 +369,8 @@ def _adf_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def stationarity(daily: DataFrame) -> DataFrame:
-    """ADF test of every series with counts, one row per series."""
-    rows = daily.filter(F.col("counts").isNotNull()).select(*SERIES, "date", "counts")
+    """ADF test of every series over its non-NULL counts, one row per series; one without counts is ``short``."""
+    rows = daily.select(*SERIES, "date", "counts")
     ship_package(daily.sparkSession)
     return rows.groupBy(*SERIES).applyInPandas(
         _adf_group,

@@ -21,7 +21,7 @@ def site_pages(spark: SparkSession, root: str, site: str, latest: bool = True) -
 
 def card_rows(spark: SparkSession, root: str) -> DataFrame:
     """Page rows and card rows of the latest catalogue pages (stored stage: pages are parsed once)."""
-    return materialize(spark, stage_dir(spark, root, "cards"),
+    return materialize(spark, stage_dir(spark, root, "cards", ["web_pages"]),
                        lambda: X.page_cards(site_pages(spark, root, "catalogue")))
 
 
@@ -127,7 +127,7 @@ def flagged_courses(spark: SparkSession, root: str) -> DataFrame:
     read would parse every page again.
     """
     return materialize(
-        spark, stage_dir(spark, root, "courses"),
+        spark, stage_dir(spark, root, "courses", ["web_pages"]),
         lambda: flag_top_schools(filtered_courses(spark, root)).select(*COURSE_COLUMNS, "top_school"),
     )
 

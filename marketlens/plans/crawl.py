@@ -138,7 +138,7 @@ def posting_backfill(spark: SparkSession, root: str) -> DataFrame:
     master as a new version.  Running it again over the same input files
     changes nothing.
     """
-    stage = stage_dir(spark, root, "backfill")
+    stage = stage_dir(spark, root, "backfill", ["postings_raw", "posting_responses"])
     updated = materialize(spark, stage, lambda: backfilled_master(spark, root))
     append_ledger(updated.filter("enriched").select(F.col("id").cast("string").alias("item")),
                   ledger_path(spark, root, "postings_backfilled"), "item")

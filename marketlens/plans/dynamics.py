@@ -24,7 +24,7 @@ KEYS = ["date", "search", "area_id", "term", "label"]
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """One count per series and day, the latest snapshot of the day (stored stage)."""
-    return materialize(spark, stage_dir(spark, root, "daily"),
+    return materialize(spark, stage_dir(spark, root, "daily", ["count_snapshots"]),
                        lambda: T.load_snapshots(read_table(spark, root, "count_snapshots")))
 
 
@@ -69,7 +69,7 @@ def filled_daily(spark: SparkSession, root: str) -> DataFrame:
         return out.select(*T.SERIES, "date", F.coalesce("_day_label", "_series_label").alias("label"), "counts",
                           "filled")
 
-    return materialize(spark, stage_dir(spark, root, "daily_filled"), build)
+    return materialize(spark, stage_dir(spark, root, "daily_filled", ["count_snapshots"]), build)
 
 
 def daily_count_gap_fill(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +126,7 @@ def it_market_dynamics(spark: SparkSession, root: str) -> DataFrame:
         daily = it_series(daily_counts(spark, root), read_table(spark, root, "taxonomy"))
         return T.fill_gaps(T.with_missing_rows(daily, T.missing_dates(daily)))
 
-    filled = materialize(spark, stage_dir(spark, root, "daily_filled_it"), build)
+    filled = materialize(spark, stage_dir(spark, root, "daily_filled_it", ["count_snapshots", "taxonomy", "search_patterns"]), build)
     return T.align_kinds(filled, ["date", "search", "area_id", "term"])
 
 

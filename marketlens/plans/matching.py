@@ -28,6 +28,9 @@ from marketlens.sources.writers import write_delimited
 TERM = ["name_type", "position", "name", "counts"]
 BAND_COLUMNS = ["iqr_05", "iqr_10", "iqr_15", "iqr_20"]
 
+#: Input tables that demand terms, course texts and their normal forms come from.
+MATCHED_TABLES = ["postings_raw", "taxonomy", "web_pages", "lemma_lexicon"]
+
 
 def demand(spark: SparkSession, root: str) -> DataFrame:
     """The ranked demand terms."""
@@ -74,7 +77,7 @@ def normalized_texts(spark: SparkSession, root: str) -> DataFrame:
         lexicon = M.lemma_vocabulary(read_table(spark, root, "lemma_lexicon"))
         return M.normalize_both(tok, "text", "tokens", M.stem_vocabulary(tok, "tokens"), lexicon, stop_words())
 
-    return materialize(spark, stage_dir(spark, root, "normalized_texts"), build)
+    return materialize(spark, stage_dir(spark, root, "normalized_texts", MATCHED_TABLES), build)
 
 
 def similarity_join(spark: SparkSession, root: str, threshold: float = 90.0) -> DataFrame:
@@ -113,16 +116,16 @@ def _field_matches(terms: DataFrame, values: DataFrame, field: str, prefix: str,
     """(term, field value) pairs whose stem and lemma scores average at least ``threshold``.
 
     Distinct field values are scored, not course rows.  A mean of
-    ``threshold`` needs both scores to reach ``2 * threshold - 100``; pairs
-    whose native upper bounds miss that are dropped before the Arrow UDF.
+    ``threshold`` needs both scores to reach ``2 * threshold - 100``, so pairs
+    come from an index of stems for that score; those whose native upper
+    bounds miss it are dropped before the Arrow UDF.
     """
     spark = terms.sparkSession
     ship_package(spark)
     floor = 2 * threshold - 100 - 0.5
-    # Let adaptive execution size the partitions: few tasks for a small
-    # catalogue, evenly split ones for a large catalogue.
-    values = _with_words(values, [f"{prefix}_stem", f"{prefix}_lemma"]).hint("rebalance")
-    pairs = F.broadcast(terms).crossJoin(values)
+    values = _with_words(values, [f"{prefix}_stem", f"{prefix}_lemma"])
+    near = M.similar_candidates(terms, values, "t_stem", f"{prefix}_stem", 2 * threshold - 100)
+    pairs = near.join(terms, "t_stem").join(values, f"{prefix}_stem")
     ub_s = M.score_upper_bound_tokens(F.col("_w_t_stem"), F.col(f"_w_{prefix}_stem"))
     ub_l = M.score_upper_bound_tokens(F.col("_w_t_lemma"), F.col(f"_w_{prefix}_lemma"))
     pairs = pairs.filter((ub_s >= floor) & (ub_l >= floor))
@@ -136,8 +139,7 @@ def score_terms_against_courses(terms: DataFrame, courses: DataFrame, norm: Data
                                 threshold: float = 95.0) -> DataFrame:
     """The four similarity scores of every (term, section, title) that matches by section or title.
 
-    ``terms`` holds the top-k demand terms (at most three times k rows by
-    construction) and is broadcast.  Candidates are found on distinct
+    Candidates are found on distinct
     sections and distinct titles separately; only the matched
     (term, section, title) combinations get all four scores.
     """
@@ -179,7 +181,7 @@ def matching_pairs(spark: SparkSession, root: str, threshold: float = 95.0) -> D
             *TERM, *courses.columns, "partition_ratio", "title_ratio", "all_ratio")
         return with_price_bands(rows)
 
-    return materialize(spark, stage_dir(spark, root, "matching_pairs"), build)
+    return materialize(spark, stage_dir(spark, root, "matching_pairs", MATCHED_TABLES), build)
 
 
 def with_price_bands(pairs: DataFrame, qs=presets.PRICE_BAND_QUANTILES) -> DataFrame:

@@ -17,7 +17,7 @@ from marketlens.functions.columns import category_number, default_if_null, encod
 from marketlens.operators import postings as P
 from marketlens.operators import profile as A
 from marketlens.operators import reshape as R
-from marketlens.sources.store import fresh_path, materialize, read_version, stage_dir, work_dir, write_version_once
+from marketlens.sources.store import fresh_path, materialize, read_version, stage_dir, version_stage, work_dir
 from marketlens.sources.tables import read_table
 from marketlens.sources.writers import write_delimited
 
@@ -31,16 +31,16 @@ def shard_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_postings(spark: SparkSession, root: str) -> DataFrame:
-    """The consolidated master, one row per posting id (stored stage)."""
-    return materialize(
-        spark, stage_dir(spark, root, "master"), lambda: P.consolidate_postings(shard_rows(spark, root))
-    )
+    """The consolidated master, one row per posting id, as the version saved for the current shard rows."""
+    return version_stage(
+        spark, work_dir(spark, root, "master"), stage_dir(spark, root, "master", ["postings_raw"]),
+        lambda: P.consolidate_postings(shard_rows(spark, root)))
 
 
 def prepared_postings(spark: SparkSession, root: str) -> DataFrame:
     """The clean posting table (stored stage, nested types intact), plus employer id, area id and currency."""
     return materialize(
-        spark, stage_dir(spark, root, "prepared"),
+        spark, stage_dir(spark, root, "prepared", ["postings_raw"]),
         lambda: P.prepare_postings(master_postings(spark, root), keep=["employer_id", "area_id", "currency"]),
     )
 
@@ -65,9 +65,8 @@ def posting_consolidation(spark: SparkSession, root: str) -> DataFrame:
     Earlier versions stay readable; the newest complete version is returned.
     Unchanged input files give no further version.
     """
-    store = work_dir(spark, root, "master")
-    write_version_once(master_postings(spark, root), store, stage_dir(spark, root, "master"))
-    return read_version(spark, store)
+    master_postings(spark, root)
+    return read_version(spark, work_dir(spark, root, "master"))
 
 
 def blank_cells_to_null(spark: SparkSession, root: str) -> DataFrame:
@@ -144,9 +143,9 @@ def excluded_role_filter(spark: SparkSession, root: str, block_list: DataFrame |
 
 def _category_of_child(spark: SparkSession, root: str) -> DataFrame:
     tax = read_table(spark, root, "taxonomy").filter(F.col("kind") == "specialization")
-    return tax.select(F.col("id").alias("_cat"), F.explode("children").alias("c")).select(
-        F.col("c.id").alias("_child"), category_number(F.col("_cat")).alias("_id_cat")
-    ).dropDuplicates(["_child"])
+    # A child listed under several categories belongs to the smallest one.
+    return tax.select(F.col("id").alias("_cat"), F.explode("children").alias("c")).groupBy(F.col("c.id").alias("_child")).agg(
+        F.min(category_number(F.col("_cat"))).alias("_id_cat"))
 
 
 def skill_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -54,17 +54,19 @@ def work_dir(spark: SparkSession, root: str, job: str) -> str:
     return f"{_working_root(spark)}/{key}/{job}"
 
 
-def stage_dir(spark: SparkSession, root: str, stage: str) -> str:
-    """Folder of a stored stage for the input files as they are now.
+def stage_dir(spark: SparkSession, root: str, stage: str, tables: list[str]) -> str:
+    """Folder of a stored stage for the input ``tables`` as they are now.
 
-    The name carries a hash of the paths, sizes and times of all files below
-    ``root``, so a stage is rebuilt once any of them changes.
+    The name carries a hash of the paths, sizes and times of the tables' files,
+    so a stage is rebuilt once any of them changes; other tables don't matter.
     """
-    fs, path = hadoop_fs(spark, root)
-    files, found = fs.listFiles(path, True), []
-    while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    found = []
+    for table in tables:
+        fs, path = hadoop_fs(spark, f"{root.rstrip('/')}/{table}.parquet")
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
     digest = hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
     return f"{work_dir(spark, root, 'stages')}/{digest}/{stage}"
 
@@ -184,6 +186,19 @@ def write_version_once(df: DataFrame, root: str, stage: str) -> None:
         publish(spark, spark.range(number, number + 1), note)
 
 
+def version_stage(spark: SparkSession, root: str, stage: str, build) -> DataFrame:
+    """The version that holds a stage's result; built and saved as a new version on first use.
+
+    The version is the stage's only copy: a small note beside the stage says
+    which one it is.
+    """
+    note = f"{stage}-{code_fingerprint()}-version"
+    if not is_complete(spark, note):
+        number = write_version(build(), root)
+        publish(spark, spark.range(number, number + 1), note)
+    return read_version(spark, root, spark.read.parquet(note).first()[0])
+
+
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
     """Read version ``version``, or the newest complete one; None when there is none."""
     numbers = version_numbers(spark, root)

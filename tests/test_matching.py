@@ -62,6 +62,20 @@ def test_pruned_join_equals_brute_force(spark):
     assert native == {(p, t): M.token_set_score(p, t) for p in patterns for t in texts}
 
 
+def test_most_pairs_are_never_formed(spark):
+    """Made-up titles: the index keeps every similar pair and few others."""
+    rnd = random.Random(6)
+    words = ["".join(rnd.choice("абвгдеклмнорст") for _ in range(rnd.randint(1, 9))) for _ in range(300)]
+    titles = sorted({" ".join(rnd.sample(words, rnd.randint(1, 6))) for _ in range(600)})
+    swap = lambda t: t[: len(t) // 2] + "я" + t[len(t) // 2 + 1 :]
+    terms = sorted({swap(t) if i % 2 else t for i, t in enumerate(rnd.sample(titles, 40))} | {"а", "б в", "sql"})
+    left = spark.createDataFrame([(t,) for t in terms], "pattern string")
+    right = spark.createDataFrame([(t,) for t in titles], "text string")
+    want = {(p, t): M.token_set_score(p, t) for p in terms for t in titles if M.token_set_score(p, t) >= 90}
+    assert {(r[0], r[1]): r[2] for r in M.similarity_join(left, right, "pattern", "text", 90).collect()} == want
+    assert M.similar_candidates(left, right, "pattern", "text", 90).count() < len(terms) * len(titles) / 50
+
+
 def test_gap_rating_worked_example(spark):
     rows = [("vacancy", 1, "a", 60, c) for c in [1]] + [("vacancy", 2, "b", 30, c) for c in [1, 2, 3]] + [
         ("vacancy", 3, "c", 10, None)]

@@ -49,3 +49,10 @@ def test_group_shares_sum_to_100(spark):
 def test_top_values_ties_go_to_smaller_value(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "v string, n bigint")
     assert [r["v"] for r in A.top_values(df, "v", "n", 2).collect()] == ["c", "a"]
+
+
+def test_columns_are_profiled(spark):
+    df = spark.createDataFrame([(1, "a", None, [1]), (1, "b", None, [1]), (2, None, None, []), (2, "a", None, None)], "n int, `t.x` string, e double, l array<int>")
+    got = {tuple(r) for r in A.profile_columns(df).collect()}
+    assert got == {("n", "int", 4, 0, 2), ("t.x", "string", 3, 1, 2), ("e", "double", 0, 4, 0), ("l", "array<int>", 3, 1, 2)}
+    assert {tuple(r)[2:] for r in A.profile_columns(df.limit(0)).collect()} == {(0, 0, 0)}

@@ -189,3 +189,10 @@ def test_saved_snapshot_files_become_daily_counts(spark):
         ("vacancy", "specialization", 113, "1.11", "2022-08-01", None, 3),
         ("vacancy", "specialization", 113, "1.110", "2022-08-01", None, 7),
     ]
+
+
+def test_files_with_too_many_columns_fail_instead_of_losing_some(spark, tmp_path):
+    wide = [f"c{i}" for i in range(files.MAX_FILE_COLUMNS + 1)]
+    (tmp_path / "wide.csv").write_text(";".join(wide) + "\n" + ";".join("x" for _ in wide) + "\n")
+    with pytest.raises(Exception, match="more than 64 columns"):
+        files.read_by_header(spark, [str(tmp_path)], ["c1"]).collect()

@@ -134,3 +134,23 @@ def test_gap_fill_matches_the_rule_property(spark):
         assert got == _fill_by_hand({d: float(v) for d, v in observed}, gaps)
 
     check()
+
+
+def test_even_periods_average_thirteen_months_with_half_ends(spark):
+    season = [5, 3, 0, -2, -6, -1, 4, 7, 2, -3, -5, -4]  # sums to zero
+    rows = series_rows(spark, [(i + 1, 100 + 2 * i + season[i % 12]) for i in range(36)], [])
+    out = T.decompose(rows, period=12).orderBy("date").collect()
+    assert [r["trend"] is None for r in out] == [True] * 6 + [False] * 24 + [True] * 6
+    for i, r in enumerate(out):
+        assert abs(r["seasonal"] - season[i % 12]) < 1e-9
+        assert r["trend"] is None or abs(r["trend"] - (100 + 2 * i)) < 1e-9 and abs(r["resid"]) < 1e-9
+
+
+def test_series_without_counts_are_short(spark):
+    rows = series_rows(spark, [(i, None) for i in range(1, 20)], []).unionByName(series_rows(spark, [(i, 5) for i in range(1, 20)], [], "u"))
+    assert {r["term"]: (r["status"], r["n"]) for r in T.stationarity(rows).collect()} == {"t": ("short", None), "u": ("constant", None)}
+
+
+def test_gaps_are_filled_with_one_shuffle(spark):
+    plan = T.fill_gaps(series_rows(spark, [(1, 10), (2, 20), (4, 40)], [3]))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Join") == 0 and plan.count("Aggregate") <= 2
