@@ -1,9 +1,8 @@
 """Profiling and aggregation operators over the prepared postings.
 
 Every statistic is an aggregate with a partial (map-side) phase; exact
-quantiles use Spark's ``percentile``, whose buffer holds one count per
-distinct value, so memory follows the number of distinct amounts, not rows.
-Thresholds computed over a whole column (quantile bounds, histogram range)
+quantiles are picked by rank from ranges of values, so no task holds all
+distinct values of a column or group.  Thresholds computed over a whole column (quantile bounds, histogram range)
 enter the row-level plan as scalar subqueries, not as joins.
 """
 
@@ -77,30 +76,63 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return found.select(F.inline(F.array(*entries)))
 
 
+#: Ranges with about equally many distinct values, into which the values of a group are cut for ranking.
+RANGES = 100
+
+
+def exact_quantiles(df: DataFrame, value: str, by: str, qs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of each group, interpolated between neighbouring ranks: (``by``, ``quantiles``).
+
+    Equal values are counted together and cut into ranges.  The sizes of the
+    ranges tell which of them hold the wanted ranks; only these are sorted,
+    each on its own.  Rows without a value or a group are left out, and so are
+    groups without any value.
+    """
+    values = df.select(F.col(by).alias("g"), F.col(value).cast("double").alias("x")).dropna()
+    counts = values.groupBy("g", "x").agg(F.count("*").alias("n"))
+    cuts = counts.groupBy("g").agg(F.percentile_approx("x", [i / RANGES for i in range(1, RANGES)], 10 * RANGES).alias("cuts"))
+    ranged = counts.join(cuts, "g").select("g", "x", "n", F.size(F.filter("cuts", lambda c: c < F.col("x"))).alias("range"))
+
+    group = Window.partitionBy("g")
+    sizes = ranged.groupBy("g", "range").agg(F.sum("n").alias("size")).select(
+        "g", "range", "size", F.sum("size").over(group).alias("total"),
+        (F.sum("size").over(group.orderBy("range")) - F.col("size")).alias("before"))
+    places = [(F.col("total") - 1) * F.lit(float(q)) for q in qs]
+    ranks = F.array(*[edge(p) for p in places for edge in (F.floor, F.ceil)])
+    wanted = sizes.filter(F.exists(ranks, lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("size"))))
+
+    last = F.col("before") + F.sum("n").over(Window.partitionBy("g", "range").orderBy("x"))
+    ranked = ranged.join(wanted, ["g", "range"]).withColumn("last", last)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("last")) & (rank >= F.col("last") - F.col("n")), F.col("x")))
+
+    found = ranked.groupBy("g", "total").agg(F.array(*[F.struct(at(F.floor(p)).alias("low"), at(F.ceil(p)).alias("high")) for p in places]).alias("v"))
+    between = [
+        F.when(v["low"] == v["high"], v["low"]).otherwise((F.ceil(p) - p) * v["low"] + (p - F.floor(p)) * v["high"])
+        for p, v in zip(places, (F.col("v")[i] for i in range(len(places))))
+    ]
+    return found.select(F.col("g").alias(by), F.array(*between).alias("quantiles"))
+
+
+def _column_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """(column, quantiles) of each column that has a value."""
+    cells = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols]
+    return exact_quantiles(df.select(F.inline(F.array(*cells))), "x", "column", qs)
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each column."""
-    rows = []
-    for c in cols:
+    def summary(c: str) -> Column:
         x = F.col(c).cast("double")
-        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        rows.append(
-            df.agg(
-                F.lit(c).alias("column"),
-                F.count(x).alias("count"),
-                F.avg(x).alias("mean"),
-                F.stddev_samp(x).alias("std"),
-                F.min(x).alias("min"),
-                q.alias("_q"),
-                F.max(x).alias("max"),
-            ).select(
-                "column", "count", "mean", "std", "min",
-                F.get("_q", 0).alias("q25"), F.get("_q", 1).alias("q50"), F.get("_q", 2).alias("q75"), "max",
-            )
-        )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        return F.struct(
+            F.lit(c).alias("column"), F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+            F.min(x).alias("min"), F.max(x).alias("max"))
+
+    rows = df.agg(F.array(*[summary(c) for c in cols]).alias("rows")).select(F.inline("rows"))
+    return rows.join(_column_quantiles(df, cols, (0.25, 0.5, 0.75)), "column", "left").select(
+        "column", "count", "mean", "std", "min",
+        *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))], "max")
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], qs=(0.25, 0.5, 0.75), accuracy: int = 10000) -> DataFrame:
@@ -147,23 +179,20 @@ def histogram(df: DataFrame, col: str, bins: int = 100) -> DataFrame:
 
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and outlier counts per group."""
-    x = F.col(value).cast("double")
-    q = (
-        df.groupBy(by)
-        .agg(F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"), F.count(x).alias("n"))
-        .select(by, "n", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q3"))
-        .withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
-        .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    )
+    names = ("q1", "median", "q3")
+    quartiles = exact_quantiles(df, value, by, (0.25, 0.5, 0.75)).select(
+        by, *[F.col("quantiles")[i].alias(name) for i, name in enumerate(names)])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    x, low, high = F.col("_x"), F.col("q1") - reach, F.col("q3") + reach
     # One row per group: Spark broadcasts it when its measured size allows.
-    joined = df.select(by, x.alias("_x")).join(q, by)
-    whiskers = joined.groupBy(by).agg(
-        F.min(F.when(F.col("_x") >= F.col("_lo"), F.col("_x"))).alias("lower_whisker"),
-        F.max(F.when(F.col("_x") <= F.col("_hi"), F.col("_x"))).alias("upper_whisker"),
+    rows = df.select(by, F.col(value).cast("double").alias("_x")).filter(F.col(by).isNotNull()).join(quartiles, by, "left")
+    return rows.groupBy(by, *names).agg(
+        F.count(x).alias("n"),
+        F.min(F.when(x >= low, x)).alias("lower_whisker"),
+        F.max(F.when(x <= high, x)).alias("upper_whisker"),
         # A value lies outside the whiskers exactly when it lies outside the fences.
-        F.count_if((F.col("_x") < F.col("_lo")) | (F.col("_x") > F.col("_hi"))).alias("outliers"),
-    )
-    return q.join(whiskers, by).select(by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+        F.count_if((x < low) | (x > high)).alias("outliers"),
+    ).select(by, "n", *names, "lower_whisker", "upper_whisker", "outliers")
 
 
 def date_span(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -197,11 +226,11 @@ def group_shares(df: DataFrame, group: str, item: str, count: str = "postings",
 
 def null_outliers(df: DataFrame, cols: Sequence[str], lo: float = 0.005, hi: float = 0.995) -> DataFrame:
     """Per column, values strictly outside the [lo, hi] interpolated quantiles become NULL."""
-    out = df
-    for c in cols:
-        x = F.col(c).cast("double")
-        bounds = df.agg(F.percentile(x, F.array(F.lit(lo), F.lit(hi))).alias("_b"))
-        lo_v = bounds.select(F.get("_b", 0)).scalar()
-        hi_v = bounds.select(F.get("_b", 1)).scalar()
-        out = out.withColumn(c, F.when((F.col(c) < lo_v) | (F.col(c) > hi_v), F.lit(None)).otherwise(F.col(c)))
-    return out
+    found = _column_quantiles(df, cols, (lo, hi))
+    bounds = found.agg(F.map_from_entries(F.collect_list(F.struct("column", "quantiles")))).scalar()
+
+    def inside(c: str) -> Column:
+        low, high = (F.try_element_at(bounds, F.lit(c))[i] for i in (0, 1))
+        return F.when((F.col(c) < low) | (F.col(c) > high), F.lit(None)).otherwise(F.col(c))
+
+    return df.withColumns({c: inside(c) for c in cols})

@@ -56,3 +56,35 @@ def test_columns_are_profiled(spark):
     got = {tuple(r) for r in A.profile_columns(df).collect()}
     assert got == {("n", "int", 4, 0, 2), ("t.x", "string", 3, 1, 2), ("e", "double", 0, 4, 0), ("l", "array<int>", 3, 1, 2)}
     assert {tuple(r)[2:] for r in A.profile_columns(df.limit(0)).collect()} == {(0, 0, 0)}
+
+
+def test_quantiles_by_rank_match_numpy(spark):
+    rng = np.random.default_rng(7)
+    groups = {
+        "many values": rng.normal(0, 1e6, 5_000), "few values": rng.integers(0, 4, 3_000).astype(float),
+        "one": np.array([2.5]), "two": np.array([1.0, 4.0]), "hot value": np.array([5.0] * 2_000 + [1.0, 9.0, 9.5]),
+    }
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("many values", None), ("empty", None), (None, 1.0)]
+    qs = (0.0, 0.005, 0.25, 0.5, 0.9, 0.995, 1.0)
+    got = {r.g: r.quantiles for r in A.exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "v", "g", qs).collect()}
+    assert got.keys() == groups.keys()
+    for g, values in groups.items():
+        assert np.allclose(got[g], np.quantile(values, qs), rtol=1e-12, atol=1e-9), g
+
+
+def test_columns_and_groups_without_values(spark):
+    df = spark.createDataFrame([("a", None, 1), ("b", 2.0, 3)], "g string, v double, w int")
+    boxes = {r.g: tuple(r)[1:] for r in A.box_stats(df, "v", "g").collect()}
+    assert boxes == {"a": (0, None, None, None, None, None, 0), "b": (1, 2.0, 2.0, 2.0, 2.0, 2.0, 0)}
+    empty = {r.column: tuple(r)[1:] for r in A.describe_numeric(df.limit(0), ["v", "w"]).collect()}
+    assert empty == {"v": (0, *[None] * 7), "w": (0, *[None] * 7)}
+    assert A.null_outliers(df.filter("v is null"), ["v", "w"]).collect() == [("a", None, 1)]
+
+
+def test_dates_and_weekdays(spark):
+    # 2024-01-01 is a Monday.
+    times = ["2024-01-01 10:00:00", "2024-01-01 23:59:59", "2024-01-08 00:00:00", "2024-01-03 12:00:00", None]
+    df = spark.createDataFrame([(t,) for t in times], "t string").select(F.col("t").cast("timestamp").alias("t"))
+    assert [(r.column, str(r.first_date), str(r.last_date)) for r in A.date_span(df, ["t"]).collect()] == [("t", "2024-01-01", "2024-01-08")]
+    week = {r.weekday: (r.days, r["mean"], r["std"]) for r in A.weekday_profile(df.dropna(), "t").collect()}
+    assert week == {0: (2, 1.5, 0.5**0.5), 2: (1, 1.0, None)}

@@ -2,6 +2,7 @@
 
 import json
 import os
+import pathlib
 import tempfile
 
 import pytest
@@ -196,3 +197,16 @@ def test_files_with_too_many_columns_fail_instead_of_losing_some(spark, tmp_path
     (tmp_path / "wide.csv").write_text(";".join(wide) + "\n" + ";".join("x" for _ in wide) + "\n")
     with pytest.raises(Exception, match="more than 64 columns"):
         files.read_by_header(spark, [str(tmp_path)], ["c1"]).collect()
+
+
+def test_rows_of_a_large_key_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(400_000).selectExpr("if(id % 10 < 9, 1, id % 50) AS k", "sha2(string(id), 256) AS v").repartition(8)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    try:
+        run = files.write_by_key(rows, str(tmp_path), "k")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(list(pathlib.Path(run, "k=1").glob("*.parquet"))) > 3
+    assert len(list(pathlib.Path(run, "k=9").glob("*.parquet"))) == 1
+    assert files.read_by_key(spark, str(tmp_path), "k").count() == 400_000
