@@ -30,6 +30,12 @@ def collapse_ws(c: str | Column) -> Column:
     return strip_ws(F.regexp_replace(col_of(c), r"(?U)\s+", " "))
 
 
+def clean_text(c: str | Column, tags: bool = False) -> Column:
+    """Text with single spaces and plain ampersands; with ``tags``, HTML tags that end on their line are removed."""
+    c = col_of(c)
+    return collapse_ws(F.replace(F.regexp_replace(c, "<.*?>", "") if tags else c, F.lit("&amp;"), F.lit("&")))
+
+
 def blank_to_null(c: str | Column) -> Column:
     """Empty, white-space-only and ``[]`` cells become NULL; others stay as they are."""
     c = col_of(c)
@@ -92,6 +98,11 @@ def url_slug(url: str | Column) -> Column:
     return F.substring_index(F.substring_index(col_of(url), "?", 1), "/", -1)
 
 
+def url_digits_key(url: str | Column) -> Column:
+    """All runs of digits before the query of a URL, joined by ``_`` (``/lesson/12/step/3?unit=4`` is ``12_3``)."""
+    return F.array_join(F.regexp_extract_all(F.substring_index(col_of(url), "?", 1), F.lit("[0-9]+"), 0), "_")
+
+
 def upper_first(c: str | Column) -> Column:
     """Upper-case only the first character (unlike ``initcap``)."""
     c = col_of(c)

@@ -3,11 +3,13 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import (
     blank_to_null,
     category_label,
+    clean_text,
     decimal_comma,
     digits_to_long,
     encode_code,
     round_half_up_step,
     upper_first,
+    url_digits_key,
     url_path_digits,
     whole_number,
 )
@@ -46,3 +48,14 @@ def test_small_helpers(spark):
 def test_category_label_pads_without_cutting(spark):
     df = spark.createDataFrame([("1", "IT"), ("123", "Big")], "n string, name string")
     assert [r[0] for r in df.select(category_label("n", "name")).collect()] == ["01-IT", "123-Big"]
+
+
+def test_keys_from_url_digits(spark):
+    urls = ["https://x.test/lesson/12/step/3?unit=4", "https://x.test/about?page=2", "", None]
+    assert one_col(spark, urls, url_digits_key) == ["12_3", "", "", None]
+
+
+def test_clean_text_and_tags(spark):
+    texts = ["<p>R&amp;D \u00a0 <b>team</b></p>\n", "a <b\n> c", " ", None]
+    assert one_col(spark, texts, lambda c: clean_text(c, tags=True)) == ["R&D team", "a <b > c", "", None]
+    assert one_col(spark, texts, clean_text) == ["<p>R&D <b>team</b></p>", "a <b > c", "", None]
