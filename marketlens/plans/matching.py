@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens import presets
@@ -300,30 +300,64 @@ def _tree_members(taxonomy: DataFrame) -> DataFrame:
     return rows.select(F.col("kind").alias("search"), "term", "member").distinct()
 
 
+#: Slots of the index that finds terms by a code or word.
+TERM_SLOTS = 4096
+
+
+def _slot(search: Column, key: Column) -> Column:
+    return F.pmod(F.xxhash64(search, key), F.lit(TERM_SLOTS)).cast("int")
+
+
+def term_index(members: DataFrame, patterns: DataFrame) -> DataFrame:
+    """One row whose column ``index`` lists, slot by slot, the terms that a posting's codes and words may belong to.
+
+    A category is found by its own code and those of its children, a text
+    pattern by the longest word of each alternative; ``words`` are all words that
+    the posting's title must hold.  The size follows the taxonomy and the list
+    of patterns, not the postings.
+    """
+    codes = members.select("search", F.col("member").alias("key"), "term", F.array().cast("array<string>").alias("words"))
+    alternatives = patterns.select(F.col("pattern").alias("term"), F.explode("alternatives").alias("text"))
+    alternatives = alternatives.select("term", F.array_distinct(tokenize("text")).alias("words")).filter(F.size("words") > 0)
+    longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))["word"]
+    entries = codes.unionByName(alternatives.select(F.lit("text").alias("search"), longest.alias("key"), "term", "words"))
+    slots = entries.groupBy(_slot(F.col("search"), F.col("key")).alias("slot")).agg(
+        F.collect_list(F.struct("search", "key", "term", "words")).alias("entries"))
+    every = members.sparkSession.range(TERM_SLOTS).select(F.col("id").cast("int").alias("slot"))
+    filled = every.join(slots, "slot", "left").agg(F.array_sort(F.collect_list(F.struct("slot", "entries"))).alias("slots"))
+    return filled.select(F.col("slots.entries").alias("index"))
+
+
 def term_counts(prepared: DataFrame, taxonomy: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Postings per taxonomy code and per text pattern; terms without postings count 0."""
+    """Postings per taxonomy code and per text pattern; terms without postings count 0.
+
+    ``prepared`` has one row for each posting.  Each row looks up its own terms
+    and names each once, so plain counts are all that is shuffled.
+    """
     members = _tree_members(taxonomy)
-    # Specialization and role tags of a posting in one pass over the table.
-    specs = F.transform(F.coalesce(F.array_distinct("specializations_id"), F.array().cast("array<string>")),
-                        lambda x: F.struct(F.lit("specialization").alias("search"), x.alias("member")))
-    role = F.col("professional_roles_id").cast("string")
-    roles = F.when(role.isNotNull(), F.array(F.struct(F.lit("professional_role").alias("search"),
-                                                      role.alias("member")))).otherwise(F.array())
-    tags = prepared.select("id", F.inline(F.concat(specs, roles)))
-    tag_counts = tags.join(F.broadcast(members), ["search", "member"]).groupBy("search", "term").agg(
-        F.count_distinct("id").alias("counts"))
-    alts = patterns.select("pattern", F.posexplode("alternatives").alias("alt", "text"))
-    alts = alts.select("pattern", "alt", tokenize("text").alias("toks")).filter(F.size("toks") > 0)
-    # A pattern may be listed more than once; its tokens must count once.
-    alt_tokens = alts.select("pattern", "alt", F.size("toks").alias("n"), F.explode("toks").alias("token")).distinct()
-    words = prepared.select("id", F.explode(tokenize("name")).alias("token"))
-    hits = words.join(F.broadcast(alt_tokens), "token").groupBy("pattern", "alt", "id", "n").agg(
-        F.count(F.lit(1)).alias("k")).filter(F.col("k") == F.col("n"))
-    text_counts = hits.groupBy("pattern").agg(F.count_distinct("id").alias("counts")).select(
-        F.lit("text").alias("search"), F.col("pattern").alias("term"), "counts")
+
+    def keys(search: str, values: Column) -> Column:
+        pairs = F.transform(values, lambda v: F.struct(F.lit(search).alias("search"), v.alias("key")))
+        return F.coalesce(pairs, F.array().cast("array<struct<search:string,key:string>>"))
+
+    rows = prepared.select(
+        F.coalesce(tokenize("name"), F.array().cast("array<string>")).alias("words"), "specializations_id",
+        F.array(F.col("professional_roles_id").cast("string")).alias("roles"))
+    rows = rows.select("words", F.concat(
+        keys("specialization", F.col("specializations_id")), keys("professional_role", F.col("roles")),
+        keys("text", F.array_distinct("words"))).alias("keys"))
+
+    def entries_of(k: Column) -> Column:
+        slot = F.get("index", _slot(k["search"], k["key"]))
+        return F.filter(slot, lambda e: (e["search"] == k["search"]) & (e["key"] == k["key"])
+                        & (F.size(F.array_except(e["words"], F.col("words"))) == 0))
+
+    found = F.flatten(F.array_compact(F.transform("keys", entries_of)))
+    terms_of = F.array_distinct(F.transform(found, lambda e: F.struct(e["search"].alias("search"), e["term"].alias("term"))))
+    indexed = rows.crossJoin(F.broadcast(term_index(members, patterns)))  # one row
+    counted = indexed.select(F.inline(terms_of)).groupBy("search", "term").agg(F.count("*").alias("counts"))
     terms = members.select("search", "term").distinct().unionByName(
         patterns.select(F.lit("text").alias("search"), F.col("pattern").alias("term")).distinct())
-    counted = tag_counts.unionByName(text_counts)
     return terms.join(counted, ["search", "term"], "left").select(
         "search", "term", F.coalesce("counts", F.lit(0).cast("bigint")).alias("counts"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Row
 
 from marketlens.operators import reshape as R
 from marketlens.operators import timeseries as T
-from marketlens.plans import catalogue, crawl, employers
+from marketlens.plans import catalogue, crawl, employers, matching
 from marketlens.schemas import TABLES
 from marketlens.sources.files import append_snapshot
 from marketlens.sources.tables import table_path
@@ -137,6 +137,23 @@ def test_search_patterns_join_their_alternatives(spark):
     ]
 
 
+def test_each_posting_counts_once_for_a_term(spark):
+    taxonomy = spark.createDataFrame(
+        [{"kind": "specialization", "id": "1", "name": "IT", "children": [("1.1", "Web"), ("1.2", "Data")]},
+         {"kind": "professional_role", "id": "11", "name": "IT", "children": [("1.1", "Developer")]}], TABLES["taxonomy"])
+    patterns = spark.createDataFrame(
+        [("python OR (data analyst)", ["python", "data analyst"]), ("cook", ["cook"]), ("empty", [])], "pattern string, alternatives array<string>")
+    prepared = spark.createDataFrame(
+        [(1, "Python data analyst", ["1.1", "1.2", "1.1"], None), (2, "Data engineer", ["1.2", None], "1.1"), (3, None, None, "11"), (4, "Analyst of data", [], "7")],
+        "id long, name string, specializations_id array<string>, professional_roles_id string")
+    counts = {(r.search, r.term): r.counts for r in matching.term_counts(prepared, taxonomy, patterns).collect()}
+    assert counts == {
+        ("specialization", "1"): 2, ("specialization", "1.1"): 1, ("specialization", "1.2"): 2,
+        ("professional_role", "11"): 2, ("professional_role", "1.1"): 1,
+        ("text", "python OR (data analyst)"): 2, ("text", "cook"): 0, ("text", "empty"): 0,
+    }
+
+
 def test_snapshots_are_appended(spark, tmp_path):
     path = str(tmp_path / "snapshots")
     for n in (1, 2):
