@@ -22,9 +22,9 @@ from marketlens.sources.store import (
     materialize,
     read_version,
     stage_dir,
+    version_stage,
     work_dir,
     write_version,
-    write_version_once,
 )
 from marketlens.sources.tables import read_table
 
@@ -106,28 +106,32 @@ def _names(arr, field: str):
     return F.transform(arr, lambda x: x.getField(field))
 
 
+def stub_responses(spark: SparkSession, root: str) -> DataFrame:
+    """(id, label, body) of each master stub whose latest response is usable or says that the posting is gone (stored stage)."""
+
+    def build() -> DataFrame:
+        stubs = master_postings(spark, root).filter(P.is_stub()).select("id")
+        latest = latest_responses(read_table(spark, root, "posting_responses"))
+        settled = latest.filter(F.col("label").isin("ok", "not_found"))
+        return settled.select(F.col("posting_id").alias("id"), "label", "body").join(stubs, "id", "left_semi")
+
+    return materialize(spark, stage_dir(spark, root, "stub_responses", ["postings_raw", "posting_responses"]), build)
+
+
 def backfilled_master(spark: SparkSession, root: str) -> DataFrame:
-    """The master with stubs completed from usable responses and gone stubs removed.
+    """The master with stubs completed from usable responses, without stubs whose posting is gone.
 
-    Columns are those of the master plus ``enriched`` and ``_gone``; detail
-    fields of enriched rows carry the parsed record as JSON text.
+    ``enriched`` marks the completed rows; their detail fields carry the
+    parsed record as JSON text.
     """
     master = master_postings(spark, root)
-    resp = latest_responses(read_table(spark, root, "posting_responses")).select(
-        F.col("posting_id").alias("id"), F.col("label").alias("_label"), F.col("body").alias("_body")
-    )
-    m = master.join(resp, "id", "left").withColumn("_stub", P.is_stub())
-    m = m.withColumn("_gone", F.coalesce(F.col("_stub") & (F.col("_label") == "not_found"), F.lit(False)))
-    m = m.withColumn("enriched", F.coalesce(F.col("_stub") & (F.col("_label") == "ok"), F.lit(False)))
-    rec = F.from_json(F.col("_body"), _DETAIL_JSON)
-    m = m.withColumn("_rec", F.when(F.col("enriched"), rec))
+    found = stub_responses(spark, root).select("id", F.col("label").alias("_label"), F.col("body").alias("_body"))
+    m = master.join(found, "id", "left").filter(F.col("_label").isNull() | (F.col("_label") == "ok"))
+    m = m.withColumn("enriched", F.col("_label").isNotNull()).withColumn("_rec", F.from_json("_body", _DETAIL_JSON))
     for c in DETAIL:
-        if c == "description":
-            new = collapse_ws(F.col("_rec.description"))
-        else:
-            new = F.to_json(F.col(f"_rec.{c}"))
+        new = collapse_ws(F.col("_rec.description")) if c == "description" else F.to_json(F.col(f"_rec.{c}"))
         m = m.withColumn(c, F.when(F.col("enriched"), new).otherwise(F.col(c)))
-    return m.drop("_label", "_body", "_stub", "_rec")
+    return m.drop("_label", "_body", "_rec")
 
 
 def posting_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -135,17 +139,16 @@ def posting_backfill(spark: SparkSession, root: str) -> DataFrame:
 
     Appends enriched ids to the ``postings_backfilled`` ledger and removed
     ids to ``postings_gone`` (only ids not yet logged), and saves the updated
-    master as a new version.  Running it again over the same input files
+    master, with a column ``enriched``, as a new version.  Running it again over the same input files
     changes nothing.
     """
-    stage = stage_dir(spark, root, "backfill", ["postings_raw", "posting_responses"])
-    updated = materialize(spark, stage, lambda: backfilled_master(spark, root))
-    append_ledger(updated.filter("enriched").select(F.col("id").cast("string").alias("item")),
-                  ledger_path(spark, root, "postings_backfilled"), "item")
-    append_ledger(updated.filter("_gone").select(F.col("id").cast("string").alias("item")),
-                  ledger_path(spark, root, "postings_gone"), "item")
-    kept = updated.filter(~F.col("_gone"))
-    write_version_once(kept.drop("_gone", "enriched"), work_dir(spark, root, "master_backfilled"), stage)
+    found = stub_responses(spark, root)
+    for label, name in (("ok", "postings_backfilled"), ("not_found", "postings_gone")):
+        ids = found.filter(F.col("label") == label).select(F.col("id").cast("string").alias("item"))
+        append_ledger(ids, ledger_path(spark, root, name), "item")
+    kept = version_stage(
+        spark, work_dir(spark, root, "master_backfilled"), stage_dir(spark, root, "backfill", ["postings_raw", "posting_responses"]),
+        lambda: backfilled_master(spark, root))
     decoded = P.decode_nested(kept, ["employment", "experience", "key_skills", "specializations",
                                      "professional_roles", "languages"])
     return decoded.select(

@@ -174,18 +174,6 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
             raise OSError(f"could not publish {staged} as {root}/{_version_name(version)}")
 
 
-def write_version_once(df: DataFrame, root: str, stage: str) -> None:
-    """Save ``df``, made from a stored stage, as a new version unless that stage has one already.
-
-    A run that stops between saving and noting it leaves one version more.
-    """
-    spark = df.sparkSession
-    note = f"{stage}-{code_fingerprint()}-version"
-    if not is_complete(spark, note):
-        number = write_version(df, root)
-        publish(spark, spark.range(number, number + 1), note)
-
-
 def version_stage(spark: SparkSession, root: str, stage: str, build) -> DataFrame:
     """The version that holds a stage's result; built and saved as a new version on first use.
 
