@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens import presets
@@ -238,31 +238,58 @@ def asset_manifest(spark: SparkSession, root: str) -> DataFrame:
 _HOST = r"(?i)\Ahttps?://(?:[a-z0-9.:-]+(?=[^a-z0-9.:-]))?"
 
 
-def rewrite_links(pages: DataFrame, manifest: DataFrame, prefix: str = "files/") -> DataFrame:
-    """Replace every manifest URL in each page with its local path, longer URLs first.
+#: Bits of the table that tells which texts are no manifest URL: half a megabyte, however many URLs there are.
+URL_BITS = 1 << 22
+
+
+def _url_place(url: str) -> Column:
+    return F.xxhash64(url).bitwiseAND(F.lit(URL_BITS - 1))
+
 
-    A manifest URL occurs in a page exactly when the text after some ``http``
-    of the page begins with it, whatever characters it holds.  That text, as
-    long as the longest manifest URL, is cut at the lengths that manifest
-    URLs of its host have, and the cuts are matched by an equality join, so
-    the work is linear in the links and no host or page ever pairs all its
-    links with all its assets.
+def url_bits(urls: DataFrame) -> DataFrame:
+    """One row whose column ``_bits`` has the bit of each URL in column ``asset`` set, 64 to a number."""
+    places = urls.select(_url_place("asset").alias("place"))
+    words = places.groupBy(F.shiftright("place", 6).alias("i")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("word"))
+    every = urls.sparkSession.range(URL_BITS // 64).withColumnRenamed("id", "i").join(words, "i", "left")
+    return every.agg(F.array_sort(F.collect_list(F.struct("i", "word"))).alias("w")).select(F.col("w.word").alias("_bits"))
+
+
+def linked_assets(pages: DataFrame, assets: DataFrame) -> DataFrame:
+    """(url, fetched_at, asset) for each URL of ``assets`` that may occur in a page; all that do are found.
+
+    A URL occurs in a page exactly when the text after some ``http`` of the page
+    begins with it, whatever characters it holds.  That text is cut at the
+    lengths that URLs of its host have.  A bit table sorts out cuts that are no
+    URL in the task that makes them, so they are never shuffled; a table filled
+    by many millions of URLs lets more of them through.
     """
-    m = manifest.select(F.col("url").alias("asset"), "local_name")
-    longest = m.agg(F.max(F.length("asset")).cast("string").alias("n")).select("n").scalar()
+    longest = assets.agg(F.max(F.length("asset")).cast("string").alias("n")).select("n").scalar()
     # A URL that ends with its host is filed under its scheme, since any letter may follow it in a page.
-    lengths = m.groupBy(F.regexp_extract("asset", _HOST, 0).alias("_host")).agg(F.collect_set(F.length("asset")).alias("_lengths"))
+    lengths = assets.groupBy(F.regexp_extract("asset", _HOST, 0).alias("_host")).agg(F.collect_set(F.length("asset")).alias("_lengths"))
     runs = pages.select(
         "url", "fetched_at",
         F.explode(F.regexp_extract_all("html", F.concat(F.lit("(?is)(?=(https?://.{0,"), longest, F.lit("}))")), 1)).alias("run"),
     )
     hosts = F.array_distinct(F.array(F.regexp_extract("run", _HOST, 0), F.regexp_extract("run", "(?i)\\Ahttps?://", 0)))
     runs = runs.withColumn("_host", F.explode(hosts)).join(lengths, "_host")
-    cuts = runs.select(
-        "url", "fetched_at",
-        F.explode(F.transform(F.filter("_lengths", lambda n: n <= F.length("run")),
-                              lambda n: F.substring("run", 1, n))).alias("asset"),
-    ).distinct()
+
+    cuts = runs.select("url", "fetched_at", F.explode(
+        F.transform(F.filter("_lengths", lambda n: n <= F.length("run")), lambda n: F.substring("run", 1, n))).alias("asset"))
+    place = _url_place("asset")
+    word = F.get("_bits", F.shiftright(place, 6).cast("int"))
+    known = F.getbit(word, place.bitwiseAND(F.lit(63)).cast("int")) == 1
+    return cuts.join(F.broadcast(url_bits(assets)), known).select(*cuts.columns).distinct()
+
+
+def rewrite_links(pages: DataFrame, manifest: DataFrame, prefix: str = "files/") -> DataFrame:
+    """Replace every manifest URL in each page with its local path, longer URLs first.
+
+    Links meet the manifest by an equality join, so no host or page ever pairs
+    all its links with all its assets.
+    """
+    m = manifest.select(F.col("url").alias("asset"), "local_name")
+    cuts = linked_assets(pages, m.select("asset"))
     hits = cuts.join(m, "asset")
     per_page = hits.groupBy("url", "fetched_at").agg(
         F.sort_array(F.collect_set(F.struct(F.length("asset").alias("len"), "asset", "local_name")), asc=False)

@@ -1,7 +1,7 @@
 import datetime as dt
 
 from marketlens.operators import extract as X
-from marketlens.plans.catalogue import build_manifest, clean_courses, filter_courses, flag_top_schools, rewrite_links
+from marketlens.plans.catalogue import build_manifest, clean_courses, filter_courses, flag_top_schools, linked_assets, rewrite_links
 
 # Invented pages shaped like the saved catalogue, shop, search and lesson pages.
 CATALOGUE = """<html><body><div class="breadcrumbs"><a href="/courses_category/data">Data</a>
@@ -100,3 +100,11 @@ def test_manifest_and_rewrite(spark):
     assert len(set(names.values())) == len(names)
     out = rewrite_links(pages(spark, ("l", LESSON)), build_manifest(assets)).first()["html"]
     assert 'src="files/big one.png"' in out and "<p>files/pic.png</p>" in out and "HTTP://cdn.test/run.js" in out
+
+
+def test_only_links_to_assets_are_shuffled(spark):
+    urls = [f"https://cdn.test/{'x' * n}.png" for n in range(1, 60)]
+    html = "".join(f'<img src="{u}?v=1">' for u in urls[::2]) + "".join(f'<img src="https://cdn.test/{"y" * n}.png">' for n in range(1, 60))
+    found = linked_assets(pages(spark, ("p", html), ("none", "<p>http</p>")), spark.createDataFrame([(u,) for u in urls], "asset string")).collect()
+    assert {r.asset for r in found if r.asset in urls} == set(urls[::2])
+    assert len(found) < 40  # 30 links, where cuts at all lengths would be thousands
