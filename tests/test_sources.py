@@ -210,3 +210,14 @@ def test_rows_of_a_large_key_are_written_by_several_tasks(spark, tmp_path):
     assert len(list(pathlib.Path(run, "k=1").glob("*.parquet"))) > 3
     assert len(list(pathlib.Path(run, "k=9").glob("*.parquet"))) == 1
     assert files.read_by_key(spark, str(tmp_path), "k").count() == 400_000
+
+
+def test_many_small_files_share_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="many-")
+    # Made-up snapshot files of one row each.
+    for i in range(700):
+        with open(f"{folder}/file_{i}.csv", "w") as fh:
+            fh.write(f"date;counts\n2022-06-01;{i}\n")
+    rows = files.read_by_header(spark, [folder], ["counts"])
+    assert rows.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted(int(r["counts"]) for r in rows.collect()) == list(range(700))
