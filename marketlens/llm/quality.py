@@ -1,8 +1,9 @@
 """Quality rules: plain counts of a text, and perplexity bands of each language.
 
-A character model (modified Kneser-Ney over runs of four symbols) learns from
-texts that look like prose.  Spark counts the runs over all documents; an
-alphabet of 64 symbols bounds the model at 64**4 runs, so it can be broadcast.
+A character model (modified Kneser-Ney over runs of four characters) learns from
+texts that look like prose.  Spark counts the runs over all documents.  Every
+character of every script stands for itself, as its UTF-16 unit or pair of units.
+The distinct runs, which grow far more slowly than the texts, are broadcast.
 Documents whose perplexity lies far outside what is usual for prose of their
 language are rejected: above are symbols and noise, below is repetition.
 """
@@ -28,26 +29,11 @@ BELOW, ABOVE, LEAST_WIDTH = 8.0, 6.0, 0.04
 PROSE = 0.97
 #: Prose texts that a language needs for a band of its own.
 LEAST_TEXTS = 20
-RUNS = 1 << 24
+#: Bits of a symbol, and symbols whose costs are looked up together.
+UNIT, TOGETHER = 16, 1 << 20
 _SYMBOLS = rb"#*$%&|<>"
 
 
-def _alphabet() -> np.ndarray:
-    """Symbol of each byte: white space, letters without case, digits, punctuation, other bytes."""
-    table = np.zeros(256, np.uint8)
-    for b in range(256):
-        if b >= 128:
-            table[b] = 40 + b % 24
-        elif chr(b).isalpha():
-            table[b] = 1 + (b | 32) - ord("a")
-        elif chr(b).isdigit():
-            table[b] = 27
-        elif not chr(b).isspace():
-            table[b] = 28 + b % 12
-    return table
-
-
-_ALPHABET = _alphabet()
 _PLAIN = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum() or chr(b).isspace() or chr(b) in ".,;:?'\"()-")
 
 
@@ -57,28 +43,33 @@ def is_prose(text: bytes) -> bool:
 
 
 def runs(text: bytes) -> np.ndarray:
-    """Codes of the four-symbol runs of a text, with white space around it and collapsed within."""
-    symbols = _ALPHABET[np.frombuffer(b" " + text + b" ", np.uint8)].astype(np.int32)
-    symbols = symbols[np.concatenate([[True], (symbols[1:] != 0) | (symbols[:-1] != 0)])]
-    symbols = np.concatenate([np.zeros(2, np.int32), symbols])
-    return (symbols[:-3] << 18) | (symbols[1:-2] << 12) | (symbols[2:-1] << 6) | symbols[3:]
+    """Codes of the four-unit runs of a text, in lower case, with single spaces within and around it and 0 for any digit."""
+    plain = " ".join(text.decode("utf-8", "replace").lower().split())
+    units = np.frombuffer(f"   {plain} ".encode("utf-16-le"), "<u2").astype(np.uint64)
+    units[(units >= ord("0")) & (units <= ord("9"))] = ord("0")
+    return (units[:-3] << 48) | (units[1:-2] << 32) | (units[2:-1] << 16) | units[3:]
+
+
+def _last(codes: np.ndarray, order: int) -> np.ndarray:
+    """The runs without all but their last ``order`` units."""
+    return codes & np.uint64((1 << UNIT * order) - 1)
 
 
 class RunModel:
-    """Interpolated modified Kneser-Ney probabilities from sorted arrays of hashed runs."""
+    """Interpolated modified Kneser-Ney probabilities from sorted arrays of runs."""
 
     def __init__(self, codes: np.ndarray, counts: np.ndarray):
         """``codes`` are distinct and ascending; shorter runs count by their distinct predecessors."""
         self.levels = []
         for order in (4, 3, 2, 1):
-            contexts, where = np.unique(codes >> 6, return_inverse=True)
+            contexts, where = np.unique(codes >> UNIT, return_inverse=True)
             kinds = [(counts == k).sum() for k in (1, 2, 3, 4)]
             share = kinds[0] / max(kinds[0] + 2 * kinds[1], 1)
             cut = [min(max(k - (k + 1) * share * kinds[k] / max(kinds[k - 1], 1), 0.1), 0.9 * k) for k in (1, 2, 3)]
             discount = np.choose(np.minimum(counts, 3).astype(np.int64) - 1, cut) if len(counts) else counts
             totals = np.bincount(where, counts, len(contexts))
             self.levels.append((codes, (counts - discount) / totals[where] if len(codes) else counts, contexts, np.bincount(where, discount, len(contexts)) / totals))
-            codes, counts = np.unique(codes & ((1 << 6 * (order - 1)) - 1), return_counts=True)
+            codes, counts = np.unique(_last(codes, order - 1), return_counts=True)
             counts = counts.astype(np.float64)
 
     @staticmethod
@@ -89,16 +80,31 @@ class RunModel:
         return np.where(keys[at] == wanted, values[at], other)
 
     def bits(self, codes: np.ndarray) -> np.ndarray:
-        """Bits that the last symbol of each run costs after the other three."""
-        chance = np.full(len(codes), 1 / 64)
+        """Bits that the last unit of each run costs after the other three."""
+        chance = np.full(len(codes), 0.5**UNIT)
         for order, (keys, values, contexts, left) in zip((1, 2, 3, 4), reversed(self.levels)):
-            own = codes & ((1 << 6 * order) - 1)
-            chance = self._find(keys, values, own, 0.0) + self._find(contexts, left, own >> 6, 1.0) * chance
+            own = _last(codes, order)
+            chance = self._find(keys, values, own, 0.0) + self._find(contexts, left, own >> UNIT, 1.0) * chance
         return -np.log2(np.maximum(chance, 1e-12))
 
+    def totals(self, texts: list[np.ndarray]) -> list[float]:
+        """Bits of each text, given by its runs."""
+        owner = np.repeat(np.arange(len(texts)), [len(codes) for codes in texts])
+        flat, sums = np.concatenate(texts), np.zeros(len(texts))
+        for at in range(0, len(flat), TOGETHER):
+            found, where = np.unique(flat[at : at + TOGETHER], return_inverse=True)
+            sums += np.bincount(owner[at : at + TOGETHER], self.bits(found)[where], len(texts))
+        return sums.tolist()
+
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, held, size = np.zeros(RUNS, np.int64), [], 0
+    held, size = [], 0
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        for at in range(0, len(found), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(found[at : at + 100_000].view(np.int64)), pa.array(n[at : at + 100_000])], names=["code", "n"])
+
     for batch in batches:
         for text in batch.column("text"):
             text = text.as_py() or b""
@@ -106,14 +112,10 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held.append(runs(text))
                 size += len(held[-1])
             if size > 8_000_000:
-                total += np.bincount(np.concatenate(held), minlength=RUNS)
+                yield from counted()
                 held, size = [], 0
     if held:
-        total += np.bincount(np.concatenate(held), minlength=RUNS)
-    found = np.flatnonzero(total)
-    for at in range(0, len(found), 100_000):
-        part = found[at : at + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], names=["code", "n"])
+        yield from counted()
 
 
 def text_counts(text: bytes, hashes: WordHashes) -> tuple[int, int, int, int, int]:
@@ -146,24 +148,27 @@ def rate_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
-    counted = texts.select("text").mapInArrow(_count_runs, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas().sort_values("code")
-    model = spark.sparkContext.broadcast(RunModel(counted["code"].to_numpy(np.int64), counted["n"].to_numpy(np.float64)))  # at most 64**4 runs
+    counted = texts.select("text").mapInArrow(_count_runs, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    codes, counts = counted["code"].to_numpy().view(np.uint64), counted["n"].to_numpy().astype(np.float64)
+    order = np.argsort(codes)
+    model = spark.sparkContext.broadcast(RunModel(codes[order], counts[order]))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, cost = WordHashes(), np.full(RUNS, np.nan, np.float32)
+        hashes = WordHashes()
         for batch in batches:
-            rows, bits, prose = [], [], []
+            rows, bits, prose, held, size = [], [], [], [], 0
             for text in batch.column("text"):
                 text = text.as_py() or b""
                 rows.append(text_counts(text, hashes))
                 prose.append(is_prose(text))
-                codes = runs(text)
-                found = cost[codes]
-                if np.isnan(found).any():
-                    new = np.unique(codes[np.isnan(found)])
-                    cost[new] = model.value.bits(new)
-                    found = cost[codes]
-                bits.append(float(found.mean(dtype=np.float64)) if text.strip() else None)
+                held.append(runs(text))
+                size += len(held[-1])
+                if size >= TOGETHER or len(rows) == batch.num_rows:
+                    # the second unit of a pair is no character of its own
+                    characters = [int(((codes & 0xFC00) != 0xDC00).sum()) for codes in held]
+                    bits += [total / n for total, n in zip(model.value.totals(held), characters)]
+                    held, size = [], 0
+            bits = [b if row[0] else None for b, row in zip(bits, rows)]
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), *columns, pa.array(bits, pa.float64()), pa.array(prose, pa.bool_())], names=names)
 

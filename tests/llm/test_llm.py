@@ -144,9 +144,20 @@ def test_noise_does_not_set_its_own_band(spark):
 
 def test_run_model_is_a_distribution():
     codes, counts = np.unique(np.concatenate([quality.runs(b"the cat sat on the mat"), quality.runs(b"a hat")]), return_counts=True)
-    model = quality.RunModel(codes.astype(np.int64), counts.astype(float))
-    for context in (int(codes[3]) >> 6, 12345):
-        assert (2 ** -model.bits((context << 6) + np.arange(64))).sum() == pytest.approx(1)
+    model = quality.RunModel(codes, counts.astype(float))
+    for context in (int(codes[3]) >> 16, 12345):
+        assert (2 ** -model.bits(np.uint64(context << 16) + np.arange(1 << 16, dtype=np.uint64))).sum() == pytest.approx(1)
+
+
+def test_characters_of_all_scripts_stand_for_themselves():
+    """Made-up texts in pairs whose bytes agree in their remainders by 24, and one outside the first plane."""
+    for one, other in (("\u0431", "\u0449"), ("\u4e00", "\u4e18"), ("!", "-"), ("\U0001f600", "\U0001f618")):
+        assert (quality.runs(one.encode()) != quality.runs(other.encode())).any()
+    texts = [quality.runs(t.encode()) for t in ("\u0434\u043e\u043c " * 9, "\u043c\u043e\u0434 " * 9, "")]
+    codes, counts = np.unique(texts[0], return_counts=True)
+    model = quality.RunModel(codes, counts.astype(float))
+    assert model.totals(texts) == pytest.approx([model.bits(t).sum() for t in texts])
+    assert model.totals(texts)[1] > 3 * model.totals(texts)[0]
 
 
 def test_shards_are_even_and_mixed(docs, texts):
