@@ -126,12 +126,14 @@ def backfilled_master(spark: SparkSession, root: str) -> DataFrame:
     """
     master = master_postings(spark, root)
     found = stub_responses(spark, root).select("id", F.col("label").alias("_label"), F.col("body").alias("_body"))
-    m = master.join(found, "id", "left").filter(F.col("_label").isNull() | (F.col("_label") == "ok"))
+    # Responses are kept for stubs only, so complete postings, with their long texts, need no shuffle.
+    m = master.filter(P.is_stub()).join(found, "id", "left").filter(F.col("_label").isNull() | (F.col("_label") == "ok"))
     m = m.withColumn("enriched", F.col("_label").isNotNull()).withColumn("_rec", F.from_json("_body", _DETAIL_JSON))
     for c in DETAIL:
         new = collapse_ws(F.col("_rec.description")) if c == "description" else F.to_json(F.col(f"_rec.{c}"))
         m = m.withColumn(c, F.when(F.col("enriched"), new).otherwise(F.col(c)))
-    return m.drop("_label", "_body", "_rec")
+    complete = master.filter(~P.is_stub()).withColumn("enriched", F.lit(False))
+    return complete.unionByName(m.drop("_label", "_body", "_rec"))
 
 
 def posting_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -132,6 +132,21 @@ def test_backfill(spark, root):
     assert got == want
 
 
+def test_backfill_shuffles_stubs_only(spark, root):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = crawl.backfilled_master(spark, root)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set(setting, before)
+    top = next(i for i, line in enumerate(plan) if "Union" in line)
+    second = plan[top].index("Union")
+    split = next(i for i in range(top + 1, len(plan)) if plan[i][second:].startswith("+- "))
+    complete, stubs = "\n".join(plan[top + 1:split]), "\n".join(plan[split:])
+    assert "Scan parquet" in complete and "Exchange" not in complete and "Exchange" in stubs
+
+
 def test_adaptive_buckets_by_recursive_halving(spark, root):
     rows = crawl.adaptive_date_buckets(spark, root).collect()
     from pyspark.sql import functions as F
