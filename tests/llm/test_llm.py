@@ -116,6 +116,32 @@ def test_words_with_shared_beginnings_score_as_alone():
     assert np.allclose(together[::-1], mixer.score(words[::-1]))
 
 
+def test_the_word_before_counts(spark):
+    """Texts made up for the test: each first word has its own second word, and no line is like another."""
+    pairs = [("red", "fox"), ("blue", "whale"), ("green", "frog"), ("black", "bear")]
+    rng = random.Random(3)
+    rows = [(i, False, " ".join(" ".join(rng.choice(pairs)) for _ in range(40))) for i in range(60)]
+    rows += [(100, True, "red fox blue whale green frog black bear"), (101, True, "red whale blue fox green bear black frog")]
+    docs = spark.createDataFrame(rows, "doc_id long, out boolean, text string")
+    got = {r.doc_id: r for r in context_mixing.score_texts(docs, F.col("out")).collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score)
+    assert got[100].score > got[101].score + 4
+
+
+def test_scores_after_a_word_form_a_distribution():
+    rng = np.random.default_rng(2)
+    mixer = context_mixing.Mixer([rng.random((1 << size, 2), np.float32) * 9 for _, size in context_mixing.ORDERS])
+    words = [b"\n"] + [bytes([b]) for b in range(256) if b != 10]
+    tokens = np.where(rng.random(5_000) < 0.5, 66, rng.integers(60, 90, 5_000))
+    model = context_mixing.PairCounts(pa.array(words), tokens).count()
+    alone = mixer.score([b"", *words[1:]])
+    for before in (66, 70, 200):
+        pairs = np.stack([np.full(len(words), before), np.arange(len(words))], 1).ravel()
+        gains = context_mixing.PairGains(pa.array(words), pairs).gain(mixer, model)[1::2]
+        assert np.any(gains) == (before != 200)
+        assert 0 < (10 ** (alone + gains)).sum() < 1 + 1e-6
+
+
 def test_quality_counts(docs, texts):
     got = {r.doc_id: r for r in quality.rate_texts(docs).collect()}
     for i, t in texts.items():
