@@ -29,6 +29,8 @@ BELOW, ABOVE, LEAST_WIDTH = 8.0, 6.0, 0.04
 PROSE = 0.97
 #: Prose texts that a language needs for a band of its own.
 LEAST_TEXTS = 20
+#: Runs that a task counts at once.
+COUNTED = 3_000_000
 #: Bits of a symbol, and symbols whose costs are looked up together.
 UNIT, TOGETHER = 16, 1 << 20
 _SYMBOLS = rb"#*$%&|<>"
@@ -111,7 +113,7 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if is_prose(text):
                 held.append(runs(text))
                 size += len(held[-1])
-            if size > 8_000_000:
+            if size > COUNTED:
                 yield from counted()
                 held, size = [], 0
     if held:

@@ -30,8 +30,8 @@ from marketlens.llm.frames import fresh_folder, stored
 from marketlens.session import ship_package
 
 LENGTH, BATCH = 2_048, 64
-#: Pieces of text whose ids a Python worker remembers; about 300 MB.
-REMEMBERED = 1_400_000
+#: Pieces of text whose ids a Python worker remembers, also while it does other work; about 90 MB.
+REMEMBERED = 400_000
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 

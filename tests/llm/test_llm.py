@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -364,3 +365,22 @@ def test_rows_without_a_partner_and_without_an_id_stay(spark):
 
 def test_signs_are_no_letters():
     assert [language.has_letter(t.encode()) for t in ("½ ²", "٣ _ 12", "ж", "1a", "中", "")] == [False, False, True, True, True, False]
+
+
+def test_workers_keep_little_memory():
+    """What a Python worker holds besides its rows is bounded, as several of them share an executor."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    batches = [pa.RecordBatch.from_arrays([pa.array([f"{k} plain words " * 60 for k in range(at, at + 1_000)], pa.binary())], names=["text"]) for at in range(0, 10_000, 1_000)]
+    tracemalloc.start()
+    try:
+        for k in range(20_000):
+            encoder[f"word{k}"]
+        pieces = tracemalloc.get_traced_memory()[0] / len(encoder) * token_files.REMEMBERED
+        tracemalloc.reset_peak()
+        start = tracemalloc.get_traced_memory()[0]
+        sum(b.num_rows for b in quality._count_runs(iter(batches)))
+        runs = tracemalloc.get_traced_memory()[1] - start
+    finally:
+        tracemalloc.stop()
+    assert pieces < 100e6 and runs < 100e6
