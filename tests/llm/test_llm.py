@@ -7,6 +7,7 @@ import random
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -143,6 +144,57 @@ def test_scores_after_a_word_form_a_distribution():
         assert 0 < (10 ** (alone + gains)).sum() < 1 + 1e-6
 
 
+def test_memory_for_the_word_before_grows_little_with_the_tokens():
+    rng = np.random.default_rng(4)
+    mixer = context_mixing.Mixer([rng.random((1 << size, 2), np.float32) * 9 for _, size in context_mixing.ORDERS])
+    words = pa.array([b"%x" % i for i in range(50_000)])
+    tokens = rng.integers(0, len(words), 4_000_000, np.int32)
+    tokens[::2] %= 1_000
+    model = context_mixing.PairCounts(words, tokens[:400_000]).count()
+    tracemalloc.start()
+    gains = context_mixing.PairGains(words, tokens).gain(mixer, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.any(gains) and peak < 45 * len(tokens)
+
+
+def test_each_block_numbers_its_own_words(monkeypatch):
+    monkeypatch.setattr(context_mixing, "BLOCK_TOKENS", 4)
+    monkeypatch.setattr(context_mixing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts = [b"a b a", b"B c", b"c\na c", None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4)), pa.array([False, True, False, False]), pa.array(texts)], names=["doc_id", "held_out", "text"])
+    rows = [r for found in context_mixing._blocks(iter([batch])) for r in found.to_pylist()]
+    words = {(r["block"], r["slot"]): r["word"] for r in rows if r["word"] is not None}
+    tokens = {r["doc_id"]: [words[r["block"], i] for i in context_mixing._unpack(r["ids"])] for r in rows if r["ids"]}
+    assert tokens == {i: (t or b"").lower().split() + [b"\n"] for i, t in enumerate(texts)}
+    counts = Counter()
+    for r in rows:
+        if r["word"] is not None and not context_mixing._is_line(r["word"]):
+            counts[r["word"]] += r["c"]
+    assert counts == {b"a": 3, b"b": 1, b"c": 2, b"\n": 3}
+
+
+def test_gains_do_not_depend_on_what_is_followed_together(monkeypatch):
+    rng = np.random.default_rng(6)
+    mixer = context_mixing.Mixer([rng.random((1 << size, 2), np.float32) * 9 for _, size in context_mixing.ORDERS])
+    words = pa.array([None, b"\n", b"z" * 300, *(b"%d" % i for i in range(300))])
+    tokens = np.minimum(rng.integers(1, 303, 20_000), rng.integers(1, 303, 20_000)).astype(np.int32)
+    model = context_mixing.PairCounts(words, tokens).count()
+    want = context_mixing.PairGains(words, tokens).gain(mixer, model)
+    for name, value in {"TOGETHER": 700, "PART": 50, "PART_BYTES": 100}.items():
+        monkeypatch.setattr(context_mixing, name, value)
+        assert np.allclose(context_mixing.PairGains(words, tokens).gain(mixer, model), want)
+
+
+def test_long_words_are_handled_a_few_at_a_time():
+    words = [b"a" * 400, b"b" * 700, b"\n", b"c" * 5_000, b"d"]
+    batch = pa.RecordBatch.from_arrays([pa.array(words), pa.array([1, 2, 3, 4, 5])], names=["word", "c"])
+    pieces = list(context_mixing._pieces(iter([batch]), 4, 1_000))
+    assert [w for piece, _ in pieces for w in piece] == [b"" if w == b"\n" else w for w in words]
+    assert all(len(p) == 1 or sum(map(len, p)) <= 1_000 for p, _ in pieces)
+    assert [c for _, counts in pieces for c in counts] == [1, 2, 3, 4, 5]
+
+
 def test_quality_counts(docs, texts):
     got = {r.doc_id: r for r in quality.rate_texts(docs).collect()}
     for i, t in texts.items():
